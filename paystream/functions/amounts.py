@@ -1,87 +1,70 @@
-"""Amount readings: the ledger's exact decimal and the metrics job's double."""
+"""Amount readings: the ledger's exact decimal and the metrics job's double.
+
+Both take plain column references prepared by the message operators: the
+amount's variant type name (``kind``, from ``schema_of_variant``), its text
+(``text``, JSON text for non-strings) and, for the metrics job, its variant.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from paystream.functions.json import field, field_text, json_type
 from paystream.schemas import BUCKET_EDGES, BUCKET_HIGH, BUCKET_LOW, BUCKET_MID, MONEY
 
-# Largest magnitude the ledger stores (exclusive): 10^12.
-LEDGER_AMOUNT_LIMIT = 1e12
-
-# Plain decimal numeral with optional sign, fraction and exponent.
-_LEDGER_NUMERAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-# Float numeral with underscores between digits, or nan / inf / infinity.
-_DIGITS = r"[0-9](_?[0-9])*"
-_FLOAT_NUMERAL = (
-    rf"(?i)^[+-]?(({_DIGITS})?\.{_DIGITS}|{_DIGITS}\.?)([eE][+-]?{_DIGITS})?$"
-    r"|^[+-]?(nan|inf|infinity)$"
+# Plain decimal numeral with optional sign, fraction and exponent (ledger).
+LEDGER_NUMERAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# Float numeral with underscores between digits, or nan / inf / infinity (metrics).
+_DIGITS = r"[0-9](?:_?[0-9])*"
+FLOAT_NUMERAL = (
+    rf"(?i)^[+-]?(?:(?:{_DIGITS})?\.{_DIGITS}|{_DIGITS}\.?)(?:e[+-]?{_DIGITS})?$"
+    r"|^[+-]?(?:nan|inf|infinity)$"
 )
 # White space trimmed around numeric strings.
 _TRIM = r"(?U)^\s+|\s+$"
 
 
-def _number_kind(kind: Column) -> Column:
-    return kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
+def trimmed(text: Column) -> Column:
+    """Text without leading and trailing white space."""
+    return F.regexp_replace(text, _TRIM, "")
 
 
-def ledger_amount_text(doc: Column) -> Column:
-    """Numeric text of the amount for the ledger, NULL when absent, null or invalid."""
-    kind = json_type(doc, "amount")
-    raw = field_text(doc, "amount")
-    trimmed = F.regexp_replace(raw, _TRIM, "")
-    return (
-        F.when(_number_kind(kind), raw)
-        .when((kind == "STRING") & trimmed.rlike(_LEDGER_NUMERAL), trimmed)
-    )
-
+def is_number_kind(kind: Column) -> Column:
+    """True for the variant types of JSON numbers."""
+    return kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
 
-def ledger_amount(doc: Column) -> Column:
-    """Amount as decimal(18,6), rounded half up; NULL when it cannot be stored."""
-    text = ledger_amount_text(doc)
-    magnitude = F.abs(F.try_cast(text, "double"))
-    return F.when(magnitude < F.lit(LEDGER_AMOUNT_LIMIT), F.try_cast(text, MONEY))
 
+def ledger_amount(kind: Column, text: Column, trimmed_text: Column) -> Column:
+    """Amount as decimal(18,6), rounded half up; NULL when absent or not storable.
 
-def ledger_amount_is_bad(doc: Column) -> Column:
-    """True when an amount is present and not null but cannot be stored."""
-    v = field(doc, "amount")
-    present = v.isNotNull() & ~F.is_variant_null(v)
-    return present & ledger_amount(doc).isNull()
+    JSON numbers and trimmed numeric strings are accepted.  NaN, infinities,
+    booleans and other text give NULL, and so does a magnitude of 10^12 or
+    more, which decimal(18,6) cannot hold.
+    """
+    numeral = (
+        F.when(is_number_kind(kind), text)
+        .when((kind == "STRING") & trimmed_text.rlike(LEDGER_NUMERAL), trimmed_text)
+    )
+    return numeral.try_cast(MONEY)
 
 
-def metric_amount(doc: Column) -> Column:
+def metric_amount(v: Column, kind: Column, trimmed_text: Column) -> Column:
     """Amount as the metrics job reads it: a double, NULL when invalid.
 
     Numbers (NaN and infinities too), true and false, and numeric strings with
     optional underscores between digits are read; an absent amount is 0.
     """
-    v = field(doc, "amount")
-    kind = F.schema_of_variant(v)
-    text = F.regexp_replace(F.try_variant_get(v, "$", "string"), _TRIM, "")
     return (
         F.when(v.isNull(), F.lit(0.0))
-        .when(_number_kind(kind), F.try_variant_get(v, "$", "double"))
+        .when(is_number_kind(kind), F.try_variant_get(v, "$", "double"))
         .when(kind == "BOOLEAN", F.try_variant_get(v, "$", "boolean").cast("double"))
         .when(
-            (kind == "STRING") & text.rlike(_FLOAT_NUMERAL),
-            F.try_cast(F.regexp_replace(text, "_", ""), "double"),
+            (kind == "STRING") & trimmed_text.rlike(FLOAT_NUMERAL),
+            F.regexp_replace(trimmed_text, "_", "").try_cast("double"),
         )
     )
 
 
-def amount_status(doc: Column) -> Column:
-    """numeric, absent or invalid, as the metrics job classifies the amount."""
-    return (
-        F.when(doc.isNull(), F.lit("invalid"))
-        .when(field(doc, "amount").isNull(), F.lit("absent"))
-        .when(metric_amount(doc).isNull(), F.lit("invalid"))
-        .otherwise(F.lit("numeric"))
-    )
-
-
 def amount_bucket(amount: Column) -> Column:
     """Band of an amount: below 50, below 100, else 100+ (NaN included)."""
     low, mid = BUCKET_EDGES

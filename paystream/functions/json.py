@@ -11,6 +11,10 @@ Two readings of the same bytes are offered:
   ``Infinity`` and ``-Infinity`` are accepted (the metrics job's reading).
 
 Repeated keys keep the last value; ``configure_session`` enables that.
+
+The functions expect plain column references as arguments (for example a
+``_text`` column holding the decoded string) and are applied in staged
+``select`` calls, so that each parse runs once per message.
 """
 
 from __future__ import annotations
@@ -22,7 +26,7 @@ from pyspark.sql import functions as F
 _OBJECT_START = r"^[ \t\r\n]*\{"
 # Bare NaN / Infinity literals in value position, quoted so that the standard
 # parser accepts them; amount and text readings treat the quoted forms alike.
-_BARE_LITERAL = r"([:\[,][ \t\r\n]*)(-?Infinity|NaN)([ \t\r\n]*[,}\]])"
+_BARE_LITERAL = r"([:\[,][ \t\r\n]*)(-?Infinity|NaN)(?=[ \t\r\n]*[,}\]])"
 
 
 def text_of(value: Column) -> Column:
@@ -35,36 +39,35 @@ def is_utf8(value: Column) -> Column:
     return F.coalesce(F.is_valid_utf8(text_of(value)), F.lit(False))
 
 
-def _single_value(text: Column) -> Column:
-    """Variant of ``{"k": text}``: parses only if text is one JSON value.
+def object_doc(text: Column) -> Column:
+    """The object held by ``text`` as a variant, or NULL if it holds anything else.
 
-    The wrapping object rejects trailing text after the value, except text
-    starting with ``}``; the array wrapping in ``_object_doc`` rejects that case.
+    The variant parser stops after the first complete value and ignores what
+    follows, so the text is parsed inside two wrappers: ``{"k": text}`` fails
+    on any trailing text except one starting with ``}``, and ``[text]`` fails
+    on that case.  Together they accept exactly one value with only white
+    space around it; the leading brace makes it an object.
     """
-    return F.try_parse_json(F.concat(F.lit('{"k":'), text, F.lit("}")))
-
-
-def _object_doc(text: Column) -> Column:
-    """The object held by ``text`` as a variant, or NULL if it holds anything else."""
-    wrapped = _single_value(text)
+    wrapped = F.try_parse_json(F.concat(F.lit('{"k":'), text, F.lit("}")))
     in_array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    is_object = (
-        text.rlike(_OBJECT_START) & wrapped.isNotNull() & in_array.isNotNull()
-    )
+    is_object = text.rlike(_OBJECT_START) & wrapped.isNotNull() & in_array.isNotNull()
     return F.when(is_object, F.variant_get(wrapped, "$.k", "variant"))
 
 
-def strict_document(value: Column) -> Column:
-    """Variant object of a strict message, NULL when the bytes are not one."""
+def strict_text(value: Column) -> Column:
+    """Decoded text of a message for the strict reading: NULL unless valid UTF-8."""
     text = text_of(value)
-    return F.when(F.is_valid_utf8(text), _object_doc(text))
+    return F.when(F.is_valid_utf8(text), text)
+
 
+def lenient_text(value: Column) -> Column:
+    """Decoded text with invalid bytes replaced by U+FFFD."""
+    return F.make_valid_utf8(text_of(value))
 
-def lenient_document(value: Column) -> Column:
-    """Variant object under the metrics job's reading, NULL when not an object."""
-    text = F.make_valid_utf8(text_of(value))
-    quoted = F.regexp_replace(text, _BARE_LITERAL, '$1"$2"$3')
-    return F.coalesce(_object_doc(text), F.when(quoted != text, _object_doc(quoted)))
+
+def quote_bare_literals(text: Column) -> Column:
+    """Text with bare NaN / Infinity / -Infinity values turned into JSON strings."""
+    return F.regexp_replace(text, _BARE_LITERAL, '$1"$2"')
 
 
 def field(doc: Column, name: str) -> Column:
@@ -72,33 +75,17 @@ def field(doc: Column, name: str) -> Column:
     return F.variant_get(doc, f"$.{name}", "variant")
 
 
-def is_absent(doc: Column, name: str) -> Column:
-    """True when the object has no such key (NULL when doc itself is NULL)."""
-    return F.when(doc.isNotNull(), field(doc, name).isNull())
-
-
-def is_json_null(doc: Column, name: str) -> Column:
-    """True when the key is present with the JSON value null."""
-    return F.coalesce(F.is_variant_null(field(doc, name)), F.lit(False))
-
-
-def json_type(doc: Column, name: str) -> Column:
-    """The variant type name of a field: STRING, BIGINT, DECIMAL(p,s), DOUBLE, ..."""
-    return F.schema_of_variant(field(doc, name))
-
-
 def field_text(doc: Column, name: str) -> Column:
     """A field as text: strings exactly, other values as their JSON text.
 
     Absent keys and JSON null give NULL.
     """
-    v = field(doc, name)
-    kind = F.schema_of_variant(v)
-    return (
-        F.when(v.isNull() | F.is_variant_null(v), F.lit(None).cast("string"))
-        .when(kind == "STRING", F.variant_get(v, "$", "string"))
-        .otherwise(F.to_json(v))
-    )
+    return F.try_variant_get(doc, f"$.{name}", "string")
+
+
+def value_text(v: Column) -> Column:
+    """A variant value as text (strings exactly, others as JSON); NULL for null."""
+    return F.try_variant_get(v, "$", "string")
 
 
 def field_count(doc: Column) -> Column:

@@ -34,7 +34,7 @@ def parse_event_time(text: Column) -> Column:
         F.when(frac != "", F.concat(F.lit("."), frac)).otherwise(F.lit("")),
         F.when(zone == "", F.lit("Z")).otherwise(zone),
     )
-    return F.when(text.rlike(_EVENT_TIME), F.try_cast(canonical, "timestamp"))
+    return F.when(text.rlike(_EVENT_TIME), canonical.try_cast("timestamp"))
 
 
 def second_window_end(ts: Column) -> Column:

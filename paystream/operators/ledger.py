@@ -1,9 +1,10 @@
 """The ledger: first valid message per transaction id, rejects, accounting.
 
-Winners are chosen with one hash aggregation keyed by transaction_id whose
+Winners are chosen with one aggregation keyed by transaction_id whose
 buffer is the smallest (arrival_ts, partition_no, record_offset, ...) struct.
 Partial aggregation runs before the shuffle, so a transaction id sent many
-times is reduced inside each map task instead of landing whole on one task.
+times is reduced inside each map task instead of landing whole on one task,
+and copies of one record collapse there too (they are identical).
 """
 
 from __future__ import annotations
@@ -12,10 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paystream.functions import json as js
-from paystream.operators.messages import MESSAGE_KEY, distinct_messages, validate
+from paystream.operators.messages import MESSAGE_KEY, distinct_messages, strict_documents, validate
 from paystream.schemas import PAYMENT_COLUMNS
 
-_ORDER = ["arrival_ts", "partition_no", "record_offset"]
+ORDER = ["arrival_ts", "partition_no", "record_offset"]
 
 
 def winners(validated: DataFrame) -> DataFrame:
@@ -26,12 +27,12 @@ def winners(validated: DataFrame) -> DataFrame:
     other eight ledger columns.  Rejected rows claim no id.
     """
     rest = [c for c in PAYMENT_COLUMNS if c != "transaction_id"]
-    best = F.min(F.struct(*_ORDER, *rest)).alias("w")
+    best = F.min(F.struct(*ORDER, *rest)).alias("w")
     return (
         validated.where(F.col("reason").isNull())
         .groupBy("transaction_id")
         .agg(best)
-        .select("transaction_id", *[F.col(f"w.{c}").alias(c) for c in _ORDER + rest])
+        .select("transaction_id", *[F.col(f"w.{c}").alias(c) for c in ORDER + rest])
     )
 
 
@@ -41,7 +42,12 @@ def rebuild_ledger(messages: DataFrame) -> DataFrame:
 
 
 def new_payments(candidates: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Candidates whose transaction_id is not stored yet (stored rows never change)."""
+    """Candidates whose transaction_id is not stored yet (stored rows never change).
+
+    A plain left anti join: for a backfill both sides are large, and Spark
+    shuffles both on transaction_id (or broadcasts a side that its size
+    statistics show to be small).
+    """
     return candidates.join(ledger.select("transaction_id"), "transaction_id", "left_anti")
 
 
@@ -50,7 +56,8 @@ def new_payments_small(candidates: DataFrame, ledger: DataFrame) -> DataFrame:
 
     The ledger's key column is semi-joined against the candidates' keys first,
     which Spark plans as a broadcast of the batch keys when their measured size
-    allows it, so the large ledger is filtered in place rather than shuffled.
+    allows it (and as a shuffle join otherwise), so the large ledger is
+    filtered in place rather than shuffled.
     """
     keys = candidates.select("transaction_id")
     stored = ledger.select("transaction_id").join(keys, "transaction_id", "left_semi")
@@ -58,24 +65,24 @@ def new_payments_small(candidates: DataFrame, ledger: DataFrame) -> DataFrame:
 
 
 def rejects(messages: DataFrame) -> DataFrame:
-    """Every refused record with its envelope, bytes, transaction_id and reason."""
-    validated = validate(messages, *MESSAGE_KEY, "arrival_ts", "value").where(F.col("reason").isNotNull())
-    doc = js.strict_document(F.col("value"))
-    return (
-        distinct_messages(validated)
-        .select(*MESSAGE_KEY, "arrival_ts", "value", "reason", doc.alias("_doc"))
-        .select(
-            *MESSAGE_KEY,
-            "arrival_ts",
-            "value",
-            js.field_text(F.col("_doc"), "transaction_id").alias("transaction_id"),
-            "reason",
-        )
+    """Every refused record with its envelope, bytes, transaction_id and reason.
+
+    transaction_id is the field's text when the value is one JSON object
+    holding a non-null id, whatever made the record fail.
+    """
+    keep = [*MESSAGE_KEY, "arrival_ts", "value"]
+    refused = validate(messages, *keep, raw_id=True).where(F.col("reason").isNotNull())
+    return distinct_messages(
+        refused.select(*keep, F.col("raw_transaction_id").alias("transaction_id"), "reason")
     )
 
 
 def reject_reason_counts(messages: DataFrame) -> DataFrame:
-    """Number of distinct refused records per reason."""
+    """Number of distinct refused records per reason.
+
+    Records are made distinct on their key (a small projection), then counted
+    per reason with partial aggregation.
+    """
     return (
         validate(messages, *MESSAGE_KEY)
         .where(F.col("reason").isNotNull())
@@ -99,15 +106,13 @@ def message_accounting(messages: DataFrame) -> DataFrame:
         )
     )
     stored = winners(validated).groupBy("partition_no").agg(F.count(F.lit(1)).alias("stored"))
-    return (
-        per_message.join(stored, "partition_no", "left")
-        .select(
-            "partition_no",
-            "messages",
-            F.coalesce("stored", F.lit(0)).alias("stored"),
-            (F.col("messages") - F.col("rejected") - F.coalesce("stored", F.lit(0))).alias("duplicate"),
-            "rejected",
-        )
+    stored_n = F.coalesce(F.col("stored"), F.lit(0)).cast("bigint")
+    return per_message.join(stored, "partition_no", "left").select(
+        "partition_no",
+        "messages",
+        stored_n.alias("stored"),
+        (F.col("messages") - F.col("rejected") - stored_n).alias("duplicate"),
+        F.col("rejected").cast("bigint").alias("rejected"),
     )
 
 
@@ -117,15 +122,12 @@ def duplicate_transaction_ids(messages: DataFrame) -> DataFrame:
     Each record contributes once; variants counts distinct value bytes, which
     are compared through their SHA-256 digest to keep the shuffle small.  The
     count runs per (id, digest) first, so a much-repeated id is pre-aggregated
-    on the map side instead of reaching one task whole.
+    before it is gathered per id.
     """
-    doc = F.col("_doc")
-    parsed = messages.select(
-        *MESSAGE_KEY, "arrival_ts", F.sha2("value", 256).alias("digest"),
-        js.strict_document(F.col("value")).alias("_doc"),
-    ).select(
-        *MESSAGE_KEY, "arrival_ts", "digest", js.field_text(doc, "transaction_id").alias("transaction_id")
-    )
+    keep = [*MESSAGE_KEY, "arrival_ts", "digest"]
+    parsed = strict_documents(
+        messages.select(*MESSAGE_KEY, "arrival_ts", "value", F.sha2("value", 256).alias("digest")), *keep
+    ).select(*keep, js.field_text(F.col("_doc"), "transaction_id").alias("transaction_id"))
     once = parsed.where(F.col("transaction_id").isNotNull()).distinct()
     per_content = once.groupBy("transaction_id", "digest").agg(
         F.count(F.lit(1)).alias("n"),
@@ -135,7 +137,7 @@ def duplicate_transaction_ids(messages: DataFrame) -> DataFrame:
     return (
         per_content.groupBy("transaction_id")
         .agg(
-            F.sum("n").alias("copies"),
+            F.sum("n").cast("bigint").alias("copies"),
             F.count(F.lit(1)).alias("variants"),
             F.min("first_arrival").alias("first_arrival"),
             F.max("last_arrival").alias("last_arrival"),

@@ -1,13 +1,19 @@
 """Per-message transformations of the raw topic records.
 
-All are narrow (no shuffle) except ``distinct_messages``.  Each parses the
-JSON once into a variant column and derives every field from it; Catalyst
-keeps the parse in one place because the variant is used several times.
+All are narrow (no shuffle) except where a result must hold one row per
+record: copies of a record share (partition_no, record_offset), and
+``distinct_messages`` removes them with one aggregation on that key.
+
+Parsing is staged: the JSON is parsed once into a variant column, each
+needed field is taken out of it into its own column, and the readings are
+derived from those columns.  Catalyst keeps such stages apart because every
+intermediate column is used more than once, so no parse is repeated and the
+generated code of each stage stays small.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paystream.functions import amounts, times
@@ -29,101 +35,186 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
     return messages.dropDuplicates(MESSAGE_KEY)
 
 
-def decode_messages(messages: DataFrame) -> DataFrame:
-    """Classify each record's bytes: valid UTF-8, one strict JSON object, key count."""
-    text = F.make_valid_utf8(js.text_of(F.col("value")))
-    doc = js._object_doc(text)
+def _keep(keep: tuple[str, ...]) -> list[str]:
+    return list(dict.fromkeys(keep))
+
+
+# --- strict reading (the ledger) -------------------------------------------------
+
+
+def strict_documents(messages: DataFrame, *keep: str) -> DataFrame:
+    """``keep`` columns plus ``_doc``, the strict JSON object or NULL."""
+    keep_ = _keep(keep)
     return (
-        messages.select(*MESSAGE_KEY, js.is_utf8(F.col("value")).alias("is_utf8"), doc.alias(_DOC))
-        .select(
-            *MESSAGE_KEY,
-            "is_utf8",
-            F.col(_DOC).isNotNull().alias("is_object"),
-            js.field_count(F.col(_DOC)).alias("field_count"),
-        )
+        messages.select(*keep_, js.strict_text(F.col("value")).alias("_text"))
+        .select(*keep_, js.object_doc(F.col("_text")).alias(_DOC))
     )
 
 
-def amount_values(messages: DataFrame) -> DataFrame:
-    """The amount as the metrics job reads it: value and numeric/absent/invalid."""
+def validate(messages: DataFrame, *keep: str, raw_id: bool = False) -> DataFrame:
+    """Parse each record into the nine ledger columns plus a rejection reason.
+
+    The reason is the first of bad_json, missing_id, bad_amount and
+    bad_event_time that applies, NULL for an accepted message; a rejected row
+    has all nine columns NULL.  Copies of a record are not removed here.
+    Text fields keep their exact text, other JSON values become their JSON
+    text; the amount is rounded half up to six places; zoneless event times
+    are UTC.  With ``raw_id`` a column ``raw_transaction_id`` keeps the id's
+    text for rejected rows too.
+    """
+    keep_ = _keep(keep)
     doc = F.col(_DOC)
-    return messages.select(*MESSAGE_KEY, js.lenient_document(F.col("value")).alias(_DOC)).select(
-        *MESSAGE_KEY,
-        F.when(amounts.amount_status(doc) != "invalid", amounts.metric_amount(doc)).alias("amount_value"),
-        amounts.amount_status(doc).alias("amount_status"),
+    texts = [js.field_text(doc, name).alias(f"_t_{name}") for name in PAYMENT_COLUMNS]
+    fields = strict_documents(messages, *keep_).select(
+        *keep_,
+        doc.isNull().alias("_bad_json"),
+        F.schema_of_variant(js.field(doc, "amount")).alias("_amount_kind"),
+        *texts,
+    )
+    readings = fields.select(
+        *keep_,
+        "_bad_json",
+        *[f"_t_{name}" for name in PAYMENT_COLUMNS],
+        amounts.ledger_amount(
+            F.col("_amount_kind"), F.col("_t_amount"), amounts.trimmed(F.col("_t_amount"))
+        ).alias("_amount"),
+        times.parse_event_time(F.col("_t_event_time")).alias("_event_time"),
+    )
+    reason = (
+        F.when(F.col("_bad_json"), F.lit("bad_json"))
+        .when(F.col("_t_transaction_id").isNull(), F.lit("missing_id"))
+        .when(F.col("_t_amount").isNotNull() & F.col("_amount").isNull(), F.lit("bad_amount"))
+        .when(F.col("_t_event_time").isNotNull() & F.col("_event_time").isNull(), F.lit("bad_event_time"))
     )
+    with_reason = readings.withColumn("reason", reason)
+    ok = F.col("reason").isNull()
+    columns = []
+    for name in PAYMENT_COLUMNS:
+        if name == "amount":
+            value = F.col("_amount").cast(MONEY)
+        elif name == "event_time":
+            value = F.col("_event_time")
+        else:
+            value = F.col(f"_t_{name}")
+        columns.append(F.when(ok, value).alias(name))
+    raw = [F.col("_t_transaction_id").alias("raw_transaction_id")] if raw_id else []
+    return with_reason.select(*keep_, *columns, *raw, "reason")
 
 
-def _dimension(doc: Column, name: str) -> Column:
-    return F.when(js.is_absent(doc, name), F.lit(UNKNOWN)).otherwise(js.field_text(doc, name))
+def validate_payments(messages: DataFrame) -> DataFrame:
+    """One row per distinct record: envelope key, the nine ledger columns, reason."""
+    return distinct_messages(validate(messages, *MESSAGE_KEY))
 
 
-def with_dimensions(messages: DataFrame, *keep: str) -> DataFrame:
-    """Metric dimensions country, auth_method, amount_bucket of every message.
+def decode_messages(messages: DataFrame) -> DataFrame:
+    """Classify each record's bytes: valid UTF-8, one strict JSON object, key count.
 
-    Unparseable messages and null or non-numeric amounts get the sentinel
-    (PARSE_ERROR, UNKNOWN, 0-50); an absent country or method is UNKNOWN, a
-    JSON null stays NULL, an absent amount counts as 0.
+    The object test reads invalid bytes as U+FFFD, so a record can be an
+    object without being valid UTF-8.
     """
     doc = F.col(_DOC)
-    amount = amounts.metric_amount(doc)
-    bad = doc.isNull() | amount.isNull()
-    return messages.select(*keep, js.lenient_document(F.col("value")).alias(_DOC)).select(
-        *keep,
-        F.when(bad, F.lit(PARSE_ERROR)).otherwise(_dimension(doc, "country")).alias("country"),
-        F.when(bad, F.lit(UNKNOWN)).otherwise(_dimension(doc, "auth_method")).alias("auth_method"),
-        F.when(bad, F.lit(BUCKET_LOW)).otherwise(amounts.amount_bucket(amount)).alias("amount_bucket"),
+    staged = messages.select(
+        *MESSAGE_KEY,
+        js.is_utf8(F.col("value")).alias("is_utf8"),
+        js.lenient_text(F.col("value")).alias("_text"),
+    ).select(*MESSAGE_KEY, "is_utf8", js.object_doc(F.col("_text")).alias(_DOC))
+    return distinct_messages(
+        staged.select(
+            *MESSAGE_KEY,
+            "is_utf8",
+            doc.isNotNull().alias("is_object"),
+            F.when(doc.isNotNull(), js.field_count(doc)).alias("field_count"),
+        )
     )
 
 
-def message_dimensions(messages: DataFrame) -> DataFrame:
-    """One row per distinct record with arrival_ts and its three dimensions."""
-    dims = with_dimensions(messages, *MESSAGE_KEY, "arrival_ts")
-    return dims.dropDuplicates(MESSAGE_KEY)
+# --- lenient reading (the metrics job) ------------------------------------------
 
 
-def _reason(doc: Column) -> Column:
-    txid = js.field(doc, "transaction_id")
-    et = js.field(doc, "event_time")
-    et_present = et.isNotNull() & ~F.is_variant_null(et)
-    et_ok = (F.schema_of_variant(et) == "STRING") & times.parse_event_time(
-        F.try_variant_get(et, "$", "string")
-    ).isNotNull()
-    return (
-        F.when(doc.isNull(), F.lit("bad_json"))
-        .when(txid.isNull() | F.is_variant_null(txid), F.lit("missing_id"))
-        .when(amounts.ledger_amount_is_bad(doc), F.lit("bad_amount"))
-        .when(et_present & ~et_ok, F.lit("bad_event_time"))
+def lenient_documents(messages: DataFrame, *keep: str) -> DataFrame:
+    """``keep`` columns plus ``_doc`` under the metrics job's reading.
+
+    Invalid bytes read as U+FFFD.  Bare NaN and Infinity literals are quoted
+    and the text parsed again only when the first parse fails, so clean
+    messages are parsed once.
+    """
+    keep_ = _keep(keep)
+    first = messages.select(*keep_, js.lenient_text(F.col("value")).alias("_text")).select(
+        *keep_, "_text", js.object_doc(F.col("_text")).alias("_first")
     )
+    quoted = js.quote_bare_literals(F.col("_text"))
+    retry = F.when(F.col("_first").isNull() & F.col("_text").rlike("NaN|Infinity"), js.object_doc(quoted))
+    return first.select(*keep_, F.coalesce(F.col("_first"), retry).alias(_DOC))
 
 
-def validate(messages: DataFrame, *keep: str) -> DataFrame:
-    """Parse each record into the nine ledger columns plus a rejection reason.
+def metric_amounts(messages: DataFrame, *keep: str) -> DataFrame:
+    """``keep`` columns plus ``_doc``, ``_amount`` (double or NULL) and ``_amount_absent``."""
+    keep_ = _keep(keep)
+    doc = F.col(_DOC)
+    v = F.col("_v_amount")
+    staged = lenient_documents(messages, *keep_).select(
+        *keep_, _DOC, js.field(doc, "amount").alias("_v_amount")
+    ).select(
+        *keep_,
+        _DOC,
+        "_v_amount",
+        F.schema_of_variant(v).alias("_kind"),
+        amounts.trimmed(js.value_text(v)).alias("_trimmed"),
+    )
+    return staged.select(
+        *keep_,
+        _DOC,
+        (doc.isNotNull() & v.isNull()).alias("_amount_absent"),
+        F.when(doc.isNotNull(), amounts.metric_amount(v, F.col("_kind"), F.col("_trimmed"))).alias("_amount"),
+    )
 
-    The reason is the first of bad_json, missing_id, bad_amount and
-    bad_event_time that applies, NULL for an accepted message; a rejected row
-    has all nine columns NULL.  Copies of a record are not removed here.
+
+def amount_values(messages: DataFrame) -> DataFrame:
+    """The amount as the metrics job reads it: value and numeric/absent/invalid."""
+    amount = F.col("_amount")
+    status = (
+        F.when(amount.isNull(), F.lit("invalid"))
+        .when(F.col("_amount_absent"), F.lit("absent"))
+        .otherwise(F.lit("numeric"))
+    )
+    return distinct_messages(
+        metric_amounts(messages, *MESSAGE_KEY).select(
+            *MESSAGE_KEY, amount.alias("amount_value"), status.alias("amount_status")
+        )
+    )
+
+
+def with_dimensions(messages: DataFrame, *keep: str) -> DataFrame:
+    """Metric dimensions country, auth_method, amount_bucket of every message.
+
+    Unparseable messages and null or non-numeric amounts get the sentinel
+    (PARSE_ERROR, UNKNOWN, 0-50); an absent country or method is UNKNOWN, a
+    JSON null stays NULL, other values are their exact text (JSON text for
+    non-strings); an absent amount counts as 0.
     """
+    keep_ = _keep(keep)
     doc = F.col(_DOC)
-    reason = F.col("reason")
-    ok = reason.isNull()
-    columns = []
-    for name in PAYMENT_COLUMNS:
-        if name == "amount":
-            value = amounts.ledger_amount(doc).cast(MONEY)
-        elif name == "event_time":
-            value = times.parse_event_time(js.field_text(doc, "event_time"))
-        else:
-            value = js.field_text(doc, name)
-        columns.append(F.when(ok, value).alias(name))
-    return (
-        messages.select(*keep, js.strict_document(F.col("value")).alias(_DOC))
-        .select(*keep, _DOC, _reason(doc).alias("reason"))
-        .select(*keep, *columns, "reason")
+    staged = metric_amounts(messages, *keep_).select(
+        *keep_,
+        F.col("_amount").isNull().alias("_bad"),
+        "_amount",
+        js.field(doc, "country").alias("_v_country"),
+        js.field(doc, "auth_method").alias("_v_auth_method"),
     )
 
+    def dimension(name: str):
+        v = F.col(f"_v_{name}")
+        return F.when(v.isNull(), F.lit(UNKNOWN)).otherwise(js.value_text(v))
+
+    bad = F.col("_bad")
+    return staged.select(
+        *keep_,
+        F.when(bad, F.lit(PARSE_ERROR)).otherwise(dimension("country")).alias("country"),
+        F.when(bad, F.lit(UNKNOWN)).otherwise(dimension("auth_method")).alias("auth_method"),
+        F.when(bad, F.lit(BUCKET_LOW)).otherwise(amounts.amount_bucket(F.col("_amount"))).alias("amount_bucket"),
+    )
 
-def validate_payments(messages: DataFrame) -> DataFrame:
-    """One row per distinct record: envelope key, the nine ledger columns, reason."""
-    return validate(messages, *MESSAGE_KEY).dropDuplicates(MESSAGE_KEY)
 
+def message_dimensions(messages: DataFrame) -> DataFrame:
+    """One row per distinct record with arrival_ts and its three dimensions."""
+    return distinct_messages(with_dimensions(messages, *MESSAGE_KEY, "arrival_ts"))
