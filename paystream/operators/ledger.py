@@ -1,7 +1,7 @@
 """The ledger: first valid message per transaction id, rejects, accounting.
 
-Winners are chosen with one aggregation keyed by transaction_id whose
-buffer is the smallest (arrival_ts, partition_no, record_offset, ...) struct.
+Winners are chosen with one aggregation keyed by transaction_id that keeps
+the row with the smallest (arrival_ts, partition_no, record_offset).
 Partial aggregation runs before the shuffle, so a transaction id sent many
 times is reduced inside each map task instead of landing whole on one task,
 and copies of one record collapse there too (they are identical).
@@ -27,7 +27,7 @@ def winners(validated: DataFrame) -> DataFrame:
     other eight ledger columns.  Rejected rows claim no id.
     """
     rest = [c for c in PAYMENT_COLUMNS if c != "transaction_id"]
-    best = F.min(F.struct(*ORDER, *rest)).alias("w")
+    best = F.min_by(F.struct(*ORDER, *rest), F.struct(*ORDER)).alias("w")
     return (
         validated.where(F.col("reason").isNull())
         .groupBy("transaction_id")

@@ -39,16 +39,26 @@ def _keep(keep: tuple[str, ...]) -> list[str]:
     return list(dict.fromkeys(keep))
 
 
+def sealed(df: DataFrame, keep: list[str], columns: list) -> DataFrame:
+    """``keep`` plus ``columns``, emitted through a one-row ``inline`` generator.
+
+    Catalyst pushes a filter on a derived column down through projections by
+    substituting the column's expression, which would repeat the JSON parse
+    inside the filter for every column it mentions.  Columns produced by a
+    generator cannot be substituted, so filters on them stay above it and
+    each record is parsed once.
+    """
+    return df.select(*keep, F.inline(F.array(F.struct(*columns))))
+
+
 # --- strict reading (the ledger) -------------------------------------------------
 
 
 def strict_documents(messages: DataFrame, *keep: str) -> DataFrame:
     """``keep`` columns plus ``_doc``, the strict JSON object or NULL."""
     keep_ = _keep(keep)
-    return (
-        messages.select(*keep_, js.strict_text(F.col("value")).alias("_text"))
-        .select(*keep_, js.object_doc(F.col("_text")).alias(_DOC))
-    )
+    text = messages.select(*keep_, js.strict_text(F.col("value")).alias("_text"))
+    return sealed(text, keep_, [js.object_doc(F.col("_text")).alias(_DOC)])
 
 
 def validate(messages: DataFrame, *keep: str, raw_id: bool = False) -> DataFrame:
@@ -98,7 +108,7 @@ def validate(messages: DataFrame, *keep: str, raw_id: bool = False) -> DataFrame
             value = F.col(f"_t_{name}")
         columns.append(F.when(ok, value).alias(name))
     raw = [F.col("_t_transaction_id").alias("raw_transaction_id")] if raw_id else []
-    return with_reason.select(*keep_, *columns, *raw, "reason")
+    return sealed(with_reason, keep_, [*columns, *raw, F.col("reason")])
 
 
 def validate_payments(messages: DataFrame) -> DataFrame:
@@ -144,7 +154,7 @@ def lenient_documents(messages: DataFrame, *keep: str) -> DataFrame:
     )
     quoted = js.quote_bare_literals(F.col("_text"))
     retry = F.when(F.col("_first").isNull() & F.col("_text").rlike("NaN|Infinity"), js.object_doc(quoted))
-    return first.select(*keep_, F.coalesce(F.col("_first"), retry).alias(_DOC))
+    return sealed(first, keep_, [F.coalesce(F.col("_first"), retry).alias(_DOC)])
 
 
 def metric_amounts(messages: DataFrame, *keep: str) -> DataFrame:
@@ -161,11 +171,14 @@ def metric_amounts(messages: DataFrame, *keep: str) -> DataFrame:
         F.schema_of_variant(v).alias("_kind"),
         amounts.trimmed(js.value_text(v)).alias("_trimmed"),
     )
-    return staged.select(
-        *keep_,
-        _DOC,
-        (doc.isNotNull() & v.isNull()).alias("_amount_absent"),
-        F.when(doc.isNotNull(), amounts.metric_amount(v, F.col("_kind"), F.col("_trimmed"))).alias("_amount"),
+    return sealed(
+        staged,
+        keep_,
+        [
+            doc.alias(_DOC),
+            (doc.isNotNull() & v.isNull()).alias("_amount_absent"),
+            F.when(doc.isNotNull(), amounts.metric_amount(v, F.col("_kind"), F.col("_trimmed"))).alias("_amount"),
+        ],
     )
 
 
@@ -207,14 +220,33 @@ def with_dimensions(messages: DataFrame, *keep: str) -> DataFrame:
         return F.when(v.isNull(), F.lit(UNKNOWN)).otherwise(js.value_text(v))
 
     bad = F.col("_bad")
-    return staged.select(
-        *keep_,
-        F.when(bad, F.lit(PARSE_ERROR)).otherwise(dimension("country")).alias("country"),
-        F.when(bad, F.lit(UNKNOWN)).otherwise(dimension("auth_method")).alias("auth_method"),
-        F.when(bad, F.lit(BUCKET_LOW)).otherwise(amounts.amount_bucket(F.col("_amount"))).alias("amount_bucket"),
+    return sealed(
+        staged,
+        keep_,
+        [
+            F.when(bad, F.lit(PARSE_ERROR)).otherwise(dimension("country")).alias("country"),
+            F.when(bad, F.lit(UNKNOWN)).otherwise(dimension("auth_method")).alias("auth_method"),
+            F.when(bad, F.lit(BUCKET_LOW)).otherwise(amounts.amount_bucket(F.col("_amount"))).alias("amount_bucket"),
+        ],
     )
 
 
 def message_dimensions(messages: DataFrame) -> DataFrame:
     """One row per distinct record with arrival_ts and its three dimensions."""
     return distinct_messages(with_dimensions(messages, *MESSAGE_KEY, "arrival_ts"))
+
+
+def encode_payments(payments: DataFrame) -> DataFrame:
+    """``transaction_id`` and ``value``: each ledger row as UTF-8 JSON bytes.
+
+    All nine keys are written, NULL as JSON null; the amount is a JSON
+    number equal to the decimal and event_time ISO-8601 UTC text with
+    microseconds, which the ledger's parser reads back to the same instant.
+    """
+    options = {
+        "ignoreNullFields": "false",
+        "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+        "timeZone": "UTC",
+    }
+    body = F.to_json(F.struct(*[F.col(c) for c in PAYMENT_COLUMNS]), options)
+    return payments.select("transaction_id", F.encode(body, "UTF-8").alias("value"))

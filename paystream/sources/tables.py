@@ -39,10 +39,21 @@ def read_checked(spark: SparkSession, path: str, declared: StructType, what: str
     return df
 
 
-def read_messages(spark: SparkSession, path: str) -> DataFrame:
-    """The raw topic records (envelope columns) as a batch DataFrame."""
-    df = spark.read.parquet(path)
-    return df.select(*[F.col(f.name).cast(f.dataType) for f in ENVELOPE.fields])
+def read_messages(spark: SparkSession, path: str, spread: bool = True) -> DataFrame:
+    """The raw topic records (envelope columns) as a batch DataFrame.
+
+    Decoding JSON is the costly step of every message job and runs where the
+    records are read.  A large table is read by many tasks already; a table
+    stored as a few large row groups is read by fewer tasks than the session
+    has cores, and with ``spread`` its records are then dealt round-robin over
+    all cores before decoding.
+    """
+    df = spark.read.parquet(path).select(*[F.col(f.name).cast(f.dataType) for f in ENVELOPE.fields])
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
 
 
 def scan_payments(spark: SparkSession, path: str) -> DataFrame:
