@@ -187,6 +187,11 @@ def messages_auth_method_stats(spark: SparkSession, tables_dir: str) -> DataFram
     return report_ops.auth_method_stats(_rebuilt_ledger(spark, tables_dir))
 
 
+def messages_country_method_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payment count and mean amount per (country, method) of the ledger rebuilt from the topic."""
+    return report_ops.country_method_stats(_rebuilt_ledger(spark, tables_dir))
+
+
 def messages_high_value(spark: SparkSession, tables_dir: str, min_amount: str = "200", k: int = 100) -> DataFrame:
     """The k largest payments of min_amount or more in the ledger rebuilt from the topic."""
     return report_ops.high_value_payments(_rebuilt_ledger(spark, tables_dir), min_amount, k)
