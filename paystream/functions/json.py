@@ -39,19 +39,25 @@ def is_utf8(value: Column) -> Column:
     return F.coalesce(F.is_valid_utf8(text_of(value)), F.lit(False))
 
 
-def object_doc(text: Column) -> Column:
-    """The object held by ``text`` as a variant, or NULL if it holds anything else.
+def object_parts(text: Column) -> list[Column]:
+    """The two parses behind ``object_doc``, as columns ``_wrapped`` and ``_single``.
 
     The variant parser stops after the first complete value and ignores what
     follows, so the text is parsed inside two wrappers: ``{"k": text}`` fails
     on any trailing text except one starting with ``}``, and ``[text]`` fails
     on that case.  Together they accept exactly one value with only white
-    space around it; the leading brace makes it an object.
+    space around it; the leading brace makes it an object.  Compute these in
+    one ``select`` and pass the columns to ``object_doc``, so that each parse
+    runs once.
     """
     wrapped = F.try_parse_json(F.concat(F.lit('{"k":'), text, F.lit("}")))
-    in_array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    is_object = text.rlike(_OBJECT_START) & wrapped.isNotNull() & in_array.isNotNull()
-    return F.when(is_object, F.variant_get(wrapped, "$.k", "variant"))
+    single = text.rlike(_OBJECT_START) & F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
+    return [wrapped.alias("_wrapped"), single.alias("_single")]
+
+
+def object_doc(wrapped: Column, single: Column) -> Column:
+    """The object held by the text as a variant, or NULL if it holds anything else."""
+    return F.when(single & wrapped.isNotNull(), F.variant_get(wrapped, "$.k", "variant"))
 
 
 def strict_text(value: Column) -> Column:

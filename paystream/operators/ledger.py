@@ -71,10 +71,14 @@ def rejects(messages: DataFrame) -> DataFrame:
     holding a non-null id, whatever made the record fail.
     """
     keep = [*MESSAGE_KEY, "arrival_ts", "value"]
-    refused = validate(messages, *keep, raw_id=True).where(F.col("reason").isNotNull())
-    return distinct_messages(
-        refused.select(*keep, F.col("raw_transaction_id").alias("transaction_id"), "reason")
-    )
+    return rejects_of(validate(messages, *keep, raw_id=True))
+
+
+def rejects_of(validated: DataFrame) -> DataFrame:
+    """``rejects`` from the output of ``validate`` keeping the envelope and ``raw_id``."""
+    keep = [*MESSAGE_KEY, "arrival_ts", "value"]
+    refused = validated.where(F.col("reason").isNotNull())
+    return distinct_messages(refused.select(*keep, F.col("raw_transaction_id").alias("transaction_id"), "reason"))
 
 
 def reject_reason_counts(messages: DataFrame) -> DataFrame:

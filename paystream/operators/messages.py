@@ -57,8 +57,10 @@ def sealed(df: DataFrame, keep: list[str], columns: list) -> DataFrame:
 def strict_documents(messages: DataFrame, *keep: str) -> DataFrame:
     """``keep`` columns plus ``_doc``, the strict JSON object or NULL."""
     keep_ = _keep(keep)
-    text = messages.select(*keep_, js.strict_text(F.col("value")).alias("_text"))
-    return sealed(text, keep_, [js.object_doc(F.col("_text")).alias(_DOC)])
+    parts = messages.select(*keep_, js.strict_text(F.col("value")).alias("_text")).select(
+        *keep_, *js.object_parts(F.col("_text"))
+    )
+    return sealed(parts, keep_, [js.object_doc(F.col("_wrapped"), F.col("_single")).alias(_DOC)])
 
 
 def validate(messages: DataFrame, *keep: str, raw_id: bool = False) -> DataFrame:
@@ -123,11 +125,15 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     object without being valid UTF-8.
     """
     doc = F.col(_DOC)
-    staged = messages.select(
-        *MESSAGE_KEY,
-        js.is_utf8(F.col("value")).alias("is_utf8"),
-        js.lenient_text(F.col("value")).alias("_text"),
-    ).select(*MESSAGE_KEY, "is_utf8", js.object_doc(F.col("_text")).alias(_DOC))
+    staged = sealed(
+        messages.select(
+            *MESSAGE_KEY,
+            js.is_utf8(F.col("value")).alias("is_utf8"),
+            js.lenient_text(F.col("value")).alias("_text"),
+        ).select(*MESSAGE_KEY, "is_utf8", *js.object_parts(F.col("_text"))),
+        [*MESSAGE_KEY, "is_utf8"],
+        [js.object_doc(F.col("_wrapped"), F.col("_single")).alias(_DOC)],
+    )
     return distinct_messages(
         staged.select(
             *MESSAGE_KEY,
@@ -149,12 +155,17 @@ def lenient_documents(messages: DataFrame, *keep: str) -> DataFrame:
     messages are parsed once.
     """
     keep_ = _keep(keep)
-    first = messages.select(*keep_, js.lenient_text(F.col("value")).alias("_text")).select(
-        *keep_, "_text", js.object_doc(F.col("_text")).alias("_first")
+    first = sealed(
+        messages.select(*keep_, js.lenient_text(F.col("value")).alias("_text")).select(
+            *keep_, "_text", *js.object_parts(F.col("_text"))
+        ),
+        [*keep_, "_text"],
+        [js.object_doc(F.col("_wrapped"), F.col("_single")).alias("_first")],
     )
-    quoted = js.quote_bare_literals(F.col("_text"))
-    retry = F.when(F.col("_first").isNull() & F.col("_text").rlike("NaN|Infinity"), js.object_doc(quoted))
-    return sealed(first, keep_, [F.coalesce(F.col("_first"), retry).alias(_DOC)])
+    retry_text = F.when(F.col("_first").isNull() & F.col("_text").rlike("NaN|Infinity"), js.quote_bare_literals(F.col("_text")))
+    second = first.select(*keep_, "_first", *js.object_parts(retry_text))
+    doc = F.coalesce(F.col("_first"), js.object_doc(F.col("_wrapped"), F.col("_single")))
+    return sealed(second, keep_, [doc.alias(_DOC)])
 
 
 def metric_amounts(messages: DataFrame, *keep: str) -> DataFrame:

@@ -49,10 +49,19 @@ def read_messages(spark: SparkSession, path: str, spread: bool = True) -> DataFr
     all cores before decoding.
     """
     df = spark.read.parquet(path).select(*[F.col(f.name).cast(f.dataType) for f in ENVELOPE.fields])
-    if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores)
+    return spread_over_cores(df) if spread else df
+
+
+def spread_over_cores(df: DataFrame) -> DataFrame:
+    """``df`` dealt round-robin over the session's cores if it has fewer partitions.
+
+    A no-op for inputs that already have a task per core, which is the case
+    for any large table; a small input of one or two partitions (one row
+    group, a short micro-batch) is otherwise decoded by a single core.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
     return df
 
 
