@@ -98,25 +98,40 @@ def reject_reason_counts(messages: DataFrame) -> DataFrame:
 
 
 def message_accounting(messages: DataFrame) -> DataFrame:
-    """Per partition: messages, stored (winners), duplicate and rejected counts."""
+    """Per partition: messages, stored (winners), duplicate and rejected counts.
+
+    Each record is parsed once.  Its facts travel in one struct column ``w``
+    (arrival_ts, partition_no, record_offset, transaction_id for an accepted
+    record, NULL for a rejected one), and copies are removed by one shuffle on
+    the record key.  Both branches read exactly that shuffle's output (the
+    per-partition totals count ``w``; the winners take ``min(w)`` per id,
+    which orders by arrival_ts, partition_no, record_offset), so Spark reuses
+    the exchange instead of scanning and parsing the table a second time.
+    Every aggregation is partial before its shuffle, so a busy partition or
+    a much-repeated id is reduced map-side.
+    """
     validated = validate(messages, *MESSAGE_KEY, "arrival_ts")
-    per_message = (
-        validated.select(*MESSAGE_KEY, F.col("reason").isNotNull().alias("rejected"))
-        .distinct()
-        .groupBy("partition_no")
-        .agg(
-            F.count(F.lit(1)).alias("messages"),
-            F.count(F.when(F.col("rejected"), 1)).alias("rejected"),
-        )
+    accepted = F.col("reason").isNull()
+    w = F.when(accepted, F.struct(*ORDER, "transaction_id")).alias("w")
+    records = validated.select(*MESSAGE_KEY, w).dropDuplicates(MESSAGE_KEY)
+    per_partition = records.groupBy("partition_no").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count("w").alias("accepted"),
+    )
+    stored = (
+        records.where(F.col("w").isNotNull())
+        .groupBy(F.col("w.transaction_id").alias("transaction_id"))
+        .agg(F.min("w").alias("first"))
+        .groupBy(F.col("first.partition_no").alias("partition_no"))
+        .agg(F.count(F.lit(1)).alias("stored"))
     )
-    stored = winners(validated).groupBy("partition_no").agg(F.count(F.lit(1)).alias("stored"))
     stored_n = F.coalesce(F.col("stored"), F.lit(0)).cast("bigint")
-    return per_message.join(stored, "partition_no", "left").select(
+    return per_partition.join(stored, "partition_no", "left").select(
         "partition_no",
         "messages",
         stored_n.alias("stored"),
-        (F.col("messages") - F.col("rejected") - stored_n).alias("duplicate"),
-        F.col("rejected").cast("bigint").alias("rejected"),
+        (F.col("accepted") - stored_n).alias("duplicate"),
+        (F.col("messages") - F.col("accepted")).cast("bigint").alias("rejected"),
     )
 
 
