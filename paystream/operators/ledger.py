@@ -163,3 +163,63 @@ def duplicate_transaction_ids(messages: DataFrame) -> DataFrame:
         )
         .where(F.col("copies") >= 2)
     )
+
+
+def duplicate_content_conflicts(messages: DataFrame) -> DataFrame:
+    """Transaction ids whose accepted copies disagree, with the winner's values.
+
+    First write wins in the ledger, so a retry that changed the amount or
+    the method is silently dropped; this lists those ids for reconciliation.
+    Over distinct accepted records, per transaction_id: ``copies`` (accepted
+    records), ``variants`` (distinct nine-column contents), the winning
+    record's key, amount and method, the least and greatest amount, the
+    number of distinct amounts and methods (NULL counts as a value) and the
+    first and last arrival.  Only ids with two or more variants are kept.
+
+    Every aggregate is either algebraic or a distinct count, which Spark
+    plans as a partial aggregation per (id, value) first, so an id repeated
+    many times is reduced before it is gathered.
+    """
+    rest = [c for c in PAYMENT_COLUMNS if c != "transaction_id"]
+    accepted = (
+        validate(messages, *MESSAGE_KEY, "arrival_ts")
+        .where(F.col("reason").isNull())
+        .select(
+            *MESSAGE_KEY,
+            "arrival_ts",
+            "transaction_id",
+            F.struct(*rest).alias("content"),
+            F.struct(F.col("amount").alias("v")).alias("amount_v"),
+            F.struct(F.col("auth_method").alias("v")).alias("method_v"),
+        )
+        .dropDuplicates(MESSAGE_KEY)
+    )
+    first = F.min_by(
+        F.struct(*MESSAGE_KEY, "content"), F.struct(*ORDER)
+    ).alias("w")
+    per_id = accepted.groupBy("transaction_id").agg(
+        F.count(F.lit(1)).alias("copies"),
+        F.count_distinct("content").alias("variants"),
+        first,
+        F.min("content.amount").alias("min_amount"),
+        F.max("content.amount").alias("max_amount"),
+        F.count_distinct("amount_v").alias("amount_variants"),
+        F.count_distinct("method_v").alias("auth_method_variants"),
+        F.min("arrival_ts").alias("first_arrival"),
+        F.max("arrival_ts").alias("last_arrival"),
+    )
+    return per_id.where(F.col("variants") >= 2).select(
+        "transaction_id",
+        "copies",
+        "variants",
+        F.col("w.partition_no").alias("winner_partition_no"),
+        F.col("w.record_offset").alias("winner_record_offset"),
+        F.col("w.content.amount").alias("winning_amount"),
+        F.col("w.content.auth_method").alias("winning_auth_method"),
+        "min_amount",
+        "max_amount",
+        "amount_variants",
+        "auth_method_variants",
+        "first_arrival",
+        "last_arrival",
+    )

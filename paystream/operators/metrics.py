@@ -8,6 +8,8 @@ busy second or segment is reduced map-side and never gathered on one task.
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -102,3 +104,20 @@ def metric_log_lines(metrics: DataFrame) -> DataFrame:
     )
     return metrics.select("id", line.alias("line"))
 
+
+
+def print_lines(lines: DataFrame, column: str = "line") -> None:
+    """Print each row's ``column`` from the task holding it.
+
+    The lines are written where the rows are; Spark forwards a Python task's
+    output to its executor's log (the console in local mode), and nothing
+    is gathered on the driver.
+    """
+
+    def emit(rows) -> None:
+        out = sys.stdout
+        for row in rows:
+            out.write(f"{row[0]}\n")
+        out.flush()
+
+    lines.select(column).foreachPartition(emit)

@@ -93,14 +93,15 @@ def consumer_lag(messages: DataFrame, offsets: DataFrame) -> DataFrame:
     )
 
 
-def late_messages(messages: DataFrame, block: int = OFFSET_BLOCK) -> DataFrame:
-    """Records whose arrival_ts is behind an earlier-offset record of their partition.
-
-    behind_us is the greatest earlier arrival_ts minus the record's own, in
-    microseconds.  A topic partition can hold a large share of all records,
-    so the running maximum is not computed over whole partitions: offsets are
-    cut into blocks of ``block`` records, each block's maximum is found by a
-    partial aggregation, a running maximum runs over the (few) blocks of a
+def prior_max_arrival(messages: DataFrame, block: int = OFFSET_BLOCK) -> DataFrame:
+    """Distinct records with ``_prior_max``: the greatest arrival_ts of earlier offsets.
+
+    ``_prior_max`` is taken over the records of the same partition with a
+    smaller record_offset, NULL for a partition's first record.  A topic
+    partition can hold a large share of all records, so the running maximum
+    is not computed over whole partitions: offsets are cut into blocks of
+    ``block`` records, each block's maximum is found by a partial
+    aggregation, a running maximum runs over the (few) blocks of a
     partition, and the per-record running maximum runs inside each block
     only.  No task holds more than one block of records.
     """
@@ -112,13 +113,54 @@ def late_messages(messages: DataFrame, block: int = OFFSET_BLOCK) -> DataFrame:
     earlier_in_block = (
         Window.partitionBy("partition_no", "_block").orderBy("record_offset").rowsBetween(Window.unboundedPreceding, -1)
     )
-    scanned = records.join(blocks, ["partition_no", "_block"]).select(
+    return records.join(blocks, ["partition_no", "_block"]).select(
         *MESSAGE_KEY,
         "arrival_ts",
         F.greatest(F.col("_before_block"), F.max("arrival_ts").over(earlier_in_block)).alias("_prior_max"),
     )
+
+
+def late_messages(messages: DataFrame, block: int = OFFSET_BLOCK) -> DataFrame:
+    """Records whose arrival_ts is behind an earlier-offset record of their partition.
+
+    behind_us is the greatest earlier arrival_ts minus the record's own, in
+    microseconds (see ``prior_max_arrival`` for how the running maximum is
+    spread over tasks).
+    """
+    scanned = prior_max_arrival(messages, block)
     return scanned.where(F.col("_prior_max") > F.col("arrival_ts")).select(
         *MESSAGE_KEY,
         "arrival_ts",
         (F.unix_micros("_prior_max") - F.unix_micros("arrival_ts")).alias("behind_us"),
     )
+
+
+# Watermark delays, in seconds, that late_message_impact compares by default.
+WATERMARK_DELAYS = (2, 10, 60, 300)
+
+
+def late_message_impact(
+    messages: DataFrame, delays: tuple[int, ...] = WATERMARK_DELAYS, block: int = OFFSET_BLOCK
+) -> DataFrame:
+    """Per arrival minute and watermark delay: records, and those the delay would drop.
+
+    A record is dropped under a delay of d seconds when it is behind the
+    greatest arrival_ts of the earlier offsets of its partition by more than
+    d (the watermark of a reader that follows each partition in offset
+    order).  ``records`` counts the distinct records arriving in the minute,
+    ``late_records`` those dropped, so the delay of the watermark stream can
+    be chosen from how much each candidate loses.  One partial aggregation
+    per minute computes every delay at once; the rows are then unpivoted.
+    """
+    scanned = prior_max_arrival(messages, block)
+    behind = F.unix_micros("_prior_max") - F.unix_micros("arrival_ts")
+    per_minute = scanned.groupBy(F.date_trunc("minute", "arrival_ts").alias("minute_bucket")).agg(
+        F.count(F.lit(1)).alias("records"),
+        *[F.count(F.when(behind > F.lit(d * 1_000_000), 1)).alias(f"_late_{d}") for d in delays],
+    )
+    per_delay = F.array(
+        *[F.struct(F.lit(d).cast("int").alias("delay_seconds"), F.col(f"_late_{d}").alias("late_records")) for d in delays]
+    )
+    return per_minute.select("minute_bucket", "records", F.inline(per_delay)).select(
+        "minute_bucket", "delay_seconds", "records", "late_records"
+    )

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paystream.functions import times
@@ -120,3 +120,47 @@ def segment_per_minute(
         F.sum("tps").cast("bigint").alias("tps_de_3ds_100plus")
     )
     return totals.orderBy("minute_bucket")
+
+
+def utc_day(ts: Column) -> Column:
+    """The UTC calendar day of an instant, whatever the session time zone is."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86400)).cast("int"))
+
+
+def merchant_concentration(payments: DataFrame, k: int = 10) -> DataFrame:
+    """Per UTC day of event_time: the k merchants with most payments and their shares.
+
+    One merchant can hold a large share of the traffic; this shows how much.
+    Per (day, merchant_id): payments (rows) and amount (sum of non-NULL
+    amounts); ranked by payments descending, then merchant_id ascending with
+    NULL last; ``payment_share`` and ``amount_share`` are the merchant's
+    part of the day's totals (amount_share NULL when the day's amount is
+    NULL or zero).  A NULL event_time or merchant_id is a group of its own.
+
+    The per-merchant counts are a partial aggregation, so a busy merchant is
+    reduced map-side.  The rank filter ``row_number() <= k`` is planned by
+    Spark as a window group limit that keeps at most k rows per day in every
+    task before the shuffle on day, so no task gathers a whole day's
+    merchants.
+    """
+    per_merchant = payments.groupBy(utc_day(F.col("event_time")).alias("day"), "merchant_id").agg(
+        F.count(F.lit(1)).alias("payments"),
+        F.sum("amount").alias("amount"),
+    )
+    per_day = per_merchant.groupBy("day").agg(
+        F.sum("payments").alias("day_payments"),
+        F.sum("amount").alias("day_amount"),
+    )
+    rank = Window.partitionBy("day").orderBy(F.col("payments").desc(), F.col("merchant_id").asc_nulls_last())
+    top = per_merchant.withColumn("rank", F.row_number().over(rank)).where(F.col("rank") <= F.lit(k))
+    joined = top.join(per_day, top["day"].eqNullSafe(per_day["day"]), "inner")
+    amount_share = F.when(F.col("day_amount") != 0, (F.col("amount") / F.col("day_amount")).cast("double"))
+    return joined.select(
+        top["day"].alias("day"),
+        F.col("rank").cast("int").alias("rank"),
+        "merchant_id",
+        "payments",
+        "amount",
+        (F.col("payments") / F.col("day_payments")).alias("payment_share"),
+        amount_share.alias("amount_share"),
+    )

@@ -188,6 +188,11 @@ FROM tps_metrics GROUP BY ALL
 """
 
 
+def merchant_concentration(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Per day, the k busiest merchants of the ledger and their share of the day."""
+    return ops.merchant_concentration(_payments(spark, tables_dir), k)
+
+
 def metric_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One console line per stored metric row, as the metrics job prints it."""
     return metric_ops.metric_log_lines(_metrics(spark, tables_dir))

@@ -47,10 +47,15 @@ def ledger_ingest(spark: SparkSession, tables_dir: str, store: Store | None = No
     return jobs.ingested_payments(store)
 
 
-def tps_metrics_stream_additive(spark: SparkSession, tables_dir: str, store: Store | None = None) -> DataFrame:
-    """Stream per-second partial counts into the metrics table; return their sums."""
+def tps_metrics_stream_additive(
+    spark: SparkSession, tables_dir: str, store: Store | None = None, echo: bool = False
+) -> DataFrame:
+    """Stream per-second partial counts into the metrics table; return their sums.
+
+    With ``echo`` each written metric row is also printed as a log line.
+    """
     store = store or Store.fresh(spark, "tps-additive")
-    _drain(jobs.start_tps_additive(message_stream(spark, tables_dir), store, trigger=DRAIN))
+    _drain(jobs.start_tps_additive(message_stream(spark, tables_dir), store, trigger=DRAIN, echo=echo))
     return jobs.summed_metrics(store)
 
 

@@ -87,6 +87,11 @@ def duplicate_transaction_ids(spark: SparkSession, tables_dir: str) -> DataFrame
     return ledger_ops.duplicate_transaction_ids(messages(spark, tables_dir))
 
 
+def duplicate_content_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transaction ids whose accepted copies differ in content, with the winning values."""
+    return ledger_ops.duplicate_content_conflicts(messages(spark, tables_dir))
+
+
 def reject_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Refused records per rejection reason."""
     return ledger_ops.reject_reason_counts(messages(spark, tables_dir))
@@ -114,6 +119,11 @@ FROM w WHERE prior_max > arrival_ts
 """
 
 
+def late_message_impact(spark: SparkSession, tables_dir: str, delays: tuple[int, ...] = offset_ops.WATERMARK_DELAYS) -> DataFrame:
+    """Per arrival minute: records, and how many each watermark delay would drop."""
+    return offset_ops.late_message_impact(messages(spark, tables_dir), delays)
+
+
 def consumer_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How far each consumer group's position trails the end of each partition."""
     return offset_ops.consumer_lag(messages(spark, tables_dir), _offsets(spark, tables_dir))

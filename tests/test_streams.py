@@ -4,7 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import subprocess
+import sys
 import tempfile
+import textwrap
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
@@ -113,3 +117,32 @@ def test_dual_run_reports_both_streams(spark, small, scratch):
     out = {r.stream: r.rows for r in streams.dual_stream_run(spark, small, store).collect()}
     assert set(out) == {"ledger", "metrics"}
     assert out["metrics"] == len(brute.tps_per_second(_records(small)))
+
+
+def test_additive_stream_with_echo_writes_the_same_rows(spark, odd, scratch):
+    plain = Store(spark, scratch)
+    jobs.start_tps_additive(streams.message_stream(spark, odd), plain, trigger=DRAIN).awaitTermination()
+    echoed = Store(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    jobs.start_tps_additive(streams.message_stream(spark, odd), echoed, trigger=DRAIN, echo=True).awaitTermination()
+    assert Counter(map(tuple, jobs.summed_metrics(plain).collect())) == Counter(map(tuple, jobs.summed_metrics(echoed).collect()))
+
+
+def test_print_lines_prints_every_row_from_the_tasks():
+    # A separate Spark process, so that the lines its tasks print can be captured.
+    script = textwrap.dedent(
+        """
+        import sys
+        from pyspark.sql import SparkSession
+        from paystream.operators.metrics import print_lines
+        spark = SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false").getOrCreate()
+        lines = spark.range(0, 50, numPartitions=4).selectExpr("concat('line-', id) AS line")
+        print_lines(lines)
+        spark.stop()
+        """
+    )
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    env = dict(os.environ, PYTHONPATH=repo + os.pathsep + os.environ.get("PYTHONPATH", ""))
+    done = subprocess.run([sys.executable, "-c", script], capture_output=True, text=True, env=env, timeout=300)
+    assert done.returncode == 0, done.stderr[-2000:]
+    printed = [line for line in (done.stdout + done.stderr).splitlines() if line.startswith("line-")]
+    assert sorted(printed) == sorted(f"line-{i}" for i in range(50))
