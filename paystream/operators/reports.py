@@ -164,3 +164,28 @@ def merchant_concentration(payments: DataFrame, k: int = 10) -> DataFrame:
         (F.col("payments") / F.col("day_payments")).alias("payment_share"),
         amount_share.alias("amount_share"),
     )
+
+
+def card_velocity(payments: DataFrame, min_payments: int = 3) -> DataFrame:
+    """Cards with at least ``min_payments`` ledger payments in one minute of event time.
+
+    A card paying many times within a minute is the busy-card pattern that
+    card monitoring watches.  Per (card_id, minute_bucket of event_time):
+    payments, amount (sum of non-NULL amounts), distinct merchants and
+    countries (NULL not counted), first and last event_time.  Payments
+    without a card or an event time cannot be placed and are left out.
+
+    Minutes are tumbling buckets, so the plan is one partial aggregation on
+    (card, minute): a card holding a large share of the traffic is reduced
+    map-side, and the threshold is applied after the merge.
+    """
+    placed = payments.where(F.col("card_id").isNotNull() & F.col("event_time").isNotNull())
+    per_minute = placed.groupBy("card_id", times.minute_bucket(F.col("event_time")).alias("minute_bucket")).agg(
+        F.count(F.lit(1)).alias("payments"),
+        F.sum("amount").alias("amount"),
+        F.count_distinct("merchant_id").alias("merchants"),
+        F.count_distinct("country").alias("countries"),
+        F.min("event_time").alias("first_event_time"),
+        F.max("event_time").alias("last_event_time"),
+    )
+    return per_minute.where(F.col("payments") >= F.lit(min_payments))

@@ -193,6 +193,41 @@ def merchant_concentration(spark: SparkSession, tables_dir: str, k: int = 10) ->
     return ops.merchant_concentration(_payments(spark, tables_dir), k)
 
 
+MERCHANT_CONCENTRATION_SQL = """
+WITH per AS (
+  SELECT CAST(floor(epoch(event_time) / 86400) AS INTEGER) AS d, merchant_id,
+         count(*) AS payments, sum(amount) AS amount
+  FROM payments GROUP BY ALL
+),
+days AS (SELECT d, sum(payments) AS day_payments, sum(amount) AS day_amount FROM per GROUP BY d),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY d ORDER BY payments DESC, merchant_id ASC NULLS LAST) AS rank
+  FROM per
+)
+SELECT DATE '1970-01-01' + r.d AS day, CAST(r.rank AS INTEGER) AS rank, r.merchant_id, r.payments, r.amount,
+       r.payments / days.day_payments AS payment_share,
+       CASE WHEN days.day_amount <> 0 THEN CAST(r.amount / days.day_amount AS DOUBLE) END AS amount_share
+FROM ranked r JOIN days ON r.d IS NOT DISTINCT FROM days.d
+WHERE r.rank <= 10
+"""
+
+
+def card_velocity(spark: SparkSession, tables_dir: str, min_payments: int = 3) -> DataFrame:
+    """Cards with at least ``min_payments`` ledger payments in one event-time minute."""
+    return ops.card_velocity(_payments(spark, tables_dir), min_payments)
+
+
+CARD_VELOCITY_SQL = """
+SELECT card_id, date_trunc('minute', event_time) AS minute_bucket, count(*) AS payments, sum(amount) AS amount,
+       count(DISTINCT merchant_id) AS merchants, count(DISTINCT country) AS countries,
+       min(event_time) AS first_event_time, max(event_time) AS last_event_time
+FROM payments
+WHERE card_id IS NOT NULL AND event_time IS NOT NULL
+GROUP BY 1, 2
+HAVING count(*) >= 3
+"""
+
+
 def metric_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One console line per stored metric row, as the metrics job prints it."""
     return metric_ops.metric_log_lines(_metrics(spark, tables_dir))

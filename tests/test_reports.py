@@ -23,6 +23,8 @@ CASES = [
     ("peak_second_by_country", reports.peak_second_by_country, reports.PEAK_SECOND_BY_COUNTRY_SQL),
     ("segment_minute_totals", reports.segment_minute_totals, reports.SEGMENT_MINUTE_TOTALS_SQL),
     ("metric_log_lines", reports.metric_log_lines, reports.METRIC_LOG_LINES_SQL),
+    ("merchant_concentration", reports.merchant_concentration, reports.MERCHANT_CONCENTRATION_SQL),
+    ("card_velocity", reports.card_velocity, reports.CARD_VELOCITY_SQL),
     ("overall_tps_per_second", topic.overall_tps_per_second, topic.OVERALL_TPS_PER_SECOND_SQL),
     ("late_messages", topic.late_messages, topic.LATE_MESSAGES_SQL),
     ("consumer_lag", topic.consumer_lag, topic.CONSUMER_LAG_SQL),
