@@ -14,7 +14,7 @@ from paystream.plans.ledger import stored_tables
 from paystream.session import configure_session
 from paystream.sources.store import Store
 from paystream.sources.topic import envelope_file_stream
-from paystream.streaming import jobs
+from paystream.streaming import jobs, ledger_state
 
 DRAIN = {"availableNow": True}
 
@@ -40,10 +40,18 @@ def read_message_stream(spark: SparkSession, tables_dir: str, store: Store | Non
     return jobs.topic_copy(store)
 
 
-def ledger_ingest(spark: SparkSession, tables_dir: str, store: Store | None = None) -> DataFrame:
-    """Stream the topic into the stored ledger; return the payments appended."""
+def ledger_ingest(spark: SparkSession, tables_dir: str, store: Store | None = None, keyed: bool = False) -> DataFrame:
+    """Stream the topic into the stored ledger; return the payments appended.
+
+    By default each micro-batch looks its ids up in the stored ledger.  With
+    ``keyed`` the stored ids are kept in the stream's keyed state instead, so
+    a batch's cost does not grow with the ledger (see ``ledger_state``).
+    """
     store = store or stored_tables(spark, tables_dir, "ledger-ingest")
-    _drain(jobs.start_ledger_ingest(message_stream(spark, tables_dir), store, trigger=DRAIN))
+    if keyed:
+        _drain(*ledger_state.start_ledger_ingest_keyed(message_stream(spark, tables_dir), store, trigger=DRAIN))
+    else:
+        _drain(jobs.start_ledger_ingest(message_stream(spark, tables_dir), store, trigger=DRAIN))
     return jobs.ingested_payments(store)
 
 

@@ -1,0 +1,127 @@
+"""The ledger writer with keyed stream state instead of a ledger lookup per batch.
+
+``start_ledger_ingest`` (in ``jobs``) checks each micro-batch's winners
+against the stored ledger, which scans the ledger's id column once per
+batch: the cost of a batch grows with the whole ledger.  Here the ids
+already stored live in Structured Streaming's state store instead, keyed by
+transaction_id and spread over the state partitions (RocksDB on the
+executors, checkpointed with the query).  A batch touches only the state of
+its own ids, so its cost grows with the batch alone.
+
+* The state is seeded once, when the query first starts, from the ids of
+  the stored ledger (``initialState``); afterwards it is restored from the
+  query's checkpoint.
+* Per id, a batch emits the accepted message first by arrival_ts,
+  partition_no, record_offset, unless the id is in the state; the id is
+  then recorded.  Across batches the first batch to carry an id wins, as
+  with the lookup writer.
+* A second query on the same source quarantines the refused records.
+
+Both queries append through ``foreachBatch`` under tags named after the
+batch id, and the state is committed with the batch, so a replayed batch
+emits the same rows and replaces its earlier output.  The number of state
+partitions is fixed by ``spark.sql.shuffle.partitions`` when the query
+first starts; size it for the ledger's final number of ids.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
+
+from paystream.operators import ledger as ledger_ops
+from paystream.operators import messages as msg_ops
+from paystream.schemas import PAYMENT_COLUMNS, PAYMENTS
+from paystream.sources.store import Store
+
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+ORDER = ["arrival_ts", "partition_no", "record_offset"]
+
+
+class FirstPaymentPerId(StatefulProcessor):
+    """Emits an id's first accepted message unless the id is already stored.
+
+    The rows of one id come as a stream of pandas frames; only the best
+    row so far is kept, so a much-repeated id needs no more memory than one
+    frame.
+    """
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.stored = handle.getValueState("stored", "stored boolean")
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        if self.stored.exists():
+            for _ in rows:
+                pass
+            return
+        best = None
+        for frame in rows:
+            first = frame.sort_values(ORDER, kind="stable").head(1)
+            if best is None or tuple(first[ORDER].iloc[0]) < tuple(best[ORDER].iloc[0]):
+                best = first
+        if best is not None:
+            self.stored.update((True,))
+            yield best[PAYMENT_COLUMNS].reset_index(drop=True)
+
+    def handleInitialState(self, key, initialState: pd.DataFrame, timerValues) -> None:
+        self.stored.update((True,))
+
+    def close(self) -> None:
+        pass
+
+
+def new_payment_stream(stream: DataFrame, stored_ids: DataFrame) -> DataFrame:
+    """Stream of ledger rows whose id is neither stored nor seen in an earlier batch."""
+    validated = msg_ops.validate(stream, *msg_ops.MESSAGE_KEY, "arrival_ts")
+    accepted = validated.where(F.col("reason").isNull()).select(*PAYMENT_COLUMNS, *ORDER)
+    return accepted.groupBy("transaction_id").transformWithStateInPandas(
+        statefulProcessor=FirstPaymentPerId(),
+        outputStructType=PAYMENTS,
+        outputMode="Append",
+        timeMode="None",
+        initialState=stored_ids.select("transaction_id").groupBy("transaction_id"),
+    )
+
+
+def start_ledger_ingest_keyed(
+    stream: DataFrame, store: Store, name: str = "ledger-keyed", trigger: dict | None = None
+) -> tuple[StreamingQuery, StreamingQuery]:
+    """Run the keyed-state ledger writer and its quarantine query over one envelope stream.
+
+    Sets the session's state store to RocksDB, which keyed state requires.
+    """
+    spark = stream.sparkSession
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    trigger = trigger or {"processingTime": "1 second"}
+    ledger = store.payments()
+    quarantine = store.quarantine()
+
+    def append_payments(batch: DataFrame, batch_id: int) -> None:
+        ledger.append(batch.select(*PAYMENT_COLUMNS), f"{name}-{batch_id}")
+
+    def append_rejects(batch: DataFrame, batch_id: int) -> None:
+        keep = [*msg_ops.MESSAGE_KEY, "arrival_ts", "value"]
+        validated = msg_ops.validate(batch, *keep, raw_id=True)
+        quarantine.append(ledger_ops.rejects_of(validated), f"{name}-rejects-{batch_id}")
+
+    payments = (
+        new_payment_stream(stream, ledger.read())
+        .writeStream.queryName(name)
+        .option("checkpointLocation", store.checkpoint(name))
+        .trigger(**trigger)
+        .foreachBatch(append_payments)
+        .start()
+    )
+    rejects = (
+        stream.writeStream.queryName(f"{name}-rejects")
+        .option("checkpointLocation", store.checkpoint(f"{name}-rejects"))
+        .trigger(**trigger)
+        .foreachBatch(append_rejects)
+        .start()
+    )
+    return payments, rejects

@@ -16,7 +16,7 @@ import pytest
 import brute
 from paystream.plans import streams
 from paystream.sources.store import Store
-from paystream.streaming import jobs
+from paystream.streaming import jobs, ledger_state
 
 UTC = dt.timezone.utc
 DRAIN = {"availableNow": True}
@@ -146,3 +146,40 @@ def test_print_lines_prints_every_row_from_the_tasks():
     assert done.returncode == 0, done.stderr[-2000:]
     printed = [line for line in (done.stdout + done.stderr).splitlines() if line.startswith("line-")]
     assert sorted(printed) == sorted(f"line-{i}" for i in range(50))
+
+
+def _drain_all(queries):
+    for query in queries:
+        query.awaitTermination()
+    for query in queries:
+        assert query.exception() is None, query.exception()
+
+
+def test_keyed_ledger_stream_with_restart(spark, small, scratch):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    names = _split(small, tempfile.mkdtemp(prefix="run-", dir="/tmp"), 4)
+    store = Store(spark, scratch, payments_base=os.path.join(small, "payments.parquet"))
+    for batch in (names[:2], names[2:]):
+        for name in batch:
+            os.link(name, os.path.join(folder, os.path.basename(name)))
+        stream = streams.message_stream(spark, folder, max_files_per_trigger=1)
+        _drain_all(ledger_state.start_ledger_ingest_keyed(stream, store, trigger=DRAIN))
+    assert store.payments().read_parts().select("batch_tag").distinct().count() == 4
+    ids = [r.transaction_id for r in jobs.ingested_payments(store).collect()]
+    stored = set(pq.read_table(os.path.join(small, "payments.parquet"), columns=["transaction_id"]).column(0).to_pylist())
+    assert len(ids) == len(set(ids))
+    assert set(ids) == set(brute.ledger(_records(small))) - stored
+    assert store.quarantine().read().count() == sum(1 for r in _records(small) if brute.validate(r)[1])
+    # A new query seeds its state from the ledger as it now stands and adds nothing.
+    stream = streams.message_stream(spark, folder)
+    _drain_all(ledger_state.start_ledger_ingest_keyed(stream, store, name="second-run", trigger=DRAIN))
+    assert jobs.ingested_payments(store).count() == len(ids)
+
+
+def test_keyed_ledger_ingest_equals_lookup_writer(spark, odd, scratch):
+    keyed = Store(spark, scratch, payments_base=os.path.join(odd, "payments.parquet"))
+    lookup = Store(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"), payments_base=os.path.join(odd, "payments.parquet"))
+    a = streams.ledger_ingest(spark, odd, keyed, keyed=True)
+    b = streams.ledger_ingest(spark, odd, lookup)
+    assert a.count() == b.count() > 0
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
