@@ -40,24 +40,28 @@ def is_utf8(value: Column) -> Column:
 
 
 def object_parts(text: Column) -> list[Column]:
-    """The two parses behind ``object_doc``, as columns ``_wrapped`` and ``_single``.
+    """The parse behind ``object_doc`` and its checks, as columns ``_listed`` and ``_closed``.
 
     The variant parser stops after the first complete value and ignores what
-    follows, so the text is parsed inside two wrappers: ``{"k": text}`` fails
-    on any trailing text except one starting with ``}``, and ``[text]`` fails
-    on that case.  Together they accept exactly one value with only white
-    space around it; the leading brace makes it an object.  Compute these in
-    one ``select`` and pass the columns to ``object_doc``, so that each parse
-    runs once.
+    follows, so the text is parsed inside ``[`` and ``]``: trailing text then
+    fails the parse or adds a second element, unless it starts with ``]``.
+    Only a text holding a ``]`` can end that way, and only such a text is
+    parsed a second time, inside ``{"k": ...}``, which fails on trailing text
+    starting with ``]``.  A payment message normally holds no ``]``, so it is
+    parsed once.  ``_closed`` also requires the text to start with ``{`` after
+    white space.  Compute these in one ``select`` and pass the columns to
+    ``object_doc``, so that the parse is not repeated.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit('{"k":'), text, F.lit("}")))
-    single = text.rlike(_OBJECT_START) & F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
-    return [wrapped.alias("_wrapped"), single.alias("_single")]
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    wrapped_ok = F.try_parse_json(F.concat(F.lit('{"k":'), text, F.lit("}"))).isNotNull()
+    closed = text.rlike(_OBJECT_START) & F.when(text.contains("]"), wrapped_ok).otherwise(F.lit(True))
+    return [listed.alias("_listed"), closed.alias("_closed")]
 
 
-def object_doc(wrapped: Column, single: Column) -> Column:
+def object_doc(listed: Column, closed: Column) -> Column:
     """The object held by the text as a variant, or NULL if it holds anything else."""
-    return F.when(single & wrapped.isNotNull(), F.variant_get(wrapped, "$.k", "variant"))
+    one = listed.isNotNull() & F.variant_get(listed, "$[1]", "variant").isNull()
+    return F.when(closed & one, F.variant_get(listed, "$[0]", "variant"))
 
 
 def strict_text(value: Column) -> Column:

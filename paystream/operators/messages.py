@@ -60,7 +60,7 @@ def strict_documents(messages: DataFrame, *keep: str) -> DataFrame:
     parts = messages.select(*keep_, js.strict_text(F.col("value")).alias("_text")).select(
         *keep_, *js.object_parts(F.col("_text"))
     )
-    return sealed(parts, keep_, [js.object_doc(F.col("_wrapped"), F.col("_single")).alias(_DOC)])
+    return sealed(parts, keep_, [js.object_doc(F.col("_listed"), F.col("_closed")).alias(_DOC)])
 
 
 def validate(messages: DataFrame, *keep: str, raw_id: bool = False) -> DataFrame:
@@ -132,7 +132,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
             js.lenient_text(F.col("value")).alias("_text"),
         ).select(*MESSAGE_KEY, "is_utf8", *js.object_parts(F.col("_text"))),
         [*MESSAGE_KEY, "is_utf8"],
-        [js.object_doc(F.col("_wrapped"), F.col("_single")).alias(_DOC)],
+        [js.object_doc(F.col("_listed"), F.col("_closed")).alias(_DOC)],
     )
     return distinct_messages(
         staged.select(
@@ -160,11 +160,11 @@ def lenient_documents(messages: DataFrame, *keep: str) -> DataFrame:
             *keep_, "_text", *js.object_parts(F.col("_text"))
         ),
         [*keep_, "_text"],
-        [js.object_doc(F.col("_wrapped"), F.col("_single")).alias("_first")],
+        [js.object_doc(F.col("_listed"), F.col("_closed")).alias("_first")],
     )
     retry_text = F.when(F.col("_first").isNull() & F.col("_text").rlike("NaN|Infinity"), js.quote_bare_literals(F.col("_text")))
     second = first.select(*keep_, "_first", *js.object_parts(retry_text))
-    doc = F.coalesce(F.col("_first"), js.object_doc(F.col("_wrapped"), F.col("_single")))
+    doc = F.coalesce(F.col("_first"), js.object_doc(F.col("_listed"), F.col("_closed")))
     return sealed(second, keep_, [doc.alias(_DOC)])
 
 

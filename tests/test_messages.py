@@ -208,6 +208,12 @@ EDGE_VALUES = [
     '{"transaction_id": "t18", "amount": "-Infinity"}',
     '{"transaction_id": "t19", "amount": [1]}',
     '{"transaction_id": "t20", "amount": 49.999999, "country": "ＤＥ"}',
+    '{"transaction_id": "t21"}] x',
+    '{"transaction_id": "t22", "note": "a]b", "tags": [1, 2]}',
+    '{"transaction_id": "t23"},{"transaction_id": "t23b"}',
+    '{"transaction_id": "t24"},null',
+    ' \t{"transaction_id": "t25"}\n ',
+    '{"transaction_id": "t26"}]',
 ]
 
 
