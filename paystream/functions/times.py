@@ -15,11 +15,28 @@ _EVENT_TIME = (
 )
 
 
+# The full form with seconds, which Spark's timestamp cast reads as it is.
+_FULL_EVENT_TIME = (
+    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]+)?"
+    r"(?:Z|[+-][0-9]{2}:[0-9]{2})?$"
+)
+
+
 def parse_event_time(text: Column) -> Column:
     """UTC instant of an event-time text; NULL when it does not match the format.
 
-    Zoneless text is read as UTC whatever the session time zone is.
+    Zoneless text is read as UTC whatever the session time zone is.  Text
+    with seconds, the usual form, is cast directly after one pattern test,
+    with ``Z`` appended when it has no zone; shorter forms (a bare date, no
+    seconds) are rebuilt from their parts first.
     """
+    has_zone = text.endswith("Z") | F.substring(text, -6, 1).isin("+", "-")
+    full = F.concat(text, F.when(has_zone, F.lit("")).otherwise(F.lit("Z"))).try_cast("timestamp")
+    return F.when(text.rlike(_FULL_EVENT_TIME), full).otherwise(_parse_short_event_time(text))
+
+
+def _parse_short_event_time(text: Column) -> Column:
+    """``parse_event_time`` for any accepted form, from the pattern's parts."""
     date = F.regexp_extract(text, _EVENT_TIME, 1)
     hm = F.regexp_extract(text, _EVENT_TIME, 2)
     sec = F.regexp_extract(text, _EVENT_TIME, 3)

@@ -6,12 +6,14 @@ import datetime as dt
 import json
 import math
 import os
+import random
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 import brute
+from paystream.functions import times
 from paystream.operators import ledger as ledger_ops
 from paystream.operators import messages as msg_ops
 from paystream.operators import metrics as metric_ops
@@ -241,3 +243,42 @@ def test_window_end_is_next_second(spark):
     df = df.withColumn("arrival_ts", df.arrival_ts + F.expr("INTERVAL 59.5 SECONDS"))
     (row,) = metric_ops.tps_per_second(df).collect()
     assert row.ts == dt.datetime(2026, 11, 27, 8, 1, 0)
+
+
+def _event_time_texts(n: int, seed: int = 7) -> list[str]:
+    """Event-time texts in every accepted shape, with out-of-range fields mixed in."""
+    rng = random.Random(seed)
+    texts = []
+    for _ in range(n):
+        text = f"{rng.choice(['0000', '1969', '2024', '2026', '9999'])}-{rng.randint(0, 13):02d}-{rng.randint(0, 32):02d}"
+        if rng.random() < 0.8:
+            text += rng.choice("T ") + f"{rng.randint(0, 25):02d}:{rng.randint(0, 61):02d}"
+            if rng.random() < 0.8:
+                text += f":{rng.randint(0, 61):02d}"
+                if rng.random() < 0.5:
+                    text += "." + "".join(rng.choice("0123456789") for _ in range(rng.randint(1, 10)))
+        zone = rng.random()
+        if zone < 0.3:
+            text += "Z"
+        elif zone < 0.6:
+            text += f"{rng.choice('+-')}{rng.randint(0, 19):02d}:{rng.choice([0, 30, 45, 60]):02d}"
+        texts.append(text)
+    return texts
+
+
+@pytest.mark.parametrize("zone", ["UTC", "Asia/Kolkata"])
+def test_event_time_fast_path_equals_rebuild(spark, zone):
+    texts = _event_time_texts(3000)
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    saved = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        rows = df.select(
+            "t",
+            F.unix_micros(times.parse_event_time(F.col("t"))).alias("fast"),
+            F.unix_micros(times._parse_short_event_time(F.col("t"))).alias("rebuilt"),
+        ).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", saved)
+    assert [r.t for r in rows if r.fast != r.rebuilt] == []
+    assert sum(r.fast is not None for r in rows) > 500
