@@ -122,6 +122,18 @@ def test_each_record_is_parsed_once(spark, small):
     assert plan.count("parseJson(concat([,") == 1
 
 
+def test_accounting_reads_the_parsed_records_once(spark, small):
+    df = topic.message_accounting(spark, small)
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert "ReusedExchange" in final
+
+
+def test_top_merchants_are_limited_before_the_shuffle(spark, small):
+    plan = _plan(reports.merchant_concentration(spark, small))
+    assert "WindowGroupLimit" in plan and "Partial" in plan.split("WindowGroupLimit", 1)[1]
+
+
 # Made-up message texts for the property test below.
 _text = st.sampled_from(
     [
