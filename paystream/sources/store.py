@@ -1,14 +1,20 @@
 """Writable tables of the pipeline: a stored base plus replay-safe appended parts.
 
 A ``Table`` is read as the union of an optional base (an existing Parquet
-table that is never rewritten) and a folder of appended parts partitioned by
-``batch_tag``.  Every write names its tag and overwrites only that tag's
-partition (dynamic partition overwrite), so a batch that is replayed after a
-failure replaces its own earlier output instead of adding it twice.  Jobs
-that must not see their own earlier attempt read the table without that tag.
-
-Several writers may append to one table as long as their tags differ; a
-reader that runs during a write can see a partly written batch.
+table that is never rewritten) and a folder of appended parts.  Every write
+names its batch tag and goes, in append mode, into a folder of its own
+attempt (``batch_tag=<tag>/attempt=<id>``); only after that write has
+committed is the (tag, attempt) pair appended to the table's commit log
+(``_commits``).  Readers keep the first committed attempt of each tag, so:
+
+* a partly written or failed attempt is never read;
+* a batch replayed after its tag was committed is not written again (a
+  replay computes the same rows), so nothing is added twice;
+* nothing is ever deleted or overwritten.
+
+Jobs that must not see their own earlier attempt read the table without
+that tag.  Several writers may append to one table as long as their tags
+differ.
 """
 
 from __future__ import annotations
@@ -19,13 +25,21 @@ from dataclasses import dataclass
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from paystream.schemas import CONSUMER_OFFSETS, PAYMENTS, QUARANTINE, TPS_METRICS
 from paystream.session import new_run_dir
 from paystream.sources.tables import check_schema
 
 TAG = "batch_tag"
+ATTEMPT = "attempt"
+COMMITS = StructType(
+    [
+        StructField(TAG, StringType(), True),
+        StructField(ATTEMPT, StringType(), True),
+        StructField("committed_at", TimestampType(), True),
+    ]
+)
 
 
 def read_parquet_or_none(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
@@ -50,14 +64,34 @@ class Table:
     name: str = "table"
 
     def _parts_schema(self) -> StructType:
-        return StructType([*self.schema.fields, StructField(TAG, StringType(), True)])
+        return StructType(
+            [*self.schema.fields, StructField(TAG, StringType(), True), StructField(ATTEMPT, StringType(), True)]
+        )
+
+    def _commits(self) -> DataFrame | None:
+        """The commit log: one row per committed (batch_tag, attempt)."""
+        return read_parquet_or_none(self.spark, f"{self.parts}/_commits", COMMITS)
+
+    def is_committed(self, tag: str) -> bool:
+        commits = self._commits()
+        return commits is not None and not commits.where(F.col(TAG) == F.lit(tag)).isEmpty()
 
     def read_parts(self, exclude_tag: str | None = None) -> DataFrame | None:
-        """Appended rows with their batch_tag, or None when nothing was appended."""
+        """Appended rows of committed attempts with their batch_tag, or None before any commit.
+
+        The commit log holds one row per batch; the semi join on the two
+        partition columns lets Spark prune the folders of other attempts.
+        """
+        commits = self._commits()
+        if commits is None:
+            return None
+        first = commits.groupBy(TAG).agg(F.min_by(ATTEMPT, F.struct("committed_at", ATTEMPT)).alias(ATTEMPT))
+        if exclude_tag is not None:
+            first = first.where(F.col(TAG) != F.lit(exclude_tag))
         parts = read_parquet_or_none(self.spark, self.parts, self._parts_schema())
-        if parts is not None and exclude_tag is not None:
-            parts = parts.where(F.col(TAG) != F.lit(exclude_tag))
-        return parts
+        if parts is None:
+            return None
+        return parts.join(first, [TAG, ATTEMPT], "left_semi").drop(ATTEMPT)
 
     def read(self, exclude_tag: str | None = None) -> DataFrame:
         """All rows: the base (schema-checked) and every appended part."""
@@ -77,15 +111,26 @@ class Table:
         return out
 
     def append(self, rows: DataFrame, tag: str) -> None:
-        """Write ``rows`` as the part named ``tag``, replacing an earlier attempt."""
+        """Write ``rows`` as the part named ``tag``, unless that tag is already committed.
+
+        The rows go to a new attempt folder in append mode; the attempt is
+        recorded in the commit log once the write has committed.
+        """
+        if self.is_committed(tag):
+            return
+        attempt = uuid.uuid4().hex
         (
             rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
             .withColumn(TAG, F.lit(tag))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(TAG)
+            .withColumn(ATTEMPT, F.lit(attempt))
+            .write.mode("append")
+            .partitionBy(TAG, ATTEMPT)
             .parquet(self.parts)
         )
+        commit = self.spark.range(1).select(
+            F.lit(tag).alias(TAG), F.lit(attempt).alias(ATTEMPT), F.current_timestamp().alias("committed_at")
+        )
+        commit.write.mode("append").parquet(f"{self.parts}/_commits")
 
     def read_tag(self, tag: str) -> DataFrame:
         """The rows of one appended part."""
