@@ -19,14 +19,16 @@ from paystream.schemas import PAYMENT_COLUMNS
 ORDER = ["arrival_ts", "partition_no", "record_offset"]
 
 
-def winners(validated: DataFrame) -> DataFrame:
+def winners(validated: DataFrame, fields: list[str] | None = None) -> DataFrame:
     """First accepted message per transaction_id by arrival_ts, partition, offset.
 
     Input: output of ``validate`` keeping at least the envelope key and
     arrival_ts.  Output: transaction_id, the envelope order columns and the
-    other eight ledger columns.  Rejected rows claim no id.
+    other ledger columns of ``fields`` (default: all nine), which is all the
+    shuffle on transaction_id carries.  Rejected rows claim no id.
     """
-    rest = [c for c in PAYMENT_COLUMNS if c != "transaction_id"]
+    chosen = PAYMENT_COLUMNS if fields is None else fields
+    rest = [c for c in PAYMENT_COLUMNS if c in chosen and c != "transaction_id"]
     best = F.min_by(F.struct(*ORDER, *rest), F.struct(*ORDER)).alias("w")
     return (
         validated.where(F.col("reason").isNull())
@@ -36,9 +38,16 @@ def winners(validated: DataFrame) -> DataFrame:
     )
 
 
-def rebuild_ledger(messages: DataFrame) -> DataFrame:
-    """The ledger rebuilt from raw records: nine columns, one row per id."""
-    return winners(validate(messages, *MESSAGE_KEY, "arrival_ts")).select(*PAYMENT_COLUMNS)
+def rebuild_ledger(messages: DataFrame, fields: list[str] | None = None) -> DataFrame:
+    """The ledger rebuilt from raw records, one row per id.
+
+    ``fields`` limits the ledger columns returned (transaction_id always
+    comes); a report that reads two columns then parses and shuffles only
+    what it needs.
+    """
+    chosen = ["transaction_id", *[c for c in PAYMENT_COLUMNS if c != "transaction_id" and (fields is None or c in fields)]]
+    validated = validate(messages, *MESSAGE_KEY, "arrival_ts", fields=chosen)
+    return winners(validated, chosen).select(*chosen)
 
 
 def new_payments(candidates: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -88,7 +97,7 @@ def reject_reason_counts(messages: DataFrame) -> DataFrame:
     per reason with partial aggregation.
     """
     return (
-        validate(messages, *MESSAGE_KEY)
+        validate(messages, *MESSAGE_KEY, fields=[])
         .where(F.col("reason").isNotNull())
         .select(*MESSAGE_KEY, "reason")
         .distinct()
@@ -110,7 +119,7 @@ def message_accounting(messages: DataFrame) -> DataFrame:
     Every aggregation is partial before its shuffle, so a busy partition or
     a much-repeated id is reduced map-side.
     """
-    validated = validate(messages, *MESSAGE_KEY, "arrival_ts")
+    validated = validate(messages, *MESSAGE_KEY, "arrival_ts", fields=["transaction_id"])
     accepted = F.col("reason").isNull()
     w = F.when(accepted, F.struct(*ORDER, "transaction_id")).alias("w")
     records = validated.select(*MESSAGE_KEY, w).dropDuplicates(MESSAGE_KEY)

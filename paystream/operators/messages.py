@@ -63,30 +63,44 @@ def strict_documents(messages: DataFrame, *keep: str) -> DataFrame:
     return sealed(parts, keep_, [js.object_doc(F.col("_listed"), F.col("_closed")).alias(_DOC)])
 
 
-def validate(messages: DataFrame, *keep: str, raw_id: bool = False) -> DataFrame:
-    """Parse each record into the nine ledger columns plus a rejection reason.
+# Fields every validation reads, whatever the caller keeps.
+_CHECKED = ["transaction_id", "amount", "event_time"]
+
+
+def validate(
+    messages: DataFrame, *keep: str, raw_id: bool = False, fields: list[str] | None = None
+) -> DataFrame:
+    """Parse each record into ledger columns plus a rejection reason.
 
     The reason is the first of bad_json, missing_id, bad_amount and
     bad_event_time that applies, NULL for an accepted message; a rejected row
-    has all nine columns NULL.  Copies of a record are not removed here.
+    has all ledger columns NULL.  Copies of a record are not removed here.
     Text fields keep their exact text, other JSON values become their JSON
     text; the amount is rounded half up to six places; zoneless event times
     are UTC.  With ``raw_id`` a column ``raw_transaction_id`` keeps the id's
     text for rejected rows too.
+
+    ``fields`` (default: all nine) names the ledger columns to return.  The
+    parsed columns leave through a generator, which Catalyst cannot prune, so
+    a caller that needs only a few columns names them here: only those and
+    the three fields that validation reads are taken out of the JSON, and
+    later shuffles carry only them.
     """
     keep_ = _keep(keep)
+    wanted = list(PAYMENT_COLUMNS) if fields is None else [c for c in PAYMENT_COLUMNS if c in fields]
+    read = [c for c in PAYMENT_COLUMNS if c in wanted or c in _CHECKED]
     doc = F.col(_DOC)
-    texts = [js.field_text(doc, name).alias(f"_t_{name}") for name in PAYMENT_COLUMNS]
-    fields = strict_documents(messages, *keep_).select(
+    texts = [js.field_text(doc, name).alias(f"_t_{name}") for name in read]
+    parsed = strict_documents(messages, *keep_).select(
         *keep_,
         doc.isNull().alias("_bad_json"),
         F.schema_of_variant(js.field(doc, "amount")).alias("_amount_kind"),
         *texts,
     )
-    readings = fields.select(
+    readings = parsed.select(
         *keep_,
         "_bad_json",
-        *[f"_t_{name}" for name in PAYMENT_COLUMNS],
+        *[f"_t_{name}" for name in read],
         amounts.ledger_amount(
             F.col("_amount_kind"), F.col("_t_amount"), amounts.trimmed(F.col("_t_amount"))
         ).alias("_amount"),
@@ -101,7 +115,7 @@ def validate(messages: DataFrame, *keep: str, raw_id: bool = False) -> DataFrame
     with_reason = readings.withColumn("reason", reason)
     ok = F.col("reason").isNull()
     columns = []
-    for name in PAYMENT_COLUMNS:
+    for name in wanted:
         if name == "amount":
             value = F.col("_amount").cast(MONEY)
         elif name == "event_time":

@@ -149,7 +149,8 @@ def ledger_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     as a ledger rebuild would, and winners whose id is not stored are kept.
     """
     read = offset_ops.read_before(messages(spark, tables_dir), _offsets(spark, tables_dir), LEDGER_GROUP)
-    won = ledger_ops.winners(msg_ops.validate(read, *msg_ops.MESSAGE_KEY, "arrival_ts"))
+    ids = ["transaction_id"]
+    won = ledger_ops.winners(msg_ops.validate(read, *msg_ops.MESSAGE_KEY, "arrival_ts", fields=ids), ids)
     return ledger_ops.new_payments(won, _payments(spark, tables_dir)).select(
         "transaction_id", "partition_no", "record_offset", "arrival_ts"
     )
@@ -183,28 +184,30 @@ def _recent_messages(spark: SparkSession, tables_dir: str, as_of: TimeArg, lookb
     return messages(spark, tables_dir).where(F.col("arrival_ts") >= cutoff)
 
 
-def _rebuilt_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ledger_ops.rebuild_ledger(messages(spark, tables_dir))
+def _rebuilt_ledger(spark: SparkSession, tables_dir: str, *fields: str) -> DataFrame:
+    """The ledger rebuilt from the topic, with only the named columns parsed and shuffled."""
+    return ledger_ops.rebuild_ledger(messages(spark, tables_dir), list(fields))
 
 
 def messages_country_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Payment count and mean amount per country of the ledger rebuilt from the topic."""
-    return report_ops.country_stats(_rebuilt_ledger(spark, tables_dir))
+    return report_ops.country_stats(_rebuilt_ledger(spark, tables_dir, "country", "amount"))
 
 
 def messages_auth_method_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Payment count and mean amount per method of the ledger rebuilt from the topic."""
-    return report_ops.auth_method_stats(_rebuilt_ledger(spark, tables_dir))
+    return report_ops.auth_method_stats(_rebuilt_ledger(spark, tables_dir, "auth_method", "amount"))
 
 
 def messages_country_method_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Payment count and mean amount per (country, method) of the ledger rebuilt from the topic."""
-    return report_ops.country_method_stats(_rebuilt_ledger(spark, tables_dir))
+    return report_ops.country_method_stats(_rebuilt_ledger(spark, tables_dir, "country", "auth_method", "amount"))
 
 
 def messages_high_value(spark: SparkSession, tables_dir: str, min_amount: str = "200", k: int = 100) -> DataFrame:
     """The k largest payments of min_amount or more in the ledger rebuilt from the topic."""
-    return report_ops.high_value_payments(_rebuilt_ledger(spark, tables_dir), min_amount, k)
+    ledger = _rebuilt_ledger(spark, tables_dir, *report_ops.INSPECTION_COLUMNS)
+    return report_ops.high_value_payments(ledger, min_amount, k)
 
 
 def ledger_metrics_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -218,7 +221,7 @@ def ledger_metrics_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     Countries present on one side only show 0 on the other.
     """
     msgs = messages(spark, tables_dir)
-    ledger = ledger_ops.rebuild_ledger(msgs).groupBy("country").agg(F.count(F.lit(1)).alias("ledger_payments"))
+    ledger = ledger_ops.rebuild_ledger(msgs, ["country"]).groupBy("country").agg(F.count(F.lit(1)).alias("ledger_payments"))
     metrics = (
         metric_ops.tps_per_second(msgs).groupBy("country").agg(F.sum("tps").cast("bigint").alias("metric_messages"))
     )

@@ -19,9 +19,9 @@ its own ids, so its cost grows with the batch alone.
 
 Both queries append through ``foreachBatch`` under tags named after the
 batch id, and the state is committed with the batch, so a replayed batch
-emits the same rows, and a tag already committed is not written again.  The number of state
-partitions is fixed by ``spark.sql.shuffle.partitions`` when the query
-first starts; size it for the ledger's final number of ids.
+emits the same rows, and a tag already committed is not written again.
+The number of state partitions is fixed by ``spark.sql.shuffle.partitions``
+when the query first starts; size it for the ledger's final number of ids.
 """
 
 from __future__ import annotations
