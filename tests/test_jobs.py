@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import brute
+from helpers import same_bag, spark_rows, sql_rows
 from paystream.operators import messages as msg_ops
 from paystream.plans import ledger, metrics, topic
 from paystream.schemas import LEDGER_GROUP, METRICS_GROUP
@@ -129,6 +130,7 @@ def test_compaction_keeps_totals(spark, tables_dir, scratch):
     got = {(r.ts, r.country, r.auth_method, r.amount_bucket): (r.tps, r.parts, r.first_id) for r in merged.collect()}
     assert got == want
     assert store.current_version("tps_metrics_compacted").count() == len(want)
+    assert same_bag(spark_rows(merged), sql_rows(tables_dir, metrics.TPS_METRICS_COMPACTION_SQL))
 
 
 def test_ensure_tables_creates_only_absent(spark, small, scratch):
