@@ -183,3 +183,19 @@ def test_keyed_ledger_ingest_equals_lookup_writer(spark, odd, scratch):
     b = streams.ledger_ingest(spark, odd, lookup)
     assert a.count() == b.count() > 0
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_topic_copy_skips_records_held_from_earlier_batches(spark, small, scratch):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    table = pq.read_table(os.path.join(small, "payment_messages.parquet")).sort_by(
+        [("partition_no", "ascending"), ("record_offset", "ascending")]
+    )
+    half = table.num_rows // 2
+    pq.write_table(table.slice(0, half + 100), os.path.join(folder, "payment_messages-000.parquet"))
+    pq.write_table(table.slice(half - 100), os.path.join(folder, "payment_messages-001.parquet"))
+    store = Store(spark, scratch)
+    stream = streams.message_stream(spark, folder, max_files_per_trigger=1)
+    jobs.start_topic_copy(stream, store, trigger=DRAIN).awaitTermination()
+    copied = jobs.topic_copy(store)
+    assert copied.count() == len(_records(small))
+    assert copied.select("partition_no", "record_offset").distinct().count() == copied.count()
