@@ -49,7 +49,7 @@ def ledger_ingest(spark: SparkSession, tables_dir: str, store: Store | None = No
     """
     store = store or stored_tables(spark, tables_dir, "ledger-ingest")
     if keyed:
-        _drain(*ledger_state.start_ledger_ingest_keyed(message_stream(spark, tables_dir), store, trigger=DRAIN))
+        _drain(ledger_state.start_ledger_ingest_keyed(message_stream(spark, tables_dir), store, trigger=DRAIN))
     else:
         _drain(jobs.start_ledger_ingest(message_stream(spark, tables_dir), store, trigger=DRAIN))
     return jobs.ingested_payments(store)

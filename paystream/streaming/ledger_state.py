@@ -15,10 +15,11 @@ its own ids, so its cost grows with the batch alone.
   partition_no, record_offset, unless the id is in the state; the id is
   then recorded.  Across batches the first batch to carry an id wins, as
   with the lookup writer.
-* A second query on the same source quarantines the refused records.
+* Refused records pass through the same query, keyed by their record key,
+  and go to the quarantine, so each record is parsed once.
 
-Both queries append through ``foreachBatch`` under tags named after the
-batch id, and the state is committed with the batch, so a replayed batch
+Each micro-batch appends through ``foreachBatch`` under tags named after
+the batch id, and the state is committed with the batch, so a replayed batch
 emits the same rows, and a tag already committed is not written again.
 The number of state partitions is fixed by ``spark.sql.shuffle.partitions``
 when the query first starts; size it for the ledger's final number of ids.
@@ -33,29 +34,47 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.types import StringType, StructField, StructType
 
-from paystream.operators import ledger as ledger_ops
 from paystream.operators import messages as msg_ops
-from paystream.schemas import PAYMENT_COLUMNS, PAYMENTS
+from paystream.schemas import PAYMENT_COLUMNS, PAYMENTS, QUARANTINE
 from paystream.sources.store import Store
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 ORDER = ["arrival_ts", "partition_no", "record_offset"]
 
 
+# Prefix of the keys of refused records; no transaction id starts with it.
+REFUSED = "\u0000refused:"
+KIND = "kind"
+# Output rows: the ledger columns, the kind, and the refused record's envelope and reason.
+OUTPUT = StructType(
+    [
+        *PAYMENTS.fields,
+        StructField(KIND, StringType(), False),
+        *[f for f in QUARANTINE.fields if f.name not in ("transaction_id", "reason")],
+        StructField("raw_transaction_id", StringType(), True),
+        StructField("reason", StringType(), True),
+    ]
+)
+QUARANTINE_COLUMNS = [f.name for f in QUARANTINE.fields]
+
+
 class FirstPaymentPerId(StatefulProcessor):
     """Emits an id's first accepted message unless the id is already stored.
 
-    The rows of one id come as a stream of pandas frames; only the best
-    row so far is kept, so a much-repeated id needs no more memory than one
-    frame.
+    Refused records come keyed by their own record key and are passed on
+    once, as rejects, without touching the state.  The rows of one key come
+    as a stream of pandas frames; only the best row so far is kept, so a
+    much-repeated id needs no more memory than one frame.
     """
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.stored = handle.getValueState("stored", "stored boolean")
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        if self.stored.exists():
+        refused = str(key[0]).startswith(REFUSED)
+        if not refused and self.stored.exists():
             for _ in rows:
                 pass
             return
@@ -64,9 +83,12 @@ class FirstPaymentPerId(StatefulProcessor):
             first = frame.sort_values(ORDER, kind="stable").head(1)
             if best is None or tuple(first[ORDER].iloc[0]) < tuple(best[ORDER].iloc[0]):
                 best = first
-        if best is not None:
+        if best is None:
+            return
+        out = best.drop(columns=["_key"], errors="ignore").assign(**{KIND: "reject" if refused else "payment"})
+        if not refused:
             self.stored.update((True,))
-            yield best[PAYMENT_COLUMNS].reset_index(drop=True)
+        yield out[[f.name for f in OUTPUT.fields]].reset_index(drop=True)
 
     def handleInitialState(self, key, initialState: pd.DataFrame, timerValues) -> None:
         self.stored.update((True,))
@@ -75,25 +97,46 @@ class FirstPaymentPerId(StatefulProcessor):
         pass
 
 
-def new_payment_stream(stream: DataFrame, stored_ids: DataFrame) -> DataFrame:
-    """Stream of ledger rows whose id is neither stored nor seen in an earlier batch."""
-    validated = msg_ops.validate(stream, *msg_ops.MESSAGE_KEY, "arrival_ts")
-    accepted = validated.where(F.col("reason").isNull()).select(*PAYMENT_COLUMNS, *ORDER)
-    return accepted.groupBy("transaction_id").transformWithStateInPandas(
+def ledger_and_rejects_stream(stream: DataFrame, stored_ids: DataFrame) -> DataFrame:
+    """New ledger rows (kind ``payment``) and refused records (kind ``reject``) of a stream.
+
+    Each record is parsed once.  Accepted records are keyed by
+    transaction_id; a refused record is keyed by its own record key, so
+    copies of it collapse and it never meets a payment's state.  Only
+    refused records keep their bytes.
+    """
+    keep = [*msg_ops.MESSAGE_KEY, "arrival_ts", "value"]
+    validated = msg_ops.validate(stream, *keep, raw_id=True)
+    accepted = F.col("reason").isNull()
+    key = F.when(accepted, F.col("transaction_id")).otherwise(
+        F.concat(F.lit(REFUSED), F.col("partition_no").cast("string"), F.lit("/"), F.col("record_offset").cast("string"))
+    )
+    rows = validated.select(
+        key.alias("_key"),
+        *PAYMENT_COLUMNS,
+        *msg_ops.MESSAGE_KEY,
+        "arrival_ts",
+        F.when(~accepted, F.col("value")).alias("value"),
+        F.col("raw_transaction_id"),
+        "reason",
+    )
+    return rows.groupBy("_key").transformWithStateInPandas(
         statefulProcessor=FirstPaymentPerId(),
-        outputStructType=PAYMENTS,
+        outputStructType=OUTPUT,
         outputMode="Append",
         timeMode="None",
-        initialState=stored_ids.select("transaction_id").groupBy("transaction_id"),
+        initialState=stored_ids.select(F.col("transaction_id").alias("_key")).groupBy("_key"),
     )
 
 
 def start_ledger_ingest_keyed(
     stream: DataFrame, store: Store, name: str = "ledger-keyed", trigger: dict | None = None
-) -> tuple[StreamingQuery, StreamingQuery]:
-    """Run the keyed-state ledger writer and its quarantine query over one envelope stream.
+) -> StreamingQuery:
+    """Run the keyed-state ledger writer over one envelope stream.
 
-    Sets the session's state store to RocksDB, which keyed state requires.
+    One query parses each record once; each micro-batch appends its new
+    payments to the ledger and its refused records to the quarantine.  Sets
+    the session's state store to RocksDB, which keyed state requires.
     """
     spark = stream.sparkSession
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
@@ -101,27 +144,21 @@ def start_ledger_ingest_keyed(
     ledger = store.payments()
     quarantine = store.quarantine()
 
-    def append_payments(batch: DataFrame, batch_id: int) -> None:
-        ledger.append(batch.select(*PAYMENT_COLUMNS), f"{name}-{batch_id}")
-
-    def append_rejects(batch: DataFrame, batch_id: int) -> None:
-        keep = [*msg_ops.MESSAGE_KEY, "arrival_ts", "value"]
-        validated = msg_ops.validate(batch, *keep, raw_id=True)
-        quarantine.append(ledger_ops.rejects_of(validated), f"{name}-rejects-{batch_id}")
-
-    payments = (
-        new_payment_stream(stream, ledger.read())
+    def append_both(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        kind = F.col(KIND)
+        ledger.append(batch.where(kind == "payment").select(*PAYMENT_COLUMNS), f"{name}-{batch_id}")
+        rejects = batch.where(kind == "reject").select(
+            *msg_ops.MESSAGE_KEY, "arrival_ts", "value", F.col("raw_transaction_id").alias("transaction_id"), "reason"
+        )
+        quarantine.append(rejects.select(*QUARANTINE_COLUMNS), f"{name}-rejects-{batch_id}")
+        batch.unpersist()
+
+    return (
+        ledger_and_rejects_stream(stream, ledger.read())
         .writeStream.queryName(name)
         .option("checkpointLocation", store.checkpoint(name))
         .trigger(**trigger)
-        .foreachBatch(append_payments)
-        .start()
-    )
-    rejects = (
-        stream.writeStream.queryName(f"{name}-rejects")
-        .option("checkpointLocation", store.checkpoint(f"{name}-rejects"))
-        .trigger(**trigger)
-        .foreachBatch(append_rejects)
+        .foreachBatch(append_both)
         .start()
     )
-    return payments, rejects

@@ -163,7 +163,7 @@ def test_keyed_ledger_stream_with_restart(spark, small, scratch):
         for name in batch:
             os.link(name, os.path.join(folder, os.path.basename(name)))
         stream = streams.message_stream(spark, folder, max_files_per_trigger=1)
-        _drain_all(ledger_state.start_ledger_ingest_keyed(stream, store, trigger=DRAIN))
+        _drain_all([ledger_state.start_ledger_ingest_keyed(stream, store, trigger=DRAIN)])
     assert store.payments().read_parts().select("batch_tag").distinct().count() == 4
     ids = [r.transaction_id for r in jobs.ingested_payments(store).collect()]
     stored = set(pq.read_table(os.path.join(small, "payments.parquet"), columns=["transaction_id"]).column(0).to_pylist())
@@ -172,7 +172,7 @@ def test_keyed_ledger_stream_with_restart(spark, small, scratch):
     assert store.quarantine().read().count() == sum(1 for r in _records(small) if brute.validate(r)[1])
     # A new query seeds its state from the ledger as it now stands and adds nothing.
     stream = streams.message_stream(spark, folder)
-    _drain_all(ledger_state.start_ledger_ingest_keyed(stream, store, name="second-run", trigger=DRAIN))
+    _drain_all([ledger_state.start_ledger_ingest_keyed(stream, store, name="second-run", trigger=DRAIN)])
     assert jobs.ingested_payments(store).count() == len(ids)
 
 
@@ -183,6 +183,9 @@ def test_keyed_ledger_ingest_equals_lookup_writer(spark, odd, scratch):
     b = streams.ledger_ingest(spark, odd, lookup)
     assert a.count() == b.count() > 0
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    qa, qb = keyed.quarantine().read(), lookup.quarantine().read()
+    assert qa.count() == qb.count() > 0
+    assert qa.exceptAll(qb).count() == 0 and qb.exceptAll(qa).count() == 0
 
 
 def test_topic_copy_skips_records_held_from_earlier_batches(spark, small, scratch):
