@@ -31,8 +31,16 @@ _DOC = "_doc"
 
 
 def distinct_messages(messages: DataFrame) -> DataFrame:
-    """One row per record (partition_no, record_offset); repeated rows are copies."""
-    return messages.dropDuplicates(MESSAGE_KEY)
+    """One row per record (partition_no, record_offset); repeated rows are copies.
+
+    Rows with the same record key are whole copies of one record, and every
+    column derived from a record is a function of it, so removing duplicate
+    rows leaves one row per key.  ``distinct`` groups on the columns
+    themselves and runs as a hash aggregation; keeping the other columns of
+    ``dropDuplicates(key)`` would take ``first`` buffers, which for text
+    columns fall back to a sort-based aggregation.
+    """
+    return messages.distinct()
 
 
 def _keep(keep: tuple[str, ...]) -> list[str]:
