@@ -111,8 +111,8 @@ def message_accounting(messages: DataFrame) -> DataFrame:
 
     Each record is parsed once.  Its facts travel in one struct column ``w``
     (arrival_ts, partition_no, record_offset, transaction_id for an accepted
-    record, NULL for a rejected one), and copies are removed by one shuffle on
-    the record key.  Both branches read exactly that shuffle's output (the
+    record, NULL for a rejected one), and copies are removed by one
+    hash-based ``distinct`` (copies of a record are identical).  Both branches read exactly that shuffle's output (the
     per-partition totals count ``w``; the winners take ``min(w)`` per id,
     which orders by arrival_ts, partition_no, record_offset), so Spark reuses
     the exchange instead of scanning and parsing the table a second time.
@@ -122,7 +122,7 @@ def message_accounting(messages: DataFrame) -> DataFrame:
     validated = validate(messages, *MESSAGE_KEY, "arrival_ts", fields=["transaction_id"])
     accepted = F.col("reason").isNull()
     w = F.when(accepted, F.struct(*ORDER, "transaction_id")).alias("w")
-    records = validated.select(*MESSAGE_KEY, w).dropDuplicates(MESSAGE_KEY)
+    records = validated.select(*MESSAGE_KEY, w).distinct()
     per_partition = records.groupBy("partition_no").agg(
         F.count(F.lit(1)).alias("messages"),
         F.count("w").alias("accepted"),
@@ -201,7 +201,7 @@ def duplicate_content_conflicts(messages: DataFrame) -> DataFrame:
             F.struct(F.col("amount").alias("v")).alias("amount_v"),
             F.struct(F.col("auth_method").alias("v")).alias("method_v"),
         )
-        .dropDuplicates(MESSAGE_KEY)
+        .distinct()
     )
     first = F.min_by(
         F.struct(*MESSAGE_KEY, "content"), F.struct(*ORDER)
