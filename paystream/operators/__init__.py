@@ -1 +1,2 @@
-"""DataFrame operators: message decoding, the ledger, metrics, reports, offsets."""
+"""DataFrame operators: message decoding, the ledger, metrics, reports, offsets,
+delivery delay."""

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paystream.functions import times
+from paystream.operators import latency as latency_ops
 from paystream.operators import ledger as ledger_ops
 from paystream.operators import messages as msg_ops
 from paystream.operators import metrics as metric_ops
@@ -124,6 +125,11 @@ def late_message_impact(spark: SparkSession, tables_dir: str, delays: tuple[int,
     return offset_ops.late_message_impact(messages(spark, tables_dir), delays)
 
 
+def delivery_delay(spark: SparkSession, tables_dir: str, limits: tuple[int, ...] = latency_ops.DELAY_LIMITS) -> DataFrame:
+    """Per arrival minute: how far behind their event time accepted payments arrive."""
+    return latency_ops.delivery_delay(messages(spark, tables_dir), limits)
+
+
 def consumer_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How far each consumer group's position trails the end of each partition."""
     return offset_ops.consumer_lag(messages(spark, tables_dir), _offsets(spark, tables_dir))

@@ -9,6 +9,7 @@ keys).
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 from collections import defaultdict
 from decimal import Decimal
@@ -138,3 +139,75 @@ def test_merchant_concentration_matches_rules(spark, tables):
             want.add((day, rank, merchant, n, norm(amount), norm(n / total_n), norm(share_a)))
     got = {tuple(norm(v) for v in r) for r in reports.merchant_concentration(spark, tables_dir, k).collect()}
     assert got == want
+
+
+def _delivery_delay_rules(records, limits):
+    """Per arrival minute, the delivery-delay row computed one record at a time."""
+    minutes = defaultdict(list)
+    for row in records:
+        out, reason, _ = brute.validate(row)
+        if reason is not None:
+            continue
+        minute = row["arrival_ts"].replace(second=0, microsecond=0)
+        event = _naive(out["event_time"])
+        delay = None if event is None else (row["arrival_ts"] - event) // dt.timedelta(microseconds=1)
+        minutes[minute].append(delay)
+    want = {}
+    for minute, delays in minutes.items():
+        known = [d for d in delays if d is not None]
+        want[minute] = (
+            len(delays),
+            len(delays) - len(known),
+            sum(1 for d in known if d < 0),
+            min(known) / 1e6 if known else None,
+            max(known) / 1e6 if known else None,
+            sum(known) / len(known) / 1e6 if known else None,
+            *[sum(1 for d in known if d > limit * 1_000_000) for limit in limits],
+        )
+    return want
+
+
+def _delay_rows(df):
+    return {_naive(r[0]): tuple(r[1:]) for r in df.collect()}
+
+
+def _same_delays(got, want):
+    assert got.keys() == want.keys()
+    for minute, row in want.items():
+        assert got[minute][:3] == row[:3] and got[minute][6:] == row[6:], minute
+        for g, w in zip(got[minute][3:6], row[3:6]):
+            assert (g is None and w is None) or g == pytest.approx(w, abs=1e-6), minute
+
+
+def test_delivery_delay_matches_rules(spark, tables):
+    tables_dir, records = tables
+    limits = (0, 1, 10)
+    _same_delays(_delay_rows(topic.delivery_delay(spark, tables_dir, limits)), _delivery_delay_rules(records, limits))
+
+
+def test_delivery_delay_on_built_records(spark):
+    # Made-up records for the test: a copy of one record, a record with no
+    # event time, one whose event time is after its arrival, one refused.
+    from paystream.operators.latency import delivery_delay
+    from paystream.schemas import ENVELOPE
+
+    def doc(tid, event_time=None):
+        fields = {"transaction_id": tid, "amount": 10}
+        if event_time is not None:
+            fields["event_time"] = event_time
+        return json.dumps(fields).encode()
+
+    arrival = dt.datetime(2026, 3, 1, 12, 0, 30)
+    rows = [
+        (0, 1, "card-payments", arrival, doc("a", "2026-03-01T12:00:00")),
+        (0, 1, "card-payments", arrival, doc("a", "2026-03-01T12:00:00")),
+        (0, 2, "card-payments", arrival, doc("b")),
+        (1, 7, "card-payments", arrival, doc("c", "2026-03-01T12:00:45Z")),
+        (1, 8, "card-payments", arrival, b"not json"),
+        (1, 9, "card-payments", arrival + dt.timedelta(minutes=1), doc("d", "2026-03-01T13:00:00+01:00")),
+    ]
+    got = _delay_rows(delivery_delay(spark.createDataFrame(rows, ENVELOPE), (20,)))
+    assert got == {
+        dt.datetime(2026, 3, 1, 12, 0): (3, 1, 1, -15.0, 30.0, 7.5, 1),
+        dt.datetime(2026, 3, 1, 12, 1): (1, 0, 0, 90.0, 90.0, 90.0, 1),
+    }
