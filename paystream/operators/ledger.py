@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from paystream.functions import json as js
 from paystream.operators.messages import MESSAGE_KEY, distinct_messages, strict_documents, validate
-from paystream.schemas import PAYMENT_COLUMNS
+from paystream.schemas import PAYMENT_COLUMNS, REASONS
 
 ORDER = ["arrival_ts", "partition_no", "record_offset"]
 
@@ -106,6 +106,25 @@ def reject_reason_counts(messages: DataFrame) -> DataFrame:
     )
 
 
+def reject_rate_per_minute(messages: DataFrame) -> DataFrame:
+    """Per arrival minute: distinct records, accepted ones, refusals per reason and their share.
+
+    A producer release that breaks its messages shows as a jump in one
+    reason's column from the minute it went live, which the all-time counts
+    of ``reject_reason_counts`` hide.  Records are made distinct on a small
+    fixed-width projection, then counted per minute; both aggregations
+    combine map-side before their shuffle.
+    """
+    records = validate(messages, *MESSAGE_KEY, "arrival_ts", fields=[]).select(*MESSAGE_KEY, "arrival_ts", "reason").distinct()
+    total = F.count(F.lit(1))
+    return records.groupBy(F.date_trunc("minute", "arrival_ts").alias("minute_bucket")).agg(
+        total.alias("records"),
+        F.count(F.when(F.col("reason").isNull(), 1)).alias("accepted"),
+        *[F.count(F.when(F.col("reason") == F.lit(r), 1)).alias(r) for r in REASONS],
+        (F.count("reason") / total).alias("reject_share"),
+    )
+
+
 def message_accounting(messages: DataFrame) -> DataFrame:
     """Per partition: messages, stored (winners), duplicate and rejected counts.
 

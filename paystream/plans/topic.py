@@ -98,6 +98,11 @@ def reject_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ledger_ops.reject_reason_counts(messages(spark, tables_dir))
 
 
+def reject_rate_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per arrival minute: records, accepted, refusals per reason and the refused share."""
+    return ledger_ops.reject_rate_per_minute(messages(spark, tables_dir))
+
+
 def message_accounting(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per partition: records stored, duplicate or rejected in a rebuilt ledger."""
     return ledger_ops.message_accounting(messages(spark, tables_dir))

@@ -211,3 +211,22 @@ def test_delivery_delay_on_built_records(spark):
         dt.datetime(2026, 3, 1, 12, 0): (3, 1, 1, -15.0, 30.0, 7.5, 1),
         dt.datetime(2026, 3, 1, 12, 1): (1, 0, 0, 90.0, 90.0, 90.0, 1),
     }
+
+
+def test_reject_rate_per_minute_matches_rules(spark, tables):
+    tables_dir, records = tables
+    reasons = ["bad_json", "missing_id", "bad_amount", "bad_event_time"]
+    counts = defaultdict(lambda: defaultdict(int))
+    for row in records:
+        _, reason, _ = brute.validate(row)
+        counts[row["arrival_ts"].replace(second=0, microsecond=0)][reason] += 1
+    want = {}
+    for minute, by_reason in counts.items():
+        total = sum(by_reason.values())
+        want[minute] = (total, by_reason[None], *[by_reason[r] for r in reasons], (total - by_reason[None]) / total)
+    got = {_naive(r[0]): tuple(r[1:]) for r in topic.reject_rate_per_minute(spark, tables_dir).collect()}
+    assert got.keys() == want.keys()
+    for minute, row in want.items():
+        assert got[minute][:-1] == row[:-1], minute
+        assert got[minute][-1] == pytest.approx(row[-1]), minute
+    assert sum(row[1] for row in want.values()) < sum(row[0] for row in want.values())
