@@ -134,6 +134,18 @@ def test_top_merchants_are_limited_before_the_shuffle(spark, small):
     assert "WindowGroupLimit" in plan and "Partial" in plan.split("WindowGroupLimit", 1)[1]
 
 
+def test_per_minute_topic_reports_read_little_and_combine_before_shuffling(spark, small):
+    for df in (topic.delivery_delay(spark, small), topic.reject_rate_per_minute(spark, small)):
+        plan = _plan(df)
+        read = plan.split("ReadSchema:")[1].split("\n")[0]
+        assert "topic" not in read
+        assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+        # Copies are removed, then minutes summed, each with a partial aggregation before its shuffle.
+        assert plan.count("partial_count(1)") == 1
+        assert plan.count("Exchange (") >= 2 and plan.count("HashAggregate (") == 4
+        assert "SortAggregate" not in plan
+
+
 # Made-up message texts for the property test below.
 _text = st.sampled_from(
     [
