@@ -65,6 +65,22 @@ def peak_second_by_country(metrics: DataFrame) -> DataFrame:
     )
 
 
+def amount_bucket_mix(metrics: DataFrame) -> DataFrame:
+    """Per country and amount band: stored messages and the band's share of the country's messages.
+
+    The per-(country, band) sums are aggregated once; the country totals are
+    summed from those few rows and joined back null-safely, so a NULL country
+    keeps its row and no task gathers a country's raw metric rows.  The
+    share is NULL for a country whose messages sum to zero.
+    """
+    per = metrics.groupBy("country", "amount_bucket").agg(F.sum("tps").cast("bigint").alias("messages"))
+    totals = per.groupBy(F.col("country").alias("_country")).agg(F.sum("messages").alias("_total"))
+    joined = per.join(totals, per["country"].eqNullSafe(totals["_country"]))
+    return joined.select(
+        "country", "amount_bucket", "messages", F.try_divide(F.col("messages"), F.col("_total")).alias("share")
+    )
+
+
 def segment_minute_totals(metrics: DataFrame) -> DataFrame:
     """Per-minute sums of tps for every segment over the whole table."""
     return (

@@ -188,6 +188,18 @@ FROM tps_metrics GROUP BY ALL
 """
 
 
+def amount_bucket_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per country, stored volume per amount band and its share of the country's volume."""
+    return metric_ops.amount_bucket_mix(_metrics(spark, tables_dir))
+
+
+AMOUNT_BUCKET_MIX_SQL = """
+WITH per AS (SELECT country, amount_bucket, sum(tps)::BIGINT AS messages FROM tps_metrics GROUP BY ALL)
+SELECT country, amount_bucket, messages, messages / nullif(sum(messages) OVER (PARTITION BY country), 0) AS share
+FROM per
+"""
+
+
 def merchant_concentration(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """Per day, the k busiest merchants of the ledger and their share of the day."""
     return ops.merchant_concentration(_payments(spark, tables_dir), k)

@@ -22,6 +22,7 @@ CASES = [
     ("segment_metrics", reports.segment_metrics, reports.SEGMENT_METRICS_SQL),
     ("peak_second_by_country", reports.peak_second_by_country, reports.PEAK_SECOND_BY_COUNTRY_SQL),
     ("segment_minute_totals", reports.segment_minute_totals, reports.SEGMENT_MINUTE_TOTALS_SQL),
+    ("amount_bucket_mix", reports.amount_bucket_mix, reports.AMOUNT_BUCKET_MIX_SQL),
     ("metric_log_lines", reports.metric_log_lines, reports.METRIC_LOG_LINES_SQL),
     ("merchant_concentration", reports.merchant_concentration, reports.MERCHANT_CONCENTRATION_SQL),
     ("card_velocity", reports.card_velocity, reports.CARD_VELOCITY_SQL),
