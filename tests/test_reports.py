@@ -94,3 +94,26 @@ def test_scan_rejects_other_schema(spark, scratch):
     spark.range(3).withColumnRenamed("id", "transaction_id").write.parquet(f"{scratch}/payments.parquet")
     with pytest.raises(SchemaMismatch):
         reports.scan_payments(spark, scratch)
+
+
+def test_amount_bucket_mix_on_built_metrics(spark):
+    # Made-up metric rows: a NULL country, and a country whose volume sums to zero.
+    from paystream.operators.metrics import amount_bucket_mix
+
+    rows = [
+        ("DE", "0-50", 3),
+        ("DE", "0-50", 1),
+        ("DE", "100+", 4),
+        (None, "50-100", 2),
+        (None, None, 2),
+        ("FR", "0-50", 0),
+    ]
+    df = spark.createDataFrame(rows, "country string, amount_bucket string, tps int")
+    got = sorted(map(tuple, amount_bucket_mix(df).collect()), key=lambda r: (str(r[0]), str(r[1])))
+    assert got == [
+        ("DE", "0-50", 4, 0.5),
+        ("DE", "100+", 4, 0.5),
+        ("FR", "0-50", 0, None),
+        (None, "50-100", 2, 0.5),
+        (None, None, 2, 0.5),
+    ]
