@@ -31,8 +31,11 @@ def _letter_codes() -> np.ndarray:
 
 
 _CODES = _letter_codes()
-_IS_WORD = np.ones(256, dtype=bool)
-_IS_WORD[list(_SPACES)] = False
+#: Bytes that belong to words: all but white space, or only letters (with every byte of non-ASCII characters).
+IS_WORD = np.ones(256, dtype=bool)
+IS_WORD[list(_SPACES)] = False
+IS_LETTER = np.zeros(256, dtype=bool)
+IS_LETTER[ord("a") : ord("z") + 1] = IS_LETTER[ord("A") : ord("Z") + 1] = IS_LETTER[128:] = True
 
 
 class _Powers:
@@ -61,20 +64,26 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _block_words(data: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """(start, hash) of every word of one block."""
+def block_words(data: bytes, of_word: np.ndarray = IS_WORD, stem: int = 0) -> tuple[np.ndarray, ...]:
+    """(start, hash) of every word of one block; ``of_word`` says which bytes words consist of.
+
+    With ``stem``, a third array has the hash of the first so many bytes of each word.
+    """
     raw = np.frombuffer(data, dtype=np.uint8)
     inside = np.zeros(len(raw) + 2, dtype=bool)
-    inside[1:-1] = _IS_WORD[raw]
+    inside[1:-1] = of_word[raw]
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     starts, ends = edges[::2], edges[1::2]
     up, down = _POWERS.upto(len(raw) + 1)
     sums = np.zeros(len(raw) + 1, dtype=np.uint64)
     np.cumsum(_CODES[raw] * up[:-1], out=sums[1:])
-    return starts, mix((sums[ends] - sums[starts]) * down[starts])
+    words = mix((sums[ends] - sums[starts]) * down[starts])
+    if not stem:
+        return starts, words
+    return starts, words, mix((sums[np.minimum(starts + stem, ends)] - sums[starts]) * down[starts] + np.uint64(1))
 
 
-def _cut(text: bytes) -> Iterator[bytes]:
+def cut_text(text: bytes) -> Iterator[bytes]:
     """The text in pieces of about BLOCK_BYTES that end between words."""
     at = 0
     while len(text) - at > BLOCK_BYTES:
@@ -92,7 +101,7 @@ def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     at = 0
     while at < len(texts):
         if len(texts[at]) > BLOCK_BYTES:
-            parts = [_block_words(part)[1] for part in _cut(texts[at])]
+            parts = [block_words(part)[1] for part in cut_text(texts[at])]
             hashes += parts
             counts[at] = sum(map(len, parts))
             at += 1
@@ -101,7 +110,7 @@ def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         while end < len(texts) and size + len(texts[end]) <= BLOCK_BYTES:
             size += len(texts[end]) + 1
             end += 1
-        starts, found = _block_words(b" ".join(texts[at:end]))
+        starts, found = block_words(b" ".join(texts[at:end]))
         bounds = np.cumsum([0] + [len(t) + 1 for t in texts[at:end]])
         counts[at:end] = np.diff(np.searchsorted(starts, bounds))
         hashes.append(found)
