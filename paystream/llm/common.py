@@ -64,11 +64,17 @@ def bitmap(cells: DataFrame, cell: str) -> DataFrame:
 
 
 def collect_bitmap(cells: DataFrame, cell: str, size: int) -> np.ndarray:
-    """The same bitmap as one boolean array of ``size`` places (the caller bounds ``size``)."""
+    """The same bitmap as packed bytes with ``size`` places (the caller bounds ``size``)."""
     out = np.zeros((-(-size // BITMAP_CELLS), BITMAP_CELLS // 8), dtype=np.uint8)
     for row in bitmap(cells, cell).toLocalIterator():
         out[row.bucket - 1] = np.frombuffer(row.bits, dtype=np.uint8)
-    return np.unpackbits(out.reshape(-1), bitorder="little")[:size].view(bool)
+    return out.reshape(-1)
+
+
+def in_bitmap(bits: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Which of the unsigned 64-bit values fall on a set place, taken modulo the bitmap's size (a power of two)."""
+    place = (values & np.uint64(8 * len(bits) - 1)).astype(np.int64)
+    return (bits[place >> 3] >> (place & 7).astype(np.uint8)) & 1 > 0
 
 
 def power_of_two(n: int, least: int, most: int) -> int:

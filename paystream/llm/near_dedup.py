@@ -7,6 +7,8 @@ the prefix.  That holds for every order, so a pair must pass under all of them.
 
 * The first order puts shingles that many documents share last.  Passages copied
   into many texts then lie outside the prefixes, and few unrelated texts meet.
+  Two linked sets even share a number of prefix shingles that follows from their sizes,
+  which rules out nearly all other pairs before any set is moved.
 * The other orders are random.  A pair found through the first order must also share a
   prefix shingle under each of them before its sets are compared in full.
 
@@ -27,10 +29,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paystream.llm.common import collect_bitmap, join_groups, power_of_two, read_table, slices, staged, text_bytes
+from paystream.llm.common import collect_bitmap, in_bitmap, join_groups, power_of_two, read_table, slices, staged, text_bytes
 from paystream.llm.components import connected_components
 from paystream.llm.wordhash import mix, shingle_sets
 
@@ -38,11 +40,11 @@ from paystream.llm.wordhash import mix, shingle_sets
 SIMILARITY = 80
 
 #: A shingle in so many documents of one block of text is reported as common.
-COMMON_IN_BLOCK = 3
+COMMON_IN_BLOCK = 2
 #: The most common shingles that the first order puts last (4 MB to broadcast).
 MOST_COMMON = 1 << 18
-#: Bits of the broadcast filters (32 MB at most).
-MOST_CELLS = 1 << 28
+#: Bits of the broadcast filters (16 MB at most).
+MOST_CELLS = 1 << 27
 RANDOM_ORDERS = (11, 13)
 #: Sets on each side of one block of comparisons.
 BLOCK_SETS = 256
@@ -146,47 +148,103 @@ def _first_order(described: DataFrame) -> _FirstOrder:
 
 
 def _prefix_rows(docs: DataFrame, text: str, order: object, wanted: object = None) -> DataFrame:
-    """(token, set_id) for the prefix of each distinct set of a task; ``wanted`` keeps tokens by their filter cell."""
+    """(token, set_id, n) for the prefix of each distinct set of a task; ``wanted`` is a filter on tokens."""
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in slices(batches, "text"):
-            names, tokens = [], []
+            rows = []
             for found in shingle_sets(text_bytes(batch.column("text"))):
                 name = _set_id(found)
                 if len(found) and name not in seen:
                     seen.add(name)
                     first = order.value.prefix(found)
                     if wanted is not None:
-                        first = first[wanted.value[first % np.uint64(len(wanted.value))]]
-                    tokens.append(first.view(np.int64))
-                    names.append(np.full(len(first), name, dtype=np.int64))
-            if names:
-                columns = [pa.array(np.concatenate(tokens)), pa.array(np.concatenate(names))]
-                yield pa.RecordBatch.from_arrays(columns, names=["token", "set_id"])
+                        first = first[in_bitmap(wanted.value, first)]
+                    rows.append((first.view(np.int64), np.full(len(first), name), np.full(len(first), len(found))))
+            if rows:
+                columns = [pa.array(np.concatenate(column)) for column in zip(*rows, strict=True)]
+                yield pa.RecordBatch.from_arrays(columns, names=["token", "set_id", "n"])
 
-    return _texts(docs, text).mapInArrow(emit, "token long, set_id long")
+    return _texts(docs, text).mapInArrow(emit, "token long, set_id long, n long")
 
 
-def _cell(column: str, cells: int) -> F.Column:
+def _cell(column: str, cells: int) -> Column:
     """An unsigned 64-bit value modulo a power of two."""
     return F.col(column).bitwiseAND(F.lit(cells - 1))
 
 
 def _postings(docs: DataFrame, text: str, order: object, nodes: int) -> DataFrame:
-    """(token, set_id) for the prefix tokens that two or more different sets share."""
-    spark = docs.sparkSession
-    rows = _prefix_rows(docs, text, order)
-    ends = rows.groupBy("token").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"))
-    cells = power_of_two(64 * nodes, 1 << 15, MOST_CELLS)
+    """(token, set_id, n, sets) for the prefix tokens that ``sets`` >= 2 different sets share."""
+    ends = _prefix_rows(docs, text, order).groupBy("token").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"))
+    cells = power_of_two(1024 * nodes, 1 << 15, MOST_CELLS)
     repeated = collect_bitmap(ends.where("low < high").select(_cell("token", cells).alias("cell")), "cell", cells)
-    wanted = spark.sparkContext.broadcast(repeated)
-    return staged(_prefix_rows(docs, text, order, wanted).distinct(), "postings")
+    wanted = docs.sparkSession.sparkContext.broadcast(repeated)
+    rows = staged(_prefix_rows(docs, text, order, wanted).distinct(), "postings")
+    lists = staged(rows.groupBy("token").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1"), "lists")
+    return staged(join_groups(rows, lists, "token", "sets", rows.count()), "postings")
+
+
+def _least_shared(n: Column, other: Column) -> Column:
+    """How many prefix tokens two linked sets of these sizes share at least.
+
+    Take the set whose prefix ends first in the common order.  The tokens it shares with
+    the other are those in both prefixes and, at most, all tokens after its prefix.
+    """
+    overlap = F.ceil((n + other) * SIMILARITY / (100 + SIMILARITY))
+    after = F.ceil(F.greatest(n, other) * SIMILARITY / 100) - 1
+    return F.greatest(overlap - after, F.lit(1))
+
+
+def _sizes_fit(n: Column, least: Column, most: Column) -> Column:
+    """Whether a set of size n can be linked to one with a size between the two."""
+    return (n * 100 >= least * SIMILARITY) & (most * 100 >= n * SIMILARITY)
+
+
+def _centres(postings: DataFrame) -> DataFrame:
+    """(a, b): for each set the most central set that it meets, if their prefixes allow a link.
+
+    A set is central when its prefix tokens are shared by many others.  The text that
+    near copies derive from has no tokens of its own, so it is the centre of its cluster.
+    """
+    total = postings.count()
+    central = postings.groupBy("set_id").agg(F.sum("sets").alias("weight"))
+    weighed = postings.join(central, "set_id")
+    centres = weighed.groupBy("token", "sets").agg(F.max(F.struct("weight", "set_id", "n")).alias("centre"))
+    near = join_groups(postings.drop("sets"), staged(centres, "centres"), "token", "sets", total)
+    best = near.where("set_id <> centre.set_id").groupBy("set_id", "n").agg(F.max("centre").alias("centre"))
+    best = best.select(F.col("set_id").alias("a"), F.col("n").alias("n_a"), F.col("centre.set_id").alias("b"), F.col("centre.n").alias("n_b"))
+    best = best.where(_sizes_fit(F.col("n_a"), F.col("n_b"), F.col("n_b")))
+    of_a = postings.select("token", F.col("set_id").alias("a"))
+    of_b = postings.select("token", F.col("set_id").alias("b"))
+    shared = best.join(of_a, "a").join(of_b, ["b", "token"]).groupBy("a", "b", "n_a", "n_b").count()
+    return staged(shared.where(F.col("count") >= _least_shared(F.col("n_a"), F.col("n_b"))).select("a", "b"), "centres")
+
+
+def _visits(postings: DataFrame, centres: DataFrame) -> DataFrame:
+    """(home, set_id, at_home, guests, members): which sets must be compared with the members of which group.
+
+    Sets with the same centre form a group.  Two linked sets share prefix tokens, so the
+    one whose group comes first visits the group of the other.
+    """
+    centre = centres.select(F.col("a").alias("set_id"), F.col("b").alias("centre"))
+    known = postings.join(centre, "set_id", "left").select("token", "set_id", "n", F.coalesce("centre", "set_id").alias("own"))
+    known = staged(known, "groups")
+    homes = known.groupBy("token", F.col("own").alias("home")).agg(F.min("n").alias("least"), F.max("n").alias("most"))
+    met = known.join(homes, "token").where((F.col("own") <= F.col("home")) & _sizes_fit(F.col("n"), F.col("least"), F.col("most")))
+    visits = met.groupBy("home", "set_id", "n", "own").agg(
+        F.count(F.lit(1)).alias("shared"), F.min("least").alias("least"), F.max("most").alias("most")
+    )
+    enough = F.least(_least_shared(F.col("n"), F.col("least")), _least_shared(F.col("n"), F.col("most")))
+    at_home = F.col("own") == F.col("home")
+    visits = staged(visits.where(at_home | (F.col("shared") >= enough)).select("home", "set_id", at_home.alias("at_home")), "visits")
+    count = visits.groupBy("home").agg(F.count(F.lit(1)).alias("guests"), F.count_if("at_home").alias("members"))
+    return staged(join_groups(visits, staged(count.where("guests > 1"), "homes"), "home", "guests", visits.count()), "visits")
 
 
 def _sets_of(docs: DataFrame, text: str, ids: DataFrame, nodes: int) -> DataFrame:
     """(set_id, tokens) of the sets named in ``ids``, and perhaps a few more."""
-    cells = power_of_two(16 * nodes, 1 << 15, MOST_CELLS)
+    cells = power_of_two(64 * nodes, 1 << 15, MOST_CELLS)
     wanted = docs.sparkSession.sparkContext.broadcast(
         collect_bitmap(ids.select(_cell("set_id", cells).alias("cell")), "cell", cells)
     )
@@ -194,12 +252,13 @@ def _sets_of(docs: DataFrame, text: str, ids: DataFrame, nodes: int) -> DataFram
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in slices(batches, "text"):
+            found = [s for s in shingle_sets(text_bytes(batch.column("text"))) if len(s)]
+            names = np.array([_set_id(s) for s in found], dtype=np.int64)
             rows = {}
-            for found in shingle_sets(text_bytes(batch.column("text"))):
-                name = _set_id(found)
-                if len(found) and name not in seen and wanted.value[name & (len(wanted.value) - 1)]:
+            for n in np.flatnonzero(in_bitmap(wanted.value, names.view(np.uint64))).tolist():
+                if (name := int(names[n])) not in seen:
                     seen.add(name)
-                    rows[name] = found.tobytes()
+                    rows[name] = found[n].tobytes()
             yield pa.RecordBatch.from_arrays(
                 [pa.array(list(rows), pa.int64()), pa.array(list(rows.values()), pa.binary())], names=["set_id", "tokens"]
             )
@@ -226,23 +285,6 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return staged(pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(compare, "a long, b long"), "links")
 
 
-def _stars(postings: DataFrame) -> DataFrame:
-    """For each set the pair with the most central set that it meets.
-
-    A set is central when its prefix tokens are shared by many others.  The text that
-    near copies derive from has no tokens of its own, so it is the centre of its cluster.
-    """
-    total = postings.count()
-    lists = staged(postings.groupBy("token").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1"), "lists")
-    met = staged(join_groups(postings, lists, "token", "sets", total), "met")
-    central = met.groupBy("set_id").agg(F.sum("sets").alias("weight"))
-    weighed = met.join(central, "set_id")
-    centres = weighed.groupBy("token", "sets").agg(F.max(F.struct("weight", "set_id")).alias("centre"))
-    near = join_groups(postings, staged(centres, "centres"), "token", "sets", total).where("set_id <> centre.set_id")
-    best = near.groupBy("set_id").agg(F.max("centre").alias("centre"))
-    return best.select(F.col("set_id").alias("a"), F.col("centre.set_id").alias("b"))
-
-
 def _compare_block(block: pa.Table) -> pa.Table:
     """Links between a block's guests and hosts that are not connected yet; one link to each component is enough."""
     members = block.filter(pc.invert(block.column("is_guest")))
@@ -268,29 +310,19 @@ def _compare_block(block: pa.Table) -> pa.Table:
     return pa.table({"a": pa.array(found_a, pa.int64()), "b": pa.array(found_b, pa.int64())})
 
 
-def _links_in_groups(postings: DataFrame, centres: DataFrame, joined: DataFrame, sets: DataFrame) -> DataFrame:
-    """All remaining links, found by comparing blocks of visitors with blocks of a group's members.
-
-    Two linked sets share a prefix token.  So the one whose group comes first visits
-    the group of the other.
-    """
-    centre = centres.select(F.col("a").alias("set_id"), F.col("b").alias("centre"))
-    known = postings.join(centre, "set_id", "left").withColumn("own", F.coalesce("centre", "set_id")).drop("centre")
-    known = staged(known, "groups")
-    homes = known.select("token", F.col("own").alias("home")).distinct()
-    visits = known.join(homes, "token").where("own <= home").select("home", "set_id", (F.col("own") == F.col("home")).alias("at_home"))
-    visits = staged(visits.distinct(), "visits")
-    count = visits.groupBy("home").agg(F.count(F.lit(1)).alias("guests"), F.count_if("at_home").alias("members")).where("guests > 1")
-    placed = join_groups(visits, staged(count, "homes"), "home", "guests", visits.count())
+def _links_in_groups(visits: DataFrame, joined: DataFrame, sets: DataFrame) -> DataFrame:
+    """All remaining links, found by comparing blocks of visitors with blocks of a group's members."""
     component = joined.withColumnRenamed("node", "set_id")
-    placed = placed.join(sets, "set_id").join(component, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+    placed = visits.join(sets, "set_id").join(component, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     down, across = F.ceil(F.col("guests") / BLOCK_SETS), F.ceil(F.col("members") / BLOCK_SETS)
     own_row, own_column = F.pmod(F.hash("set_id"), down), F.pmod(F.hash("set_id"), across)
-    guests = placed.select("*", own_row.alias("i"), F.explode(F.sequence(F.lit(0).cast("long"), across - 1)).alias("j"))
-    hosts = placed.where("at_home").select("*", F.explode(F.sequence(F.lit(0).cast("long"), down - 1)).alias("i"), own_column.alias("j"))
-    columns = ["home", "i", "j", "set_id", "at_home", "component", "tokens"]
-    both = guests.select(*columns, F.lit(True).alias("is_guest")).unionByName(hosts.select(*columns, F.lit(False).alias("is_guest")))
-    return staged(both.groupBy("home", "i", "j").applyInArrow(_compare_block, "a long, b long"), "links")
+    all_rows, all_columns = (F.sequence(F.lit(0).cast("long"), n - 1) for n in (down, across))
+    # A member is a host in each row of blocks, and everyone is a guest in each column.
+    as_guest = F.transform(all_columns, lambda j: F.struct(own_row.alias("i"), j.alias("j"), F.lit(True).alias("is_guest")))
+    as_host = F.transform(all_rows, lambda i: F.struct(i.alias("i"), own_column.alias("j"), F.lit(False).alias("is_guest")))
+    places = F.when(F.col("at_home"), F.concat(as_guest, as_host)).otherwise(as_guest)
+    blocks = placed.select("home", "set_id", "at_home", "component", "tokens", F.inline(places))
+    return staged(blocks.groupBy("home", "i", "j").applyInArrow(_compare_block, "a long, b long"), "links")
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -315,10 +347,12 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     count = nodes.count()
     order = spark.sparkContext.broadcast(_first_order(described))
     postings = _postings(docs, text, order, count)
-    sets = _sets_of(docs, text, postings.select("set_id").distinct(), count)
-    centres = staged(_stars(postings), "centres")
+    centres = _centres(postings)
+    visits = _visits(postings, centres)
+    compared = visits.select("set_id").union(centres.select("a")).union(centres.select("b"))
+    sets = _sets_of(docs, text, compared, count)
     stars = _verified(centres, sets)
-    others = _links_in_groups(postings, centres, connected_components(stars), sets)
+    others = _links_in_groups(visits, connected_components(stars), sets)
     joined = connected_components(stars.unionByName(others)).withColumnRenamed("node", "set_id")
     whole = nodes.join(joined, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     whole = staged(whole.select("set_id", "first_id", "copies", "component"), "nodes")
