@@ -18,6 +18,7 @@ from collections.abc import Iterator
 from functools import cached_property
 from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
@@ -50,6 +51,15 @@ class MergeCodec:
     def _tokens(self) -> dict[int, bytes]:
         return {rank: token for token, rank in self.ranks.items()}
 
+    @cached_property
+    def _byte_pairs(self) -> np.ndarray:
+        """The rank of every pair of bytes, -1 for none."""
+        found = np.full((256, 256), -1, dtype=np.int64)
+        for token, rank in self.ranks.items():
+            if len(token) == 2:
+                found[token[0], token[1]] = rank
+        return found
+
     @cached_property
     def _numerals(self) -> dict[int, str]:
         return {rank: str(rank) for rank in self.ranks.values()}
@@ -59,8 +69,9 @@ class MergeCodec:
         return regex.compile(SPLIT)
 
     @cached_property
-    def _known(self) -> dict[str, tuple[int, ...]]:
-        return {}
+    def _known(self) -> list[dict[str, tuple[int, ...]]]:
+        """Pieces used lately, and those used before."""
+        return [{}, {}]
 
     def encode_pieces(self, pieces: list[bytes]) -> list[tuple[int, ...]]:
         """The ids of every piece, by one replay of the merges over all of them."""
@@ -69,25 +80,25 @@ class MergeCodec:
         # The length of the symbol that starts at each byte; 0 inside a symbol and between pieces.
         size = [1] * len(text)
         before = list(range(-1, len(text) - 1))
-        starts, at = [], 0
-        places: dict[int, list[int]] = {}
-        for piece in pieces:
-            starts.append(at)
-            before[at] = -1
-            end = at + len(piece)
-            for i in range(at, end - 1):
-                rank = ranks.get(text[i : i + 2])
-                if rank is not None:
-                    places.setdefault(rank, []).append(i)
+        ends = np.cumsum([len(piece) + 1 for piece in pieces], dtype=np.int64) - 1
+        starts = [0, *(ends[:-1] + 1).tolist()] if pieces else []
+        for start, end in zip(starts, ends.tolist(), strict=True):
+            before[start] = -1
             size[end] = 0
-            at = end + 1
-        size[at] = 0
-        order = list(places)
-        heapq.heapify(order)
+        size[-1] = 0
+        raw = np.frombuffer(text, dtype=np.uint8)
+        rank_at = self._byte_pairs[raw[:-1], raw[1:]]
+        rank_at[ends] = rank_at[ends - 1] = -1
+        merging = np.flatnonzero(rank_at >= 0)
+        merging = merging[np.argsort(rank_at[merging], kind="stable")]
+        order, firsts = (x.tolist() for x in np.unique(rank_at[merging], return_index=True))
+        listed = merging.tolist()
+        places = {rank: listed[i:j] for rank, i, j in zip(order, firsts, [*firsts[1:], len(listed)], strict=True)}
         while order:
             rank = heapq.heappop(order)
             width = len(tokens[rank])
-            found = sorted(set(places.pop(rank, ())))
+            found = places.pop(rank)
+            found.sort()
             wait_until = -1
             for i in found:
                 if i < wait_until:  # an earlier merge has come up in this piece
@@ -136,20 +147,22 @@ class MergeCodec:
     def encode(self, texts: list[str]) -> list[list[int]]:
         """The ids of every text."""
         split = [self._split.findall(t) for t in texts]
-        known = self._known
-        new = [p for p in set(chain.from_iterable(split)) if p not in known]
-        if new and len(known) + len(new) > REMEMBERED:
-            known.clear()
-            new = list(set(chain.from_iterable(split)))
-        merged = []
-        for piece in new:
-            whole = self.ranks.get(piece.encode())
-            if whole is None:
-                merged.append(piece)
-            else:
-                known[piece] = (whole,)
-        known.update(zip(merged, self.encode_pieces([p.encode() for p in merged]), strict=True))
-        return [list(chain.from_iterable(map(known.__getitem__, pieces))) for pieces in split]
+        recent, older = self._known
+        needed, merged = {}, []
+        for piece in set(chain.from_iterable(split)):
+            ids = recent.get(piece) or older.get(piece)
+            if ids is None:
+                whole = self.ranks.get(piece.encode())
+                if whole is None:
+                    merged.append(piece)
+                    continue
+                ids = (whole,)
+            needed[piece] = ids
+        needed.update(zip(merged, self.encode_pieces([p.encode() for p in merged]), strict=True))
+        recent.update(needed)
+        if len(recent) > REMEMBERED // 2:
+            self._known[:] = [{}, recent]
+        return [list(chain.from_iterable(map(needed.__getitem__, pieces))) for pieces in split]
 
     def decode(self, ids: list[int]) -> bytes:
         """The bytes that the ids stand for."""
