@@ -39,30 +39,14 @@ def read_checked(spark: SparkSession, path: str, declared: StructType, what: str
     return df
 
 
-def read_messages(spark: SparkSession, path: str, spread: bool = True) -> DataFrame:
+def read_messages(spark: SparkSession, path: str) -> DataFrame:
     """The raw topic records (envelope columns) as a batch DataFrame.
 
-    Decoding JSON is the costly step of every message job and runs where the
-    records are read.  A large table is read by many tasks already; a table
-    stored as a few large row groups is read by fewer tasks than the session
-    has cores, and with ``spread`` its records are then dealt round-robin over
-    all cores before decoding.
+    Decoding JSON is the costly step of every message job and runs in the task
+    that reads the records, so ``spark.sql.files.maxPartitionBytes`` sets its
+    parallelism.
     """
-    df = spark.read.parquet(path).select(*[F.col(f.name).cast(f.dataType) for f in ENVELOPE.fields])
-    return spread_over_cores(df) if spread else df
-
-
-def spread_over_cores(df: DataFrame) -> DataFrame:
-    """``df`` dealt round-robin over the session's cores if it has fewer partitions.
-
-    A no-op for inputs that already have a task per core, which is the case
-    for any large table; a small input of one or two partitions (one row
-    group, a short micro-batch) is otherwise decoded by a single core.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    return spark.read.parquet(path).select(*[F.col(f.name).cast(f.dataType) for f in ENVELOPE.fields])
 
 
 def scan_payments(spark: SparkSession, path: str) -> DataFrame:

@@ -17,11 +17,14 @@ from paystream.schemas import ENVELOPE
 def envelope_file_stream(
     spark: SparkSession, folder: str, glob: str = "*.parquet", max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Envelope records of the Parquet files in ``folder`` as a stream, oldest file first."""
-    reader = spark.readStream.schema(ENVELOPE).option("pathGlobFilter", glob)
+    """Envelope records of the Parquet tables in ``folder`` that match ``glob`` as a stream, oldest file first.
+
+    A table may be one file or a folder of part files.
+    """
+    reader = spark.readStream.schema(ENVELOPE)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder).select(*[F.col(f.name) for f in ENVELOPE.fields])
+    return reader.parquet(f"{folder.rstrip('/')}/{glob}").select(*[F.col(f.name) for f in ENVELOPE.fields])
 
 
 def kafka_options(bootstrap_servers: str, topic: str, starting_offsets: str = "earliest") -> dict[str, str]:
