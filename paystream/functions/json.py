@@ -26,7 +26,11 @@ from pyspark.sql import functions as F
 _OBJECT_START = r"^[ \t\r\n]*\{"
 # Bare NaN / Infinity literals in value position, quoted so that the standard
 # parser accepts them; amount and text readings treat the quoted forms alike.
-_BARE_LITERAL = r"([:\[,][ \t\r\n]*)(-?Infinity|NaN)(?=[ \t\r\n]*[,}\]])"
+# A literal is bare if only whole string literals and other text follow it.
+_BARE_LITERAL = (
+    r"([:\[,][ \t\r\n]*)(-?Infinity|NaN)(?=[ \t\r\n]*[,}\]])"
+    r"""(?=[^"]*+(?:"[^"\\]*+(?:\\.[^"\\]*+)*+"[^"]*+)*+\z)"""
+)
 
 
 def text_of(value: Column) -> Column:

@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 _EVENT_TIME = (
     r"^([0-9]{4}-[0-9]{2}-[0-9]{2})"
     r"(?:[T ]([0-9]{2}:[0-9]{2})(?::([0-9]{2})(?:\.([0-9]+))?)?)?"
-    r"(Z|[+-][0-9]{2}:[0-9]{2})?$"
+    r"(Z|[+-][0-9]{2}:[0-9]{2})?\z"
 )
 
 
 # The full form with seconds, which Spark's timestamp cast reads as it is.
 _FULL_EVENT_TIME = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]+)?"
-    r"(?:Z|[+-][0-9]{2}:[0-9]{2})?$"
+    r"(?:Z|[+-][0-9]{2}:[0-9]{2})?\z"
 )
 
 

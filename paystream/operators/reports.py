@@ -7,6 +7,7 @@ Parquet scan, and every aggregate runs partially before its shuffle.
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -53,8 +54,8 @@ def country_method_stats(payments: DataFrame) -> DataFrame:
 
 
 def payments_min_amount(payments: DataFrame, min_amount: str | float = "200") -> DataFrame:
-    """Payments with amount >= min_amount, compared exactly as decimals."""
-    threshold = F.lit(str(min_amount)).cast("decimal(38,6)")
+    """Payments with amount >= min_amount, compared exactly as decimals at the threshold's own scale."""
+    threshold = F.lit(Decimal(str(min_amount)))
     return payments.where(F.col("amount") >= threshold).select(*INSPECTION_COLUMNS)
 
 
