@@ -8,7 +8,9 @@ not by its volume, so they are broadcast to the joins that use them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from paystream.operators.messages import MESSAGE_KEY
@@ -31,45 +33,46 @@ def positions(offsets: DataFrame, group: str) -> DataFrame:
     )
 
 
-def read_after(messages: DataFrame, offsets: DataFrame, group: str, uncommitted: str) -> DataFrame:
-    """Records at or after the group's position on their partition.
+def within(ranges: list[Row]) -> Column:
+    """A filter on (partition_no, first_offset, end_offset) ranges of a few topic partitions.
+
+    The offsets are literals, so the filter reaches the Parquet scan and skips row groups.
+    """
+    parts = [
+        (F.col("partition_no") == F.lit(r.partition_no))
+        & (F.col("record_offset") >= F.lit(r.first_offset))
+        & (F.col("record_offset") < F.lit(r.end_offset))
+        for r in ranges
+    ]
+    return reduce(lambda a, b: a | b, parts, F.lit(False))
+
 
+def unread_ranges(messages: DataFrame, offsets: DataFrame, group: str, uncommitted: str) -> DataFrame:
+    """(group_id, partition_no, first_offset, end_offset) that the group has still to read.
+
+    A range runs from the group's position to the partition's present end.
     ``uncommitted`` says what a partition without a commit gives: ``earliest``
-    reads it from the start, ``latest`` (the tail) reads nothing of it.
+    reads it from the start; ``latest`` (the tail) reads nothing of it, as an
+    empty range at its end.
     """
-    pos = F.broadcast(positions(offsets, group))
-    if uncommitted == "earliest":
-        joined = messages.join(pos, "partition_no", "left")
-        keep = F.col("position").isNull() | (F.col("record_offset") >= F.col("position"))
-    elif uncommitted == "latest":
-        joined = messages.join(pos, "partition_no", "inner")
-        keep = F.col("record_offset") >= F.col("position")
-    else:
+    if uncommitted not in ("earliest", "latest"):
         raise ValueError(f"uncommitted must be 'earliest' or 'latest', not {uncommitted!r}")
-    return joined.where(keep).drop("position")
+    ends = messages.groupBy("partition_no").agg(
+        F.min("record_offset").alias("start"), (F.max("record_offset") + 1).alias("end_offset")
+    )
+    first = F.coalesce("position", "start" if uncommitted == "earliest" else "end_offset")
+    found = ends.join(F.broadcast(positions(offsets, group)), "partition_no", "left")
+    return found.where("position is null or position < end_offset").select(
+        F.lit(group).alias("group_id"), "partition_no", first.alias("first_offset"), "end_offset"
+    )
 
 
 def read_before(messages: DataFrame, offsets: DataFrame, group: str) -> DataFrame:
     """Records below the group's position: those it has read and committed past."""
-    pos = F.broadcast(positions(offsets, group))
-    return messages.join(pos, "partition_no", "inner").where(F.col("record_offset") < F.col("position")).drop(
-        "position"
-    )
-
-
-def next_positions(read: DataFrame, group: str, topic: str, at) -> DataFrame:
-    """Commit rows that move ``group`` past every record in ``read``.
-
-    One row per partition read: the committed offset is the greatest offset
-    read plus one, committed at ``at`` (a Column).
-    """
-    return read.groupBy("partition_no").agg((F.max("record_offset") + 1).alias("committed_offset")).select(
-        F.lit(group).alias("group_id"),
-        F.lit(topic).alias("topic"),
-        "partition_no",
-        "committed_offset",
-        at.alias("committed_at"),
+    read = positions(offsets, group).select(
+        "partition_no", F.lit(-(1 << 62)).alias("first_offset"), F.col("position").alias("end_offset")
     )
+    return messages.where(within(read.collect()))
 
 
 def consumer_lag(messages: DataFrame, offsets: DataFrame) -> DataFrame:

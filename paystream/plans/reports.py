@@ -241,8 +241,10 @@ HAVING count(*) >= 3
 
 
 def metric_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One console line per stored metric row, as the metrics job prints it."""
-    return metric_ops.metric_log_lines(_metrics(spark, tables_dir))
+    """Print one console line per stored metric row, as the metrics job does, and return the lines."""
+    lines = metric_ops.metric_log_lines(_metrics(spark, tables_dir))
+    metric_ops.print_lines(lines)
+    return lines
 
 
 METRIC_LOG_LINES_SQL = """

@@ -78,6 +78,16 @@ QUARANTINE = StructType(
     ]
 )
 
+# Offsets from first_offset up to, not including, end_offset of one topic partition.
+READ_RANGES = StructType(
+    [
+        StructField("group_id", StringType(), True),
+        StructField("partition_no", IntegerType(), True),
+        StructField("first_offset", LongType(), True),
+        StructField("end_offset", LongType(), True),
+    ]
+)
+
 # Dimension values the metrics job writes for unusable messages.
 PARSE_ERROR = "PARSE_ERROR"
 UNKNOWN = "UNKNOWN"

@@ -12,6 +12,11 @@ committed is the (tag, attempt) pair appended to the table's commit log
   replay computes the same rows), so nothing is added twice;
 * nothing is ever deleted or overwritten.
 
+``replace`` publishes a new complete version of a table the same way: the rows
+are written as a part, and then one row in the version log (``_versions``) names
+that part and the parts it stands for.  Readers take the latest version plus all
+parts committed beside it.
+
 Jobs that must not see their own earlier attempt read the table without
 that tag.  Several writers may append to one table as long as their tags
 differ.
@@ -23,11 +28,11 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType, TimestampType
 
-from paystream.schemas import CONSUMER_OFFSETS, PAYMENTS, QUARANTINE, TPS_METRICS
+from paystream.schemas import CONSUMER_OFFSETS, ENVELOPE, PAYMENTS, QUARANTINE, READ_RANGES, TPS_METRICS
 from paystream.session import new_run_dir
 from paystream.sources.tables import check_schema
 
@@ -40,6 +45,15 @@ COMMITS = StructType(
         StructField("committed_at", TimestampType(), True),
     ]
 )
+VERSIONS = StructType(
+    [
+        StructField(TAG, StringType(), True),
+        StructField("covers", ArrayType(StringType()), True),
+        StructField("published_at", TimestampType(), True),
+    ]
+)
+#: How the tags of parts that are whole versions begin.
+VERSION = "version-"
 
 
 def read_parquet_or_none(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
@@ -53,6 +67,13 @@ def read_parquet_or_none(spark: SparkSession, path: str, schema: StructType | No
         raise
 
 
+def staged_parquet(rows: DataFrame, folder: str) -> DataFrame:
+    """Write ``rows`` to a new folder below ``folder`` and read them back."""
+    path = f"{folder}/{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @dataclass
 class Table:
     """A table read as ``base`` plus the parts appended below ``parts``."""
@@ -76,9 +97,34 @@ class Table:
         commits = self._commits()
         return commits is not None and not commits.where(F.col(TAG) == F.lit(tag)).isEmpty()
 
-    def read_parts(self, exclude_tag: str | None = None) -> DataFrame | None:
+    def tags(self) -> list[str]:
+        """The tags of all committed parts."""
+        commits = self._commits()
+        return [] if commits is None else [r[TAG] for r in commits.select(TAG).distinct().collect()]
+
+    def _version(self) -> Row | None:
+        """The latest version's log row, or None if the table was never replaced."""
+        log = read_parquet_or_none(self.spark, f"{self.parts}/_versions", VERSIONS)
+        return None if log is None else log.orderBy(F.desc("published_at"), F.desc(TAG)).first()
+
+    def replace(self, rows: DataFrame, covers: list[str]) -> str:
+        """Publish ``rows`` as the whole table in place of the base and the parts in ``covers``.
+
+        Take ``covers`` from ``tags()`` before reading the rows to merge; parts
+        committed later are kept.  Returns the version's tag.
+        """
+        tag = f"{VERSION}{uuid.uuid4().hex}"
+        self.append(rows, tag)
+        names = F.array(*[F.lit(t) for t in covers]).cast("array<string>")
+        log = self.spark.range(1).select(F.lit(tag).alias(TAG), names.alias("covers"), F.current_timestamp().alias("published_at"))
+        log.write.mode("append").parquet(f"{self.parts}/_versions")
+        return tag
+
+    def read_parts(self, exclude_tag: str | None = None, covered: bool = False) -> DataFrame | None:
         """Appended rows of committed attempts with their batch_tag, or None before any commit.
 
+        Parts that the latest version stands for are left out unless ``covered``.
+
         The commit log holds one row per batch; the semi join on the two
         partition columns lets Spark prune the folders of other attempts.
         """
@@ -86,6 +132,13 @@ class Table:
         if commits is None:
             return None
         first = commits.groupBy(TAG).agg(F.min_by(ATTEMPT, F.struct("committed_at", ATTEMPT)).alias(ATTEMPT))
+        if not covered:
+            version = self._version()
+            current = F.lit(False) if version is None else F.col(TAG) == F.lit(version[TAG])
+            replaced = F.col(TAG).startswith(VERSION)
+            if version is not None and version["covers"]:
+                replaced = replaced | F.col(TAG).isin(version["covers"])
+            first = first.where(current | ~replaced)
         if exclude_tag is not None:
             first = first.where(F.col(TAG) != F.lit(exclude_tag))
         parts = read_parquet_or_none(self.spark, self.parts, self._parts_schema())
@@ -94,9 +147,9 @@ class Table:
         return parts.join(first, [TAG, ATTEMPT], "left_semi").drop(ATTEMPT)
 
     def read(self, exclude_tag: str | None = None) -> DataFrame:
-        """All rows: the base (schema-checked) and every appended part."""
+        """All rows: the latest version, or else the base (schema-checked), and every part beside it."""
         frames = []
-        if self.base is not None:
+        if self.base is not None and self._version() is None:
             base = self.spark.read.parquet(self.base)
             check_schema(base.schema, self.schema, self.name)
             frames.append(base)
@@ -132,12 +185,12 @@ class Table:
         )
         commit.write.mode("append").parquet(f"{self.parts}/_commits")
 
-    def read_tag(self, tag: str) -> DataFrame:
-        """The rows of one appended part."""
-        parts = self.read_parts()
+    def read_tag(self, *tags: str) -> DataFrame:
+        """The rows of one or more appended parts."""
+        parts = self.read_parts(covered=True)
         if parts is None:
             return self.spark.createDataFrame([], self.schema)
-        return parts.where(F.col(TAG) == F.lit(tag)).drop(TAG)
+        return parts.where(F.col(TAG).isin(*tags)).drop(TAG)
 
 
 @dataclass
@@ -171,32 +224,16 @@ class Store:
     def quarantine(self) -> Table:
         return Table(self.spark, QUARANTINE, self.path("quarantine"), None, "quarantine")
 
-    def offsets(self) -> Table:
-        return Table(self.spark, CONSUMER_OFFSETS, self.path("consumer_offsets"), self.offsets_base, "consumer_offsets")
-
-    def publish_version(self, name: str, rows: DataFrame) -> str:
-        """Write ``rows`` as a new complete version of table ``name``; return its folder.
+    def ranges(self) -> Table:
+        """Offset ranges that a restarted job has set out to read, under the tag it writes with."""
+        return Table(self.spark, READ_RANGES, self.path("read_ranges"), None, "read_ranges")
 
-        The version folder is written first; only after its job has
-        committed is a row naming it appended to the table's version log.
-        ``current_version`` reads that log, so readers see the previous
-        version or the new one, never a partly written folder.
-        """
-        folder = self.path(f"{name}/v-{uuid.uuid4().hex[:12]}")
-        rows.write.mode("errorifexists").parquet(folder)
-        log = self.spark.range(1).select(
-            F.lit(folder).alias("folder"), F.current_timestamp().alias("published_at")
-        )
-        log.write.mode("append").parquet(self.path(f"{name}/_versions"))
-        return folder
+    def counted(self) -> Table:
+        """Keys of the records that the metrics stream has counted."""
+        return Table(self.spark, StructType(ENVELOPE.fields[:2]), self.path("counted_records"), None, "counted_records")
 
-    def current_version(self, name: str) -> DataFrame | None:
-        """The current version of table ``name``, or None before the first publish."""
-        log = read_parquet_or_none(self.spark, self.path(f"{name}/_versions"))
-        if log is None:
-            return None
-        latest = log.orderBy(F.col("published_at").desc(), F.col("folder").desc()).first()
-        return self.spark.read.parquet(latest["folder"])
+    def offsets(self) -> Table:
+        return Table(self.spark, CONSUMER_OFFSETS, self.path("consumer_offsets"), self.offsets_base, "consumer_offsets")
 
     def checkpoint(self, query: str) -> str:
         """Checkpoint folder of one streaming query of this store."""
