@@ -129,7 +129,9 @@ def test_compaction_keeps_totals(spark, tables_dir, scratch):
         want[key] = (tps + r["tps"], parts + 1, r["id"] if first is None else min(first, r["id"]))
     got = {(r.ts, r.country, r.auth_method, r.amount_bucket): (r.tps, r.parts, r.first_id) for r in merged.collect()}
     assert got == want
-    assert store.current_version("tps_metrics_compacted").count() == len(want)
+    kept = store.metrics().read()
+    assert kept.count() == len(want)
+    assert kept.agg({"tps": "sum"}).first()[0] == sum(r["tps"] for r in stored)
     assert same_bag(spark_rows(merged), sql_rows(tables_dir, metrics.TPS_METRICS_COMPACTION_SQL))
 
 
