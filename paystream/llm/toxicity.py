@@ -22,6 +22,8 @@ from paystream.llm.wordhash import BLOCK_BYTES, IS_LETTER, block_words, cut_text
 FEATURE_BITS = 18
 #: Bytes of a word that count as its stem.
 STEM = 5
+#: Training texts whose words are held in memory at once.
+TRAINED_TOGETHER = 250
 #: A sentence is reported from this probability on.
 OFFENDING = 0.5
 
@@ -83,7 +85,15 @@ def _telling(texts: np.ndarray, toxic: np.ndarray, share: float) -> np.ndarray:
     return (texts >= 3) & (np.abs(toxic - texts * share) >= 4 * spread)
 
 
-def train(bags: Sentences, labels: np.ndarray, rounds: int = 300, penalty: float = 1e-4) -> ToxicityModel:
+def _word_places(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """(feature, sentence of each feature, text of each sentence), for a few hundred texts at a time."""
+    for at in range(0, len(texts), TRAINED_TOGETHER):
+        found = split_sentences(texts[at : at + TRAINED_TOGETHER])
+        words = np.diff(np.append(found.first_word, found.features.shape[1]))
+        yield found.features.reshape(-1), np.tile(np.repeat(np.arange(len(words)), words), 2), found.text + at
+
+
+def train(texts: list[bytes], labels: np.ndarray, rounds: int = 300, penalty: float = 1e-4) -> ToxicityModel:
     """Fit the noisy-or model by Adam on the mean log-likelihood of the labels.
 
     Only words whose presence goes with the label get a weight, so names and rare words
@@ -91,25 +101,30 @@ def train(bags: Sentences, labels: np.ndarray, rounds: int = 300, penalty: float
     """
     size = 1 << FEATURE_BITS
     model = ToxicityModel(np.zeros(size), -6.0)
-    if not len(labels) or not len(bags.first_word):
-        return model
-    words = np.diff(np.append(bags.first_word, bags.features.shape[1]))
-    features, sentence = bags.features.reshape(-1), np.tile(np.repeat(np.arange(len(words)), words), 2)
-    word, text = np.divmod(np.unique(features * len(labels) + bags.text[sentence]), len(labels))
-    toxic = np.bincount(word, weights=labels[text], minlength=size)
-    telling = _telling(np.bincount(word, minlength=size), toxic, labels.mean())
-    chosen = telling[features]
+    held, toxic = np.zeros(size), np.zeros(size)
+    for features, sentence, text in _word_places(texts):
+        word, source = np.divmod(np.unique(features * len(labels) + text[sentence]), len(labels))
+        held += np.bincount(word, minlength=size)
+        toxic += np.bincount(word, weights=labels[source], minlength=size)
+    telling = _telling(held, toxic, labels.mean() if len(labels) else 0.0)
     feature_of, names = np.zeros(size, dtype=np.int64), np.flatnonzero(telling)
     feature_of[names] = np.arange(len(names))
-    feature, sentence = feature_of[features[chosen]], sentence[chosen]
+    parts, sentences = [], 0
+    for features, sentence, text in _word_places(texts):
+        chosen = telling[features]
+        parts.append((feature_of[features[chosen]], sentence[chosen] + sentences, text))
+        sentences += len(text)
+    if not sentences:
+        return model
+    feature, sentence, text = (np.concatenate(part) for part in zip(*parts, strict=True))
     weights, first, second = (np.zeros(len(names) + 1) for _ in range(3))
     weights[-1] = model.bias
     for step in range(1, rounds + 1):
-        odds = np.bincount(sentence, weights=weights[feature], minlength=len(words)) + weights[-1]
-        clean = np.minimum(model.clean(odds, bags.text, len(labels)), -1e-9)
+        odds = np.bincount(sentence, weights=weights[feature], minlength=sentences) + weights[-1]
+        clean = np.minimum(model.clean(odds, text, len(labels)), -1e-9)
         # The slope of the log-likelihood by each text's log-probability of being clean.
         slope = np.where(labels > 0, -np.exp(clean) / -np.expm1(clean), 1.0) / len(labels)
-        by_sentence = -slope[bags.text] * _chance(odds)
+        by_sentence = -slope[text] * _chance(odds)
         gradient = np.append(np.bincount(feature, weights=by_sentence[sentence], minlength=len(names)), by_sentence.sum())
         gradient[:-1] -= penalty * weights[:-1]
         first += 0.1 * (gradient - first)
@@ -132,7 +147,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
     for row in rows.join(F.broadcast(sample), "key").select("text", "label").toLocalIterator():
         texts.append(row.text.encode())
         marks.append(row.label)
-    return train(split_sentences(texts), np.array(marks))
+    return train(texts, np.array(marks))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, key: str = "doc_id", text: str = "text") -> DataFrame:
