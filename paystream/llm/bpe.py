@@ -93,7 +93,7 @@ class MergeCodec:
         merging = merging[np.argsort(rank_at[merging], kind="stable")]
         order, firsts = (x.tolist() for x in np.unique(rank_at[merging], return_index=True))
         listed = merging.tolist()
-        places = {rank: listed[i:j] for rank, i, j in zip(order, firsts, [*firsts[1:], len(listed)], strict=True)}
+        places = {rank: listed[i:j] for rank, i, j in zip(order, firsts, [*firsts, len(listed)][1:], strict=True)}
         while order:
             rank = heapq.heappop(order)
             width = len(tokens[rank])

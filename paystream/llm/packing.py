@@ -128,17 +128,27 @@ class Run:
 
 
 def plan_runs(histogram: np.ndarray, most: int, grid: int = GRID) -> list[Run]:
-    """Sequences for ``histogram[n]`` pieces of each length n < ``most``."""
-    left = histogram.astype(np.int64).copy()
+    """Sequences for ``histogram[n]`` pieces of each length n < ``most``.
+
+    Patterns are laid out once only where they fill a sequence to the last token and
+    once wherever they fit; the plan with fewer sequences is returned.
+    """
     grid = max(1, min(grid, most // 8))
     units = most // grid
-    lengths = np.arange(len(left))
+    lengths = np.arange(len(histogram))
     parts = patterns(units)
     fill = np.zeros((units + 1, len(parts)))
     for column in parts.T:
         np.add.at(fill, (column, np.arange(len(parts))), 1)
-    wanted = np.bincount(np.minimum(-(-lengths // grid), units), weights=left, minlength=units + 1)
+    wanted = np.bincount(np.minimum(-(-lengths // grid), units), weights=histogram, minlength=units + 1)
     repeats = np.rint(fit_nonnegative(fill[1:], wanted[1:])).astype(np.int64)
+    plans = [_lay_out(histogram, parts, repeats, most, grid, slack) for slack in (0, grid)]
+    return min(plans, key=lambda runs: sum(run.count for run in runs))
+
+
+def _lay_out(histogram: np.ndarray, parts: np.ndarray, repeats: np.ndarray, most: int, grid: int, slack: int) -> list[Run]:
+    """Fill the patterns with real lengths, leaving at most ``slack`` tokens a piece unused, and pack the rest."""
+    left = histogram.astype(np.int64).copy()
     runs: list[Run] = []
     for p in np.argsort(-repeats, kind="stable"):
         todo = int(repeats[p])
@@ -151,7 +161,7 @@ def plan_runs(histogram: np.ndarray, most: int, grid: int = GRID) -> list[Run]:
                     break
                 chosen.append(at)
                 gap -= at
-            if len(chosen) < np.count_nonzero(parts[p]) or gap > grid * len(chosen):
+            if len(chosen) < np.count_nonzero(parts[p]) or gap > slack * len(chosen):
                 break
             times = min([todo] + [int(left[n]) // chosen.count(n) for n in set(chosen)])
             for n in chosen:
