@@ -130,8 +130,8 @@ def message_accounting(messages: DataFrame) -> DataFrame:
 
     Each record is parsed once.  Its facts travel in one struct column ``w``
     (arrival_ts, partition_no, record_offset, transaction_id for an accepted
-    record, NULL for a rejected one), and copies are removed by one
-    hash-based ``distinct`` (copies of a record are identical).  Both branches read exactly that shuffle's output (the
+    record, NULL for a rejected one), which is shuffled by record, so that copies
+    meet and are removed.  Both branches read exactly that shuffle's output (the
     per-partition totals count ``w``; the winners take ``min(w)`` per id,
     which orders by arrival_ts, partition_no, record_offset), so Spark reuses
     the exchange instead of scanning and parsing the table a second time.
@@ -141,14 +141,15 @@ def message_accounting(messages: DataFrame) -> DataFrame:
     validated = validate(messages, *MESSAGE_KEY, "arrival_ts", fields=["transaction_id"])
     accepted = F.col("reason").isNull()
     w = F.when(accepted, F.struct(*ORDER, "transaction_id")).alias("w")
-    records = validated.select(*MESSAGE_KEY, w).distinct()
+    records = validated.select(*MESSAGE_KEY, w).repartition(*MESSAGE_KEY).distinct()
     per_partition = records.groupBy("partition_no").agg(
         F.count(F.lit(1)).alias("messages"),
         F.count("w").alias("accepted"),
     )
+    # Rejected records form one group without a partition, which the join leaves out; a filter
+    # here would be pushed below the shuffle and keep it from being shared.
     stored = (
-        records.where(F.col("w").isNotNull())
-        .groupBy(F.col("w.transaction_id").alias("transaction_id"))
+        records.groupBy(F.col("w.transaction_id").alias("transaction_id"))
         .agg(F.min("w").alias("first"))
         .groupBy(F.col("first.partition_no").alias("partition_no"))
         .agg(F.count(F.lit(1)).alias("stored"))

@@ -123,8 +123,12 @@ def test_each_record_is_parsed_once(spark, small):
 
 
 def test_accounting_reads_the_parsed_records_once(spark, small):
-    df = topic.message_accounting(spark, small)
-    df.collect()
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "256k")  # several tasks, as for a large topic
+    try:
+        df = topic.message_accounting(spark, small)
+        df.collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
     final = df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
     assert "ReusedExchange" in final
 
