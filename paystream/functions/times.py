@@ -64,6 +64,16 @@ def minute_bucket(ts: Column) -> Column:
     return F.date_trunc("minute", ts)
 
 
+def slot(ts: Column, seconds: int) -> Column:
+    """Number of the ``seconds``-long interval since 1970 (UTC) that holds ts."""
+    return F.floor(F.unix_micros(ts) / F.lit(seconds * 1_000_000)).cast("bigint")
+
+
+def slot_start(number: Column, seconds: int) -> Column:
+    """First instant of a ``slot``."""
+    return F.timestamp_seconds(number * F.lit(seconds))
+
+
 def lookback_cutoff(as_of: dt.datetime | str | None, lookback: str = "10 minutes") -> Column:
     """as_of minus lookback; as_of defaults to the time of the run."""
     anchor = F.current_timestamp() if as_of is None else F.lit(as_of).cast("timestamp")
@@ -82,8 +92,3 @@ def utc_text(ts: Column) -> Column:
     return F.when(micros == 0, whole).otherwise(
         F.concat(whole, F.lit("."), F.lpad(micros.cast("string"), 6, "0"))
     )
-
-
-def iso_utc_micros(ts: Column) -> Column:
-    """ISO-8601 UTC text with six fraction digits, e.g. 2026-11-27T08:00:00.000000Z."""
-    return F.concat(_utc_wall_clock(ts, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"), F.lit("Z"))

@@ -252,3 +252,83 @@ def duplicate_content_conflicts(messages: DataFrame) -> DataFrame:
         "first_arrival",
         "last_arrival",
     )
+
+
+def unrecovered_rejects(messages: DataFrame, payments: DataFrame) -> DataFrame:
+    """Refused payments whose id no accepted message and no stored payment carries.
+
+    Per transaction_id of records refused for their amount or event time:
+    ``refusals`` (distinct records), the first and last arrival and the reasons
+    in ascending order.  Records refused earlier in the parse name no payment.
+
+    An accepted record only has to show that its id got through, so its key and
+    arrival are blanked and all accepted copies of an id collapse before the
+    first shuffle.  The stored ledger is asked only about the ids left over.
+    """
+    refused = F.col("reason").isNotNull()
+    records = (
+        validate(messages, *MESSAGE_KEY, "arrival_ts", fields=[], raw_id=True)
+        .where(F.col("reason").isNull() | F.col("reason").isin("bad_amount", "bad_event_time"))
+        .select(
+            F.col("raw_transaction_id").alias("transaction_id"),
+            "reason",
+            *[F.when(refused, F.col(c)).alias(c) for c in ORDER],
+        )
+        .distinct()
+    )
+    per_id = records.groupBy("transaction_id").agg(
+        F.bool_or(F.col("reason").isNull()).alias("_accepted"),
+        F.count("reason").alias("refusals"),
+        F.min("arrival_ts").alias("first_arrival"),
+        F.max("arrival_ts").alias("last_arrival"),
+        F.sort_array(F.collect_set("reason")).alias("reasons"),
+    )
+    return new_payments(per_id.where(~F.col("_accepted")).drop("_accepted"), payments)
+
+
+def ledger_content_audit(messages: DataFrame, payments: DataFrame) -> DataFrame:
+    """Stored payments whose content equals none of their accepted messages.
+
+    A stored row comes from one of its messages and never changes, so a row that
+    matches none of them was altered after it was written.  Per such payment:
+    the number of its messages, the key of the first one (by arrival_ts,
+    partition_no, record_offset) and the columns in which it differs from that
+    one.  NULL equals NULL.  Payments without an accepted message are left out.
+
+    Both tables are stacked and grouped by id and content, where a stored row
+    meets exactly the messages that equal it; the second grouping, by id, only
+    adds up those groups.  So no join is needed, and an id sent very many times
+    is reduced inside each map task.
+    """
+    rest = [c for c in PAYMENT_COLUMNS if c != "transaction_id"]
+    content = F.struct(*rest).alias("content")
+    sent = (
+        validate(messages, *MESSAGE_KEY, "arrival_ts")
+        .where(F.col("reason").isNull())
+        .select("transaction_id", content, F.struct(*ORDER).alias("sent"))
+        .distinct()
+    )
+    stored = payments.select("transaction_id", content, F.lit(None).cast(sent.schema["sent"].dataType).alias("sent"))
+    per_content = (
+        sent.unionByName(stored)
+        .groupBy("transaction_id", "content")
+        .agg(
+            F.count("sent").alias("n"),
+            F.min("sent").alias("first_sent"),
+            F.bool_or(F.col("sent").isNull()).alias("is_stored"),
+        )
+    )
+    per_id = per_content.groupBy("transaction_id").agg(
+        F.sum("n").alias("messages"),
+        F.bool_or(F.col("is_stored") & (F.col("n") > 0)).alias("matched"),
+        F.max(F.when(F.col("is_stored"), F.col("content"))).alias("stored"),
+        F.min(F.when(F.col("n") > 0, F.struct("first_sent", "content"))).alias("first"),
+    )
+    differs = [F.when(~F.col(f"stored.{c}").eqNullSafe(F.col(f"first.content.{c}")), F.lit(c)) for c in rest]
+    return per_id.where(F.col("stored").isNotNull() & (F.col("messages") > 0) & ~F.col("matched")).select(
+        "transaction_id",
+        "messages",
+        F.col("first.first_sent.partition_no").alias("partition_no"),
+        F.col("first.first_sent.record_offset").alias("record_offset"),
+        F.array_compact(F.array(*differs)).alias("differs"),
+    )

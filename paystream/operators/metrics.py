@@ -9,8 +9,9 @@ busy second or segment is reduced map-side and never gathered on one task.
 from __future__ import annotations
 
 import sys
+from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paystream.functions import times
@@ -89,6 +90,33 @@ def segment_minute_totals(metrics: DataFrame) -> DataFrame:
     )
 
 
+def segment_surges(metrics: DataFrame, factor: int | float | str = 5, min_messages: int = 10) -> DataFrame:
+    """Ten-minute windows in which a segment has ``factor`` times its average over the hour before.
+
+    Windows start at full tens of minutes (UTC).  ``baseline_messages`` is the
+    segment's sum over the six windows before; windows without rows add nothing,
+    and a baseline of 0 qualifies.  Only windows with ``min_messages`` or more
+    count, and those in the table's first hour are left out, since their baseline
+    is incomplete.  The comparison is exact.
+
+    Rows are summed per segment and window first, so the running sum sees at most
+    one row per window, however busy a segment is.
+    """
+    size, before = 600, 6
+    per_window = metrics.groupBy(times.slot(F.col("ts"), size).alias("slot"), *DIMENSIONS).agg(
+        F.sum("tps").cast("bigint").alias("messages")
+    )
+    hour_before = Window.partitionBy(*DIMENSIONS).orderBy("slot").rangeBetween(-before, -1)
+    baseline = F.coalesce(F.sum("messages").over(hour_before), F.lit(0)).cast("bigint")
+    first = metrics.select(times.slot(F.min("ts"), size)).scalar()
+    surging = F.col("messages") * before >= F.lit(Decimal(str(factor))) * F.col("baseline_messages")
+    return (
+        per_window.withColumn("baseline_messages", baseline)
+        .where((F.col("messages") >= F.lit(min_messages)) & surging & (F.col("slot") >= first + F.lit(before)))
+        .select(times.slot_start(F.col("slot"), size).alias("window_start"), *DIMENSIONS, "messages", "baseline_messages")
+    )
+
+
 def with_new_ids(counts: DataFrame, above_id: int) -> DataFrame:
     """Stamp counted rows with surrogate ids above ``above_id``, rising with ts.
 
@@ -121,7 +149,6 @@ def metric_log_lines(metrics: DataFrame) -> DataFrame:
     return metrics.select("id", line.alias("line"))
 
 
-
 def print_lines(lines: DataFrame, column: str = "line") -> None:
     """Print each row's ``column`` from the task holding it.
 

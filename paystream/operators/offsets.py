@@ -33,6 +33,12 @@ def positions(offsets: DataFrame, group: str) -> DataFrame:
     )
 
 
+def first_commit(offsets: DataFrame, group: str) -> Column:
+    """When the group first committed a position, as a literal; NULL if it never did."""
+    found = offsets.where(F.col("group_id") == F.lit(group)).agg(F.unix_micros(F.min("committed_at"))).first()[0]
+    return F.timestamp_micros(F.lit(found).cast("bigint"))
+
+
 def within(ranges: list[Row]) -> Column:
     """A filter on (partition_no, first_offset, end_offset) ranges of a few topic partitions.
 

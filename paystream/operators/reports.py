@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 from decimal import Decimal
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,6 +27,16 @@ def _ordered(df: DataFrame, measure: str | None, keys: list[str]) -> DataFrame:
     return df.orderBy(*order)
 
 
+def _mean(total: str, count: str) -> Column:
+    """Exact decimal sum over count as a double, NULL without values."""
+    return F.when(F.col(count) > 0, (F.col(total) / F.col(count)).cast("double"))
+
+
+def _code(column: str) -> Column:
+    """A country or method code without surrounding spaces, its ASCII letters in upper case."""
+    return F.translate(F.trim(F.col(column)), ascii_lowercase, ascii_uppercase)
+
+
 def payment_stats(payments: DataFrame, *keys: str) -> DataFrame:
     """tx_count (all rows) and avg_amount (non-NULL amounts, as double) per key.
 
@@ -37,8 +48,7 @@ def payment_stats(payments: DataFrame, *keys: str) -> DataFrame:
         F.sum("amount").alias("_sum"),
         F.count("amount").alias("_n"),
     )
-    avg = F.when(F.col("_n") > 0, (F.col("_sum") / F.col("_n")).cast("double"))
-    return _ordered(stats.select(*keys, "tx_count", avg.alias("avg_amount")), "tx_count", list(keys))
+    return _ordered(stats.select(*keys, "tx_count", _mean("_sum", "_n").alias("avg_amount")), "tx_count", list(keys))
 
 
 def country_stats(payments: DataFrame) -> DataFrame:
@@ -190,3 +200,67 @@ def card_velocity(payments: DataFrame, min_payments: int = 3) -> DataFrame:
         F.max("event_time").alias("last_event_time"),
     )
     return per_minute.where(F.col("payments") >= F.lit(min_payments))
+
+
+def hourly_payment_profile(payments: DataFrame, home: str = "DE", min_amount: str | float = "200") -> DataFrame:
+    """Per UTC hour of event_time: payments, those with a risk mark, and the mean amount.
+
+    ``cross_border`` counts payments outside ``home``, ``unauthenticated`` those
+    with method NONE (letter case and surrounding spaces do not matter, NULL
+    counts in neither) and ``high_value`` those of ``min_amount`` or more.
+    Payments without an event_time share one row with a NULL hour.
+    """
+    per_hour = payments.groupBy(times.slot(F.col("event_time"), 3600).alias("slot")).agg(
+        F.count(F.lit(1)).alias("payments"),
+        F.count_if(_code("country") != F.lit(home)).alias("cross_border"),
+        F.count_if(_code("auth_method") == F.lit("NONE")).alias("unauthenticated"),
+        F.count_if(F.col("amount") >= F.lit(Decimal(str(min_amount)))).alias("high_value"),
+        F.sum("amount").alias("_sum"),
+        F.count("amount").alias("_n"),
+    )
+    return per_hour.select(
+        times.slot_start(F.col("slot"), 3600).alias("hour"),
+        "payments",
+        "cross_border",
+        "unauthenticated",
+        "high_value",
+        _mean("_sum", "_n").alias("avg_amount"),
+    )
+
+
+def card_country_jumps(payments: DataFrame, max_gap: dt.timedelta = dt.timedelta(minutes=10)) -> DataFrame:
+    """Payments in another country than the same card's previous one, at most ``max_gap`` later.
+
+    A card's payments are ordered by event_time, then transaction_id; those
+    without a card, country or event time are passed over.  Countries are
+    compared without letter case and surrounding spaces, and returned as stored.
+
+    One card can hold a large share of all payments, so its history is cut into
+    hours (or ``max_gap``, if longer).  Only payments within ``max_gap`` of the end
+    of their hour can precede one of the next hour that matters, and just
+    those are also copied there.  No task sorts a card's whole history.
+    """
+    gap = int(max_gap / dt.timedelta(microseconds=1))
+    seconds = max(3600, -(-gap // 1_000_000))
+    placed = payments.where(
+        F.col("card_id").isNotNull() & F.col("country").isNotNull() & F.col("event_time").isNotNull()
+    ).select("transaction_id", "card_id", "event_time", "country", times.slot(F.col("event_time"), seconds).alias("own"))
+    left = (F.col("own") + 1) * F.lit(seconds * 1_000_000) - F.unix_micros("event_time")
+    slots = F.when(left <= F.lit(gap), F.array(F.col("own"), F.col("own") + 1)).otherwise(F.array("own"))
+    order = Window.partitionBy("card_id", "slot").orderBy("event_time", "transaction_id")
+    previous = F.lag(F.struct("transaction_id", "event_time", "country", _code("country").alias("code"))).over(order)
+    apart = F.unix_micros("event_time") - F.unix_micros("previous.event_time")
+    return (
+        placed.withColumn("slot", F.explode(slots))
+        .withColumn("previous", previous)
+        .where((F.col("slot") == F.col("own")) & (F.col("previous.code") != _code("country")) & (apart <= F.lit(gap)))
+        .select(
+            "transaction_id",
+            "card_id",
+            "event_time",
+            "country",
+            F.col("previous.transaction_id").alias("previous_transaction_id"),
+            F.col("previous.event_time").alias("previous_event_time"),
+            F.col("previous.country").alias("previous_country"),
+        )
+    )

@@ -240,6 +240,48 @@ HAVING count(*) >= 3
 """
 
 
+def card_country_jumps(spark: SparkSession, tables_dir: str, max_gap: dt.timedelta = dt.timedelta(minutes=10)) -> DataFrame:
+    """Stored payments made in another country within ``max_gap`` of the card's previous payment."""
+    return ops.card_country_jumps(_payments(spark, tables_dir), max_gap)
+
+
+CARD_COUNTRY_JUMPS_SQL = """
+WITH placed AS (
+  SELECT transaction_id, card_id, event_time, country,
+         lag(transaction_id) OVER w AS previous_transaction_id,
+         lag(event_time) OVER w AS previous_event_time,
+         lag(country) OVER w AS previous_country
+  FROM payments
+  WHERE card_id IS NOT NULL AND country IS NOT NULL AND event_time IS NOT NULL
+  WINDOW w AS (PARTITION BY card_id ORDER BY event_time, transaction_id)
+)
+SELECT * FROM placed
+WHERE upper(trim(country, ' ')) <> upper(trim(previous_country, ' '))
+  AND event_time <= previous_event_time + INTERVAL 10 MINUTES
+"""
+
+
+def segment_surges(spark: SparkSession, tables_dir: str, factor: int | float | str = 5, min_messages: int = 10) -> DataFrame:
+    """Ten-minute windows in which a segment's stored volume leaps above its hour before."""
+    return metric_ops.segment_surges(_metrics(spark, tables_dir), factor, min_messages)
+
+
+SEGMENT_SURGES_SQL = """
+WITH per AS (
+  SELECT epoch_us(ts) // 600000000 AS slot, country, auth_method, amount_bucket, sum(tps)::BIGINT AS messages
+  FROM tps_metrics GROUP BY ALL
+),
+based AS (
+  SELECT *, coalesce(sum(messages) OVER (PARTITION BY country, auth_method, amount_bucket ORDER BY slot
+                                         RANGE BETWEEN 6 PRECEDING AND 1 PRECEDING), 0)::BIGINT AS baseline_messages
+  FROM per
+)
+SELECT to_timestamp(slot * 600) AS window_start, country, auth_method, amount_bucket, messages, baseline_messages
+FROM based
+WHERE messages >= 10 AND messages * 6 >= 5 * baseline_messages AND slot >= (SELECT min(slot) FROM per) + 6
+"""
+
+
 def metric_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Print one console line per stored metric row, as the metrics job does, and return the lines."""
     lines = metric_ops.metric_log_lines(_metrics(spark, tables_dir))

@@ -8,9 +8,14 @@ with a processing-time trigger.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from paystream.operators.offsets import first_commit
 from paystream.plans.ledger import stored_tables
+from paystream.schemas import METRICS_GROUP
 from paystream.session import configure_session
 from paystream.sources.store import Store
 from paystream.sources.topic import envelope_file_stream
@@ -59,6 +64,22 @@ def tps_metrics_stream_additive(
     return jobs.summed_metrics(store)
 
 
+def tps_metrics_from_tail(
+    spark: SparkSession, tables_dir: str, start_ts: dt.datetime | str | None = None, store: Store | None = None
+) -> DataFrame:
+    """Run the metrics job as one that subscribed at the tail at ``start_ts``; return its summed counts.
+
+    Messages that arrived before the start are skipped.  By default the job
+    started when its consumer group first committed a position, and counts
+    nothing if it never did.  Each appended row is printed as a log line.
+    """
+    store = store or stored_tables(spark, tables_dir, "tps-tail")
+    start = first_commit(store.offsets().read(), METRICS_GROUP) if start_ts is None else F.lit(start_ts).cast("timestamp")
+    arriving = message_stream(spark, tables_dir).where(F.col("arrival_ts") >= start)
+    _drain(jobs.start_tps_additive(arriving, store, "tps-tail", trigger=DRAIN, echo=True))
+    return jobs.summed_metrics(store)
+
+
 def tps_metrics_stream_watermark(spark: SparkSession, tables_dir: str, store: Store | None = None) -> DataFrame:
     """Stream per-second counts emitted once per closed window; return the emitted rows."""
     store = store or Store.fresh(spark, "tps-watermark")

@@ -77,12 +77,6 @@ GROUP BY 1
 """
 
 
-def tps_metrics_from_tail(spark: SparkSession, tables_dir: str, start_ts: TimeArg = None) -> DataFrame:
-    """Per-second counts of a job started at ``start_ts`` (default: now) reading from the tail."""
-    start = F.current_timestamp() if start_ts is None else F.lit(start_ts).cast("timestamp")
-    return metric_ops.tps_per_second(messages(spark, tables_dir).where(F.col("arrival_ts") >= start))
-
-
 def duplicate_transaction_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Transaction ids sent in two or more records, with copies and content variants."""
     return ledger_ops.duplicate_transaction_ids(messages(spark, tables_dir))
@@ -167,6 +161,24 @@ def ledger_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def unrecovered_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refused payments that no other message and no stored payment makes good."""
+    return ledger_ops.unrecovered_rejects(messages(spark, tables_dir), _payments(spark, tables_dir))
+
+
+def ledger_content_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored payments whose content equals none of the messages they can come from."""
+    return ledger_ops.ledger_content_audit(messages(spark, tables_dir), _payments(spark, tables_dir))
+
+
+def hourly_payment_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per hour, the payment mix of the ledger as a backfill from the topic would leave it."""
+    fields = ["transaction_id", "country", "auth_method", "amount", "event_time"]
+    stored = _payments(spark, tables_dir).select(*fields)
+    new = ledger_ops.new_payments(_rebuilt_ledger(spark, tables_dir, *fields), stored)
+    return report_ops.hourly_payment_profile(stored.unionByName(new))
+
+
 def messages_country_recent_total(spark: SparkSession, tables_dir: str, as_of: TimeArg = None, lookback: str = "10 minutes") -> DataFrame:
     """Recent volume per country computed from the raw topic, not from stored metrics.
 

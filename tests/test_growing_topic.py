@@ -195,13 +195,18 @@ def test_message_stats_equal_those_of_the_rebuilt_ledger(spark, small, scratch,
     assert got.exceptAll(want).count() == 0 and got.count() == want.count() > 0
 
 
-def test_counts_from_the_tail(spark, small):
+def test_counts_from_the_tail(spark, small, scratch):
     records = brute.read_messages(os.path.join(small, "payment_messages.parquet"))
     for row in records:
         row["arrival_ts"] = row["arrival_ts"].astimezone(dt.timezone.utc).replace(tzinfo=None)
-    start = sorted(r["arrival_ts"] for r in records)[len(records) // 2]
-    got = _counts(topic.tps_metrics_from_tail(spark, small, start).collect())
-    assert got == brute.tps_per_second([r for r in records if r["arrival_ts"] >= start])
+    middle = sorted(r["arrival_ts"] for r in records)[len(records) // 2]
+    commits = pq.read_table(os.path.join(small, "consumer_offsets.parquet")).to_pylist()
+    first = min(c["committed_at"] for c in commits if c["group_id"] == "tps-counter")
+    for given, start in ((middle, middle), (None, first.astimezone(dt.timezone.utc).replace(tzinfo=None))):
+        want = brute.tps_per_second([r for r in records if r["arrival_ts"] >= start])
+        assert 0 < sum(want.values()) < len(records)
+        assert _counts(streams.tps_metrics_from_tail(spark, small, given).collect()) == want
+    assert streams.tps_metrics_from_tail(spark, small, store=Store(spark, scratch)).count() == 0  # no commits
 
 
 def test_log_lines_job_returns_every_line(spark, small):

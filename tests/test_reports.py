@@ -26,6 +26,8 @@ CASES = [
     ("metric_log_lines", reports.metric_log_lines, reports.METRIC_LOG_LINES_SQL),
     ("merchant_concentration", reports.merchant_concentration, reports.MERCHANT_CONCENTRATION_SQL),
     ("card_velocity", reports.card_velocity, reports.CARD_VELOCITY_SQL),
+    ("card_country_jumps", reports.card_country_jumps, reports.CARD_COUNTRY_JUMPS_SQL),
+    ("segment_surges", reports.segment_surges, reports.SEGMENT_SURGES_SQL),
     ("overall_tps_per_second", topic.overall_tps_per_second, topic.OVERALL_TPS_PER_SECOND_SQL),
     ("late_messages", topic.late_messages, topic.LATE_MESSAGES_SQL),
     ("consumer_lag", topic.consumer_lag, topic.CONSUMER_LAG_SQL),
