@@ -203,53 +203,55 @@ def duplicate_content_conflicts(messages: DataFrame) -> DataFrame:
     records), ``variants`` (distinct nine-column contents), the winning
     record's key, amount and method, the least and greatest amount, the
     number of distinct amounts and methods (NULL counts as a value) and the
-    first and last arrival.  Only ids with two or more variants are kept.
-
-    Every aggregate is either algebraic or a distinct count, which Spark
-    plans as a partial aggregation per (id, value) first, so an id repeated
-    many times is reduced before it is gathered.
+    first and last arrival.  Only ids with two or more variants are returned.
+
+    An id is in conflict when its least and greatest content differ, which the
+    aggregation of the other measures tells as well.  The distinct counts, for
+    which Spark copies every row, then run over the records of those few ids only.
+    Both steps read the shuffle that makes the records distinct, so messages are
+    parsed once; the filter on the id is the one that the join would add on its
+    side, stated for both so that the shuffle can be shared.
     """
     rest = [c for c in PAYMENT_COLUMNS if c != "transaction_id"]
-    accepted = (
+    records = (
         validate(messages, *MESSAGE_KEY, "arrival_ts")
-        .where(F.col("reason").isNull())
-        .select(
-            *MESSAGE_KEY,
-            "arrival_ts",
-            "transaction_id",
-            F.struct(*rest).alias("content"),
-            F.struct(F.col("amount").alias("v")).alias("amount_v"),
-            F.struct(F.col("auth_method").alias("v")).alias("method_v"),
-        )
+        .where(F.col("reason").isNull() & F.col("transaction_id").isNotNull())
+        .select("transaction_id", F.struct(*ORDER).alias("sent"), F.struct(*rest).alias("content"))
         .distinct()
     )
-    first = F.min_by(
-        F.struct(*MESSAGE_KEY, "content"), F.struct(*ORDER)
-    ).alias("w")
-    per_id = accepted.groupBy("transaction_id").agg(
-        F.count(F.lit(1)).alias("copies"),
+    per_id = (
+        records.groupBy("transaction_id")
+        .agg(
+            F.count(F.lit(1)).alias("copies"),
+            F.min(F.struct("sent", "content")).alias("w"),
+            F.min("content.amount").alias("min_amount"),
+            F.max("content.amount").alias("max_amount"),
+            F.max("sent.arrival_ts").alias("last_arrival"),
+            F.min("content").alias("least"),
+            F.max("content").alias("greatest"),
+        )
+        .where(~F.col("least").eqNullSafe(F.col("greatest")))
+        .drop("least", "greatest")
+    )
+    # One-field structs, so that NULL counts as a value.
+    variants = records.join(per_id, "transaction_id").groupBy(*per_id.columns).agg(
         F.count_distinct("content").alias("variants"),
-        first,
-        F.min("content.amount").alias("min_amount"),
-        F.max("content.amount").alias("max_amount"),
-        F.count_distinct("amount_v").alias("amount_variants"),
-        F.count_distinct("method_v").alias("auth_method_variants"),
-        F.min("arrival_ts").alias("first_arrival"),
-        F.max("arrival_ts").alias("last_arrival"),
+        F.count_distinct(F.struct("content.amount")).alias("amount_variants"),
+        F.count_distinct(F.struct("content.auth_method")).alias("auth_method_variants"),
     )
-    return per_id.where(F.col("variants") >= 2).select(
+    return variants.select(
         "transaction_id",
         "copies",
         "variants",
-        F.col("w.partition_no").alias("winner_partition_no"),
-        F.col("w.record_offset").alias("winner_record_offset"),
+        F.col("w.sent.partition_no").alias("winner_partition_no"),
+        F.col("w.sent.record_offset").alias("winner_record_offset"),
         F.col("w.content.amount").alias("winning_amount"),
         F.col("w.content.auth_method").alias("winning_auth_method"),
         "min_amount",
         "max_amount",
         "amount_variants",
         "auth_method_variants",
-        "first_arrival",
+        F.col("w.sent.arrival_ts").alias("first_arrival"),
         "last_arrival",
     )
 
