@@ -1,17 +1,19 @@
 """Language-model scores from n-gram counts in a log-frequency Bloom filter.
 
-Counts are quantised to powers of two.  An n-gram of level q is entered q times, as
-(n-gram, 1) to (n-gram, q), so asking for 1, 2, ... until the answer is no gives its level.
+Counts of word pairs are quantised to powers of two.  A pair of level q is entered q times,
+as (pair, 1) to (pair, q), so asking for 1, 2, ... until the answer is no gives its level.
 The filter has a fixed largest size, is built in segments on the workers and is then
-broadcast; a pair of words is scored by its count, smoothed with the count of the word.
+broadcast.  It holds the frequent pairs; all others are joined with the full list of counts
+and quantised alike, so a score does not depend on how many pairs the filter has room for.
+A pair of words is scored by its count, smoothed with the count of the word.
 
-The plain unigram score needs exact counts.  Those of the most frequent words are
-broadcast as a table of fixed size, and the rare words of each text are joined with
-the full list of counts.
+Counts of words are exact.  Those of the most frequent words are broadcast as a table of
+fixed size, and the rare words of each text are joined with the full list of counts.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -119,13 +121,18 @@ def _count_grams(docs: DataFrame, text: str) -> DataFrame:
                 )
 
     grams = docs.select(F.col(text).alias("text")).mapInArrow(count, "is_pair boolean, gram long, count long")
-    return grams.groupBy("is_pair", "gram").agg(F.sum("count").alias("count")).where("count > 1 or not is_pair")
+    return grams.groupBy("is_pair", "gram").agg(F.sum("count").alias("count"))
 
 
 def _level(base: int) -> Column:
     return F.floor(F.log2(F.col("count") / base)).cast("int") + 1
 
 
+def _middle() -> Column:
+    """The middle of a count's range, as the filter gives it; a count of 1 is a range of its own."""
+    return F.when(F.col("count") > 1, 1.5 * F.pow(F.lit(2.0), _level(1) - 1)).otherwise(1.0)
+
+
 def _count_filter(grams: DataFrame) -> CountFilter:
     """Enter all n-grams seen at least ``base`` times, the smallest power of two for which they fit."""
     sizes = {r.level: r["count"] for r in grams.where("count > 1").groupBy(_level(1).alias("level")).count().toLocalIterator()}
@@ -161,6 +168,27 @@ def _word_counts(words: DataFrame) -> WordCounts:
     return WordCounts(names[order], top.column("count").to_numpy()[order], totals.tokens or 0, totals.distinct)
 
 
+def _lists(chosen: np.ndarray, sizes: np.ndarray, **columns: np.ndarray) -> pa.Array:
+    """For each text, a list of structs with the columns' values at its chosen tokens."""
+    ends = np.cumsum(np.add.reduceat(chosen, np.cumsum(sizes) - sizes, dtype=np.int64))
+    values = pa.StructArray.from_arrays([pa.array(c[chosen].view(np.int64)) for c in columns.values()], names=list(columns))
+    return pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), values)
+
+
+def _pair_gains(scored: DataFrame, grams: DataFrame, space: float) -> DataFrame:
+    """(row, pair_gain): what the pairs that were left to the full list of counts add to each text's score."""
+    loose = scored.select("row", F.inline("loose"))
+    for side in ("before", "word"):
+        named = grams.where("not is_pair").select(F.col("gram").alias(side), F.col("count").alias("found"))
+        n = F.coalesce("found", f"n_{side}").alias(f"n_{side}")
+        loose = loose.join(named, side, "left").select(*[c for c in loose.columns if c not in (side, f"n_{side}")], n)
+    asked = scored.select("row", F.inline("pairs")).unionByName(loose)
+    seen = asked.join(grams.where("is_pair").select("gram", _middle().alias("middle")), "gram")
+    share = F.least(F.col("middle") / F.col("n_before"), F.lit(1.0))
+    gain = F.log10(1 + share * (PAIR_WEIGHT / (1 - PAIR_WEIGHT) * space) / (F.col("n_word") + 0.5))
+    return seen.groupBy("row").agg(F.sum(gain).alias("pair_gain"))
+
+
 def score_documents(docs: DataFrame, training: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Score every whole text of ``docs`` with counts from all texts of ``training``.
 
@@ -170,12 +198,17 @@ def score_documents(docs: DataFrame, training: DataFrame, key: str = "doc_id", t
     pair model).  A null or empty text is its end alone.  Repeated rows are each scored,
     other columns are not read, and an empty table gives an empty result.  Without training
     texts every token has the same probability.
+
+    After a known word, a token has the chance ``w * pair / before + (1 - w) * alone``.  That is
+    ``(1 - w) * alone`` times a gain, which is 1 for pairs never seen.  A text's words and end
+    are also what its tokens follow, so ``score`` is ``base_score``, ``n_known`` times the
+    logarithm of ``1 - w``, and the logarithms of the gains.
     """
     context = docs.sparkSession.sparkContext
     grams = staged(_count_grams(training, text), "grams")
     words = grams.where("not is_pair")
     totals = _word_counts(words)
-    model = context.broadcast((totals, _count_filter(grams)))
+    model = context.broadcast((totals, _count_filter(grams.where("is_pair"))))
     space = totals.tokens + 0.5 * (totals.distinct + 1)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -184,49 +217,60 @@ def score_documents(docs: DataFrame, training: DataFrame, key: str = "doc_id", t
             tokens, sizes = tokens_of(text_bytes(batch.column("text")))
             firsts = np.cumsum(sizes) - sizes
             distinct, at = np.unique(tokens, return_inverse=True)
-            exact = frequent.find(distinct)
+            exact = frequent.find(distinct)[at]
             rare = exact < 0
-            near = np.where(rare, 0.0, exact)
-            near[rare] = counted.counts(distinct[rare])
-            exact, near, rare = exact[at], near[at], rare[at]
             base = np.add.reduceat(np.where(rare, 0.0, np.log10((np.maximum(exact, 0) + 0.5) / space)), firsts)
-            before = np.concatenate([frequent.find(np.array([END])).clip(0), near[:-1]])
-            pair = np.minimum(counted.counts(pairs_of(tokens)), before)
-            alone = (near + 0.5) / space
-            chance = np.where(before > 0, PAIR_WEIGHT * pair / np.maximum(before, 1) + (1 - PAIR_WEIGHT) * alone, alone)
-            unsure = np.split(tokens[rare].view(np.int64), np.cumsum(np.add.reduceat(rare, firsts, dtype=np.int64))[:-1])
+            previous = np.concatenate([np.array([END]), tokens[:-1]])
+            before = np.concatenate([frequent.find(np.array([END])), exact[:-1]])
+            pairs = pairs_of(tokens)
+            plain = ~rare & (before >= 0)
+            middle = np.zeros(len(tokens))
+            middle[plain] = counted.counts(pairs[plain])
+            share = np.minimum(middle / np.maximum(before, 1), 1.0)
+            gain = np.log10(1 + share * (PAIR_WEIGHT / (1 - PAIR_WEIGHT) * space) / (np.maximum(exact, 0) + 0.5))
+            # A word whose count is known needs no search: the pair's hash, which no word has, stands in for it.
+            loose = {"before": np.where(before < 0, previous, pairs), "word": np.where(rare, tokens, pairs)}
+            known = {"gram": pairs, "n_before": before, "n_word": exact}
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("key"),
                     pa.array(sizes),
                     pa.array(np.add.reduceat(~rare, firsts, dtype=np.int64)),
                     pa.array(base),
-                    pa.array(np.add.reduceat(np.log10(chance), firsts)),
-                    pa.array(unsure, pa.list_(pa.int64())),
+                    pa.array(np.add.reduceat(gain, firsts)),
+                    _lists(rare, sizes, gram=tokens),
+                    _lists(plain & (middle == 0), sizes, **known),
+                    _lists(~plain, sizes, **known, **loose),
                 ],
-                names=["key", "n_tokens", "n_known", "base_score", "score", "rare"],
+                names=["key", "n_tokens", "n_known", "base_score", "gain", "rare", "pairs", "loose"],
             )
 
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     kind = rows.schema["key"].dataType.simpleString()
-    schema = f"key {kind}, n_tokens long, n_known long, base_score double, score double, rare array<long>"
+    known = "gram: long, n_before: long, n_word: long"
+    schema = f"""key {kind}, n_tokens long, n_known long, base_score double, gain double, rare array<struct<gram: long>>,
+        pairs array<struct<{known}>>, loose array<struct<{known}, before: long, word: long>>"""
     scored = staged(rows.mapInArrow(score, schema).withColumn("row", F.monotonically_increasing_id()), "scored")
-    seen = scored.select("row", F.explode("rare").alias("gram")).groupBy("row", "gram").agg(F.count(F.lit(1)).alias("times"))
+    seen = scored.select("row", F.inline("rare")).groupBy("row", "gram").agg(F.count(F.lit(1)).alias("times"))
     looked_up = seen.join(words.select("gram", "count"), "gram", "left")
     share = F.log10((F.coalesce("count", F.lit(0)) + 0.5) / F.lit(space))
     more = looked_up.groupBy("row").agg(
         F.sum(F.col("times") * share).alias("rare_score"), F.sum(F.when(F.col("count") > 0, F.col("times"))).alias("rare_known")
     )
+    n_known = F.col("n_known") + F.coalesce("rare_known", F.lit(0))
+    base_score = F.col("base_score") + F.coalesce("rare_score", F.lit(0.0))
+    gains = F.col("gain") + F.coalesce("pair_gain", F.lit(0.0))
     return (
-        scored.drop("rare")
+        scored.drop("rare", "pairs", "loose")
         .join(more, "row", "left")
+        .join(_pair_gains(scored, grams, space), "row", "left")
         .select(
             F.col("key").alias(key),
             "n_tokens",
-            (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
+            n_known.alias("n_known"),
             F.lit(totals.tokens).cast("long").alias("train_tokens"),
-            (F.col("base_score") + F.coalesce("rare_score", F.lit(0.0))).alias("base_score"),
-            "score",
+            base_score.alias("base_score"),
+            (base_score + n_known * math.log10(1 - PAIR_WEIGHT) + gains).alias("score"),
         )
     )
 

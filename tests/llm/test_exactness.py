@@ -124,6 +124,27 @@ def test_unigram_scores_are_exact_with_a_small_word_table(spark, monkeypatch):
         assert r.base_score == pytest.approx(want, abs=1e-9) and r.score < 0
 
 
+@pytest.mark.parametrize("bits_per_entry", [10, 1 << 14])
+def test_pair_scores_do_not_depend_on_the_room_in_the_filter(spark, monkeypatch, bits_per_entry):
+    monkeypatch.setattr(scoring, "FREQUENT_WORDS", 6)
+    monkeypatch.setattr(scoring, "MOST_BITS", 1 << 16)
+    monkeypatch.setattr(scoring, "BITS_PER_ENTRY", bits_per_entry)
+    draw = random.Random(8)
+    texts = [" ".join(f"w{int(draw.expovariate(0.2))}" for _ in range(draw.randrange(12))) for _ in range(120)]
+    tokens = [[None, *t.split(), None] for t in texts]
+    words = Counter(w for n, t in enumerate(tokens) if n % 2 for w in t[1:])
+    pairs = Counter(p for n, t in enumerate(tokens) if n % 2 for p in zip(t, t[1:]))
+    space = sum(words.values()) + 0.5 * (len(words) + 1)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for r in scoring.score_documents(docs, docs.where("doc_id % 2 = 1")).collect():
+        want = 0.0
+        for before, word in zip(tokens[r.doc_id], tokens[r.doc_id][1:]):
+            n, alone = pairs[before, word], (words[word] + 0.5) / space
+            middle = min(1.5 * 2 ** (n.bit_length() - 1) if n > 1 else n, words[before])
+            want += math.log10(0.3 * middle / words[before] + 0.7 * alone if words[before] else alone)
+        assert r.score == pytest.approx(want, abs=1e-9)
+
+
 def test_neighbours_are_found(spark):
     vectors = np.random.default_rng(6).normal(size=(2000, 32)).astype(np.float32)
     rows = spark.createDataFrame([(n, v.tolist()) for n, v in enumerate(vectors)], "vec_id long, embedding array<float>")
