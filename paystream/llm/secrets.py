@@ -31,12 +31,19 @@ _ASSIGN = re.compile(
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 _HEX = re.compile(r"[0-9a-f]{32,}")
 
+#: The letter of an escaped line break or tab, as in JSON or source code, is no part of the word after it.
+_ESCAPED = r"(?<=\\[nrt])"
+#: A line break inside a key, real or escaped, and the indentation of the next line.
+_BREAK = r"(?:\r?\n|(?:\\+r)?\\+n)[\x20\t]*"
+_BREAKS = re.compile(_BREAK)
+_MORE_LINES = rf"(?:{_BREAK}[A-Za-z0-9+/]+)*"
+
 #: A JSON object in base64 starts with "ey" or "ew".
-_TOKEN = re.compile(r"(?<![A-Za-z0-9_-])(e[yw][A-Za-z0-9_-]{6,})\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
+_TOKEN = re.compile(rf"(?:(?<![A-Za-z0-9_-])|{_ESCAPED})(e[yw][A-Za-z0-9_-]{{6,}})\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
 #: A DER sequence starts with the byte 0x30: "M" and one of "A" to "P" in base64.
-_DER_BASE64 = re.compile(r"(?<![A-Za-z0-9+/])M[A-P][A-Za-z0-9+/]{30,}(?:\r?\n[A-Za-z0-9+/]+)*")
+_DER_BASE64 = re.compile(rf"(?:(?<![A-Za-z0-9+/])|{_ESCAPED})M[A-P][A-Za-z0-9+/]{{30,}}{_MORE_LINES}")
 _DER_HEX = re.compile(r"(?<![0-9A-Fa-f])30[0-9A-Fa-f]{62,}")
-_OPENSSH = re.compile(r"b3BlbnNzaC1rZXktdjEA[A-Za-z0-9+/]{20,}(?:\r?\n[A-Za-z0-9+/]+)*")
+_OPENSSH = re.compile(rf"b3BlbnNzaC1rZXktdjEA[A-Za-z0-9+/]{{20,}}{_MORE_LINES}")
 
 _INTEGER, _OCTETS, _SEQUENCE, _OBJECT_ID = 0x02, 0x04, 0x30, 0x06
 
@@ -107,26 +114,28 @@ def _signed_tokens(text: str) -> list[Span]:
     return found
 
 
-def _end_of_letters(text: str, start: int, letters: int) -> int:
-    """Where the given number of letters ends, line breaks not counted."""
-    at = start
-    while letters:
-        letters -= text[at] not in "\r\n"
-        at += 1
-    return at
+def _end_of_letters(found: re.Match[str], letters: int) -> int:
+    """Where the given number of a match's letters ends, line breaks and indentation not counted."""
+    at = found.start()
+    for gap in _BREAKS.finditer(found.string, at, found.end()):
+        if gap.start() - at >= letters:
+            break
+        letters -= gap.start() - at
+        at = gap.end()
+    return at + letters
 
 
 def _private_keys(text: str) -> list[Span]:
     found = []
     for m in _DER_BASE64.finditer(text):
-        letters = re.sub(r"\s", "", m[0])
+        letters = _BREAKS.sub("", m[0])
         if size := private_key_length(_from_base64(letters)):
-            found.append(("private_key", m.start(), _end_of_letters(text, m.start(), -(-size * 4 // 3))))
+            found.append(("private_key", m.start(), _end_of_letters(m, -(-size * 4 // 3))))
     for m in _DER_HEX.finditer(text):
         if size := private_key_length(binascii.unhexlify(m[0][: len(m[0]) & ~1])):
             found.append(("private_key", m.start(), m.start() + 2 * size))
     for m in _OPENSSH.finditer(text):
-        if openssh_key(_from_base64(re.sub(r"\s", "", m[0]))):
+        if openssh_key(_from_base64(_BREAKS.sub("", m[0]))):
             found.append(("private_key", m.start(), m.end()))
     return found
 

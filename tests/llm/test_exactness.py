@@ -179,6 +179,11 @@ def test_secrets_are_confirmed_by_structure():
     found = secrets.secrets_in(f"see\n{wrapped}\n-----END")
     assert [s[0] for s in found] == ["private_key"] and found[0][1] == 4
     assert secrets.secrets_in(f"see {key[:200]} end") == []
+    for gap in ("\\n", "\\r\\n", "\\\\n", "\n    ", "\r\n\t"):
+        inside = wrapped.replace("\n", gap)
+        text = f"-----BEGIN PRIVATE KEY-----{gap}{inside}{gap}-----END PRIVATE KEY-----{gap}"
+        assert [(k, text[a:b].rstrip("=")) for k, a, b in secrets.secrets_in(text)] == [("private_key", inside.rstrip("="))]
+    assert [s[0] for s in secrets.secrets_in(f"token\\n{header}.e30.abc")] == ["signed_token"]
     assert [s[0] for s in secrets.secrets_in(f"{header}.e30.abc")] == ["signed_token"]
     assert secrets.secrets_in(f"{other}.e30.abc") == []
     assert secrets.secrets_in("secret: token: abcdefgh12") == []
