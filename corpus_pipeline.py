@@ -21,7 +21,10 @@ from paystream.llm.secrets import redact_secrets
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a recognisable language; the languages are learned from the labelled documents."""
+    """Drop documents without a recognisable language; the languages are learned from the labelled documents.
+
+    If no document has a label, only those without any letter are dropped.
+    """
     return keep_known_languages(docs, fit_language_model(docs))
 
 

@@ -164,13 +164,20 @@ def identify_languages(docs: DataFrame, model: LanguageModel, key: str = "doc_id
 
 
 def keep_known_languages(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
-    """The documents whose text has a language (see :func:`identify_languages`), all columns unchanged."""
+    """The documents whose text has a language (see :func:`identify_languages`), all columns unchanged.
+
+    A model that knows no language cannot tell, so every text with a letter stays.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, text, 2 << 20):
-            answers = _answers(shared.value, [t or "" for t in batch.column(text).to_pylist()])
-            yield batch.filter(pa.array([language != UNKNOWN for language, *_ in answers]))
+            texts = [t or "" for t in batch.column(text).to_pylist()]
+            if shared.value.languages:
+                kept = [language != UNKNOWN for language, *_ in _answers(shared.value, texts)]
+            else:
+                kept = [_LETTER.search(t) is not None for t in texts]
+            yield batch.filter(pa.array(kept, pa.bool_()))
 
     return docs.mapInArrow(keep, docs.schema)
 
