@@ -196,6 +196,19 @@ def _least_shared(n: Column, other: Column) -> Column:
     return F.greatest(overlap - after, F.lit(1))
 
 
+def _least_shared_in_range(n: Column, least: Column, most: Column) -> Column:
+    """A number that no :func:`_least_shared` of ``n`` and a size between the two falls below.
+
+    Without its rounding the bound rises up to size n and falls after it, so it is smallest
+    at one end of the range, and rounding takes less than 1 off in between.
+    """
+
+    def smooth(other: Column) -> Column:
+        return (n + other) * SIMILARITY / (100 + SIMILARITY) - F.greatest(n, other) * SIMILARITY / 100 + 1
+
+    return F.greatest(F.floor(F.least(smooth(least), smooth(most))), F.lit(1))
+
+
 def _sizes_fit(n: Column, least: Column, most: Column) -> Column:
     """Whether a set of size n can be linked to one with a size between the two."""
     return (n * 100 >= least * SIMILARITY) & (most * 100 >= n * SIMILARITY)
@@ -235,7 +248,7 @@ def _visits(postings: DataFrame, centres: DataFrame) -> DataFrame:
     visits = met.groupBy("home", "set_id", "n", "own").agg(
         F.count(F.lit(1)).alias("shared"), F.min("least").alias("least"), F.max("most").alias("most")
     )
-    enough = F.least(_least_shared(F.col("n"), F.col("least")), _least_shared(F.col("n"), F.col("most")))
+    enough = _least_shared_in_range(F.col("n"), F.col("least"), F.col("most"))
     at_home = F.col("own") == F.col("home")
     visits = staged(visits.where(at_home | (F.col("shared") >= enough)).select("home", "set_id", at_home.alias("at_home")), "visits")
     count = visits.groupBy("home").agg(F.count(F.lit(1)).alias("guests"), F.count_if("at_home").alias("members"))

@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 import tiktoken
 from paystream.llm import bpe, exact_dedup, near_dedup, neighbours, packing, pii, scoring, secrets
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 LETTERS = [*"abc ABC  \n\t\x0b\x1c\x85\xa0 .,!?'s't'll 123²½ éßñ漢字かな한국عربي  ​😀𝒜ǅ", "the", "ing", "tion"]
@@ -110,6 +111,17 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert got == {n: (len(s), root[n]) for n, s in enumerate(sets)}
 
 
+def test_shared_tokens_asked_of_a_group_suit_each_size_in_it(spark):
+    sizes = spark.range(5, 131).select(F.col("id").alias("n"))
+    fitting = lambda low, high: F.explode(F.sequence(low.cast("long"), high.cast("long")))
+    ranges = sizes.select("n", fitting(F.ceil(F.col("n") * 0.8), F.floor(F.col("n") * 1.25)).alias("least"))
+    ranges = ranges.select("*", fitting(F.col("least"), F.floor(F.col("n") * 1.25)).alias("most"))
+    each = ranges.select("*", fitting(F.col("least"), F.col("most")).alias("size"))
+    asked = near_dedup._least_shared_in_range(F.col("n"), F.col("least"), F.col("most"))
+    assert each.where(asked > near_dedup._least_shared(F.col("n"), F.col("size"))).count() == 0
+    assert ranges.where("n = 90 and least = 94 and most = 100").select(asked).first()[0] == 5
+
+
 def test_unigram_scores_are_exact_with_a_small_word_table(spark, monkeypatch):
     monkeypatch.setattr(scoring, "FREQUENT_WORDS", 5)
     texts = _random_texts(200, 5, ["a ", "B ", "c ", "dd ", "e"], 12)
