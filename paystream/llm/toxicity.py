@@ -27,8 +27,9 @@ TRAINED_TOGETHER = 250
 #: A sentence is reported from this probability on.
 OFFENDING = 0.5
 
+SENTENCE_ENDS = b".!?\n"
 _ENDS = np.zeros(256, dtype=bool)
-_ENDS[list(b".!?\n")] = True
+_ENDS[list(SENTENCE_ENDS)] = True
 
 
 @dataclass
@@ -156,8 +157,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, key: str = "doc_id", t
     Returns the key, ``score`` (0 to 1), ``predicted`` (1 from 0.5 on) and ``sentences``,
     an array of start, end (code points) and score of each offending sentence.  A null or
     empty text has no sentence and scores 0.  A text above 1 MB is read in parts cut between
-    words, so a sentence across a cut is scored as two.  Repeated rows are each scored, other
-    columns are not read, and an empty table gives an empty result.
+    sentences; only a sentence that is longer than that is scored in parts.  Repeated rows are
+    each scored, other columns are not read, and an empty table gives an empty result.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     spans = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("score", pa.float64())]))
@@ -167,7 +168,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, key: str = "doc_id", t
         for batch in slices(batches, "text", BLOCK_BYTES):
             texts = text_bytes(batch.column("text"))
             clean, blamed = np.zeros(len(texts)), [[] for _ in texts]
-            parts = cut_text(texts[0]) if len(texts) == 1 else [None]
+            parts = cut_text(texts[0], SENTENCE_ENDS) if len(texts) == 1 else [None]
             moved = 0
             for part in parts:
                 found = split_sentences(texts if part is None else [part])

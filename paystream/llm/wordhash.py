@@ -83,13 +83,15 @@ def block_words(data: bytes, of_word: np.ndarray = IS_WORD, stem: int = 0) -> tu
     return starts, words, mix((sums[np.minimum(starts + stem, ends)] - sums[starts]) * down[starts] + np.uint64(1))
 
 
-def cut_text(text: bytes) -> Iterator[bytes]:
-    """The text in pieces of about BLOCK_BYTES that end between words."""
+def cut_text(text: bytes, ends: bytes = b"") -> Iterator[bytes]:
+    """The text in pieces of about BLOCK_BYTES that end after one of the characters ``ends``, or else between words."""
     at = 0
     while len(text) - at > BLOCK_BYTES:
-        end = at + BLOCK_BYTES
-        while end < len(text) and text[end] not in _SPACES:
-            end += 1
+        end = max((text.rfind(c, at, at + BLOCK_BYTES) + 1 for c in ends), default=0)
+        if not end:
+            end = at + BLOCK_BYTES
+            while end < len(text) and text[end] not in _SPACES:
+                end += 1
         yield text[at:end]
         at = end
     yield text[at:]

@@ -20,6 +20,10 @@ def test_toxic_sentences_are_found_from_document_labels(spark):
         assert r.predicted == int(r.doc_id % 4 == 0)
         text = rows[r.doc_id][1]
         assert all("grumblehead" in text[s.start : s.end] for s in r.sentences) and len(r.sentences) == r.predicted
+    # The insult lies where the first part of a long text is full.
+    long = "good day. " * (toxicity.BLOCK_BYTES // 10 - 1) + "you grumblehead over there. " + "good day. " * 9
+    found = toxicity.score_toxicity(docs.limit(1).withColumn("text", F.lit(long)), model).first()
+    assert [long[s.start : s.end] for s in found.sentences] == ["you grumblehead over there"]
 
 
 def test_tagger_adds_loose_notation_and_keeps_patterns(spark):
