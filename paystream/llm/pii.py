@@ -41,7 +41,7 @@ _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 #: An address with its at sign in any notation.
 _SPELLED = re.compile(r"[^\s@]+\s?(?:@|\bat\b|\(at\)|\[at\])\s?[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", re.IGNORECASE)
-_PLACE = re.compile(r"[0-9@]| at | AT |\(at\)|\[at\]")
+_PLACE = re.compile(r"[0-9@]|\sat\s|\(at\)|\[at\]", re.IGNORECASE)
 
 _SYMBOLS = "\0abcdefghijklmnopqrstuvwxyz0@.-_+() \n,:;%[]/"
 _OTHER = len(_SYMBOLS)

@@ -36,6 +36,16 @@ def test_tagger_adds_loose_notation_and_keeps_patterns(spark):
     assert spans[1] == [("phone", 12, 29)]
 
 
+def test_tagger_reads_addresses_with_any_spelling_of_at(spark):
+    # Made-up addresses.
+    names = ("anna", "berta", "carl", "doris", "emil", "frida", "gustav")
+    rows = [(n, f"please write to {names[n % 7]}.{names[n % 5]}@{names[n % 3]}mail.com for more about it") for n in range(600)]
+    tagger = pii.train_tagger(spark.createDataFrame(rows, "doc_id long, text string"))
+    for at in ("(at)", "(AT)", "[AT]", " at ", " At ", "\nat "):
+        address = f"anna.carl{at}bertamail.com"
+        assert pii.spans_of(tagger, [f"please write to {address} for more about it"]) == [[("likely_email", 16, 16 + len(address))]], at
+
+
 @pytest.mark.parametrize("text", ["", "no data here", "in 2019 there were 12 people"])
 def test_clean_texts_stay_clean(spark, text):
     docs = spark.createDataFrame([(1, "x")], "doc_id long, text string").withColumn("text", F.lit(text))
