@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -41,6 +42,8 @@ NUMBERED_TOGETHER = 50_000
 
 #: The split pattern of the byte-level vocabularies.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: White space so long that the split pattern's look-ahead could run out of stack.
+_LONG_SPACE = re.compile(r"[\t-\r\x20\x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000]{65536,}")
 
 
 def _byte_letters() -> dict[str, int]:
@@ -72,9 +75,24 @@ class VocabularyEncoder:
     def _encoding(self) -> tiktoken.Encoding:
         return tiktoken.Encoding("vocabulary", pat_str=SPLIT, mergeable_ranks=self.ranks, special_tokens={})
 
+    @cached_property
+    def _spaces(self) -> tiktoken.Encoding:
+        return tiktoken.Encoding("spaces", pat_str=r"\s+", mergeable_ranks=self.ranks, special_tokens={})
+
     def encode(self, text: str) -> np.ndarray:
-        """The ids as unsigned 32-bit numbers."""
-        return self._encoding.encode_to_numpy(text, disallowed_special=()).astype("<u4", copy=False)
+        """The ids as unsigned 32-bit numbers.
+
+        Very long white space is encoded apart from the rest, cut where the split pattern
+        cuts: its last character belongs to what follows.
+        """
+        parts, at = [], 0
+        for run in _LONG_SPACE.finditer(text):
+            end = run.end() - (run.end() < len(text))
+            parts += [self._encoding.encode_to_numpy(text[at : run.start()], disallowed_special=())]
+            parts += [self._spaces.encode_to_numpy(text[run.start() : end], disallowed_special=())]
+            at = end
+        parts.append(self._encoding.encode_to_numpy(text[at:], disallowed_special=()))
+        return np.concatenate(parts).astype("<u4", copy=False)
 
 
 def cut(tokens: int, most: int) -> list[tuple[int, int]]:
@@ -186,8 +204,8 @@ def _best_fit(left: np.ndarray, runs: list[Run], most: int) -> list[Run]:
         by_gap[most - sum(run.lengths)].append(run)
     for n in range(len(left) - 1, 0, -1):
         todo = int(left[n])
-        gap = n
         while todo:
+            gap = n
             while gap <= most and not by_gap[gap]:
                 gap += 1
             if gap > most:

@@ -107,7 +107,7 @@ def _signed_tokens(text: str) -> list[Span]:
     for m in _TOKEN.finditer(text):
         try:
             header = json.loads(_from_base64(m[1]))
-        except ValueError:
+        except (ValueError, RecursionError):  # not JSON, or nested deeper than any header
             continue
         if isinstance(header, dict) and isinstance(header.get("alg"), str):
             found.append(("signed_token", m.start(), m.end()))
