@@ -3,9 +3,11 @@
 Counts of word pairs are quantised to powers of two.  A pair of level q is entered q times,
 as (pair, 1) to (pair, q), so asking for 1, 2, ... until the answer is no gives its level.
 The filter has a fixed largest size, is built in segments on the workers and is then
-broadcast.  It holds the frequent pairs; all others are joined with the full list of counts
-and quantised alike, so a score does not depend on how many pairs the filter has room for.
-A pair of words is scored by its count, smoothed with the count of the word.
+broadcast.  It holds the frequent pairs.  Where it has room for all pairs seen twice, a pair of
+a training text that is not in it was seen once.  All other pairs are joined with the full list
+of counts and quantised alike, so a score does not depend on how many pairs the filter has room
+for.  A pair of words is scored by its count, rounded down to its level so that the chances
+after a word add up to one at most, and smoothed with the count of the word.
 
 Counts of words are exact.  Those of the most frequent words are broadcast as a table of
 fixed size, and the rare words of each text are joined with the full list of counts.
@@ -85,9 +87,9 @@ class CountFilter:
         return found
 
     def counts(self, grams: np.ndarray) -> np.ndarray:
-        """The middle of each n-gram's count range, 0 if it is not in the filter."""
+        """The least count of each n-gram's level, 0 if it is not in the filter."""
         levels = self.levels(grams)
-        return np.where(levels > 0, 1.5 * self.base * 2.0 ** (levels - 1), 0.0)
+        return np.where(levels > 0, self.base * 2.0 ** (levels - 1), 0.0)
 
 
 @dataclass
@@ -128,9 +130,9 @@ def _level(base: int) -> Column:
     return F.floor(F.log2(F.col("count") / base)).cast("int") + 1
 
 
-def _middle() -> Column:
-    """The middle of a count's range, as the filter gives it; a count of 1 is a range of its own."""
-    return F.when(F.col("count") > 1, 1.5 * F.pow(F.lit(2.0), _level(1) - 1)).otherwise(1.0)
+def _least() -> Column:
+    """The least count of a count's level, as the filter gives it."""
+    return F.pow(F.lit(2.0), _level(1) - 1)
 
 
 def _count_filter(grams: DataFrame) -> CountFilter:
@@ -183,15 +185,20 @@ def _pair_gains(scored: DataFrame, grams: DataFrame, space: float) -> DataFrame:
         n = F.coalesce("found", f"n_{side}").alias(f"n_{side}")
         loose = loose.join(named, side, "left").select(*[c for c in loose.columns if c not in (side, f"n_{side}")], n)
     asked = scored.select("row", F.inline("pairs")).unionByName(loose)
-    seen = asked.join(grams.where("is_pair").select("gram", _middle().alias("middle")), "gram")
-    share = F.least(F.col("middle") / F.col("n_before"), F.lit(1.0))
+    seen = asked.join(grams.where("is_pair").select("gram", _least().alias("least")), "gram")
+    share = F.least(F.col("least") / F.col("n_before"), F.lit(1.0))
     gain = F.log10(1 + share * (PAIR_WEIGHT / (1 - PAIR_WEIGHT) * space) / (F.col("n_word") + 0.5))
     return seen.groupBy("row").agg(F.sum(gain).alias("pair_gain"))
 
 
-def score_documents(docs: DataFrame, training: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def score_documents(
+    docs: DataFrame, training: DataFrame, key: str = "doc_id", text: str = "text", trained: Column | None = None
+) -> DataFrame:
     """Score every whole text of ``docs`` with counts from all texts of ``training``.
 
+    ``trained`` is true for rows of ``docs`` that are among the training texts, by default
+    for none.  It saves looking up pairs that such a text has alone, and changes no score.
+
     A-Z count as a-z; tokens are the words and one end.  Returns the key, ``n_tokens``,
     ``n_known`` (tokens seen in training), ``train_tokens``, ``base_score`` (add-half unigram
     log10 probability from exact counts) and ``score`` (log10 probability under the smoothed
@@ -224,9 +231,12 @@ def score_documents(docs: DataFrame, training: DataFrame, key: str = "doc_id", t
             before = np.concatenate([frequent.find(np.array([END])), exact[:-1]])
             pairs = pairs_of(tokens)
             plain = ~rare & (before >= 0)
-            middle = np.zeros(len(tokens))
-            middle[plain] = counted.counts(pairs[plain])
-            share = np.minimum(middle / np.maximum(before, 1), 1.0)
+            least = np.zeros(len(tokens))
+            least[plain] = counted.counts(pairs[plain])
+            if counted.base == 2:
+                in_training = np.repeat(batch.column("trained").to_numpy(zero_copy_only=False), sizes)
+                least[plain & in_training & (least == 0)] = 1.0
+            share = np.minimum(least / np.maximum(before, 1), 1.0)
             gain = np.log10(1 + share * (PAIR_WEIGHT / (1 - PAIR_WEIGHT) * space) / (np.maximum(exact, 0) + 0.5))
             # A word whose count is known needs no search: the pair's hash, which no word has, stands in for it.
             loose = {"before": np.where(before < 0, previous, pairs), "word": np.where(rare, tokens, pairs)}
@@ -239,13 +249,14 @@ def score_documents(docs: DataFrame, training: DataFrame, key: str = "doc_id", t
                     pa.array(base),
                     pa.array(np.add.reduceat(gain, firsts)),
                     _lists(rare, sizes, gram=tokens),
-                    _lists(plain & (middle == 0), sizes, **known),
+                    _lists(plain & (least == 0), sizes, **known),
                     _lists(~plain, sizes, **known, **loose),
                 ],
                 names=["key", "n_tokens", "n_known", "base_score", "gain", "rare", "pairs", "loose"],
             )
 
-    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    among = F.lit(False) if trained is None else F.coalesce(trained, F.lit(False))
+    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), among.alias("trained"))
     kind = rows.schema["key"].dataType.simpleString()
     known = "gram: long, n_before: long, n_word: long"
     schema = f"""key {kind}, n_tokens long, n_known long, base_score double, gain double, rare array<struct<gram: long>>,
@@ -279,5 +290,5 @@ def document_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Language-model scores of all ``documents``, with counts from those outside a held-out fifth."""
     docs = read_table(spark, sf_dir, "documents")
     held_out = crc_split("doc_id", 5, 1)
-    scored = score_documents(docs, docs.where(~held_out))
+    scored = score_documents(docs, docs.where(~held_out), trained=~held_out)
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

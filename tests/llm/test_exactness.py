@@ -44,6 +44,19 @@ def test_vocabulary_encoder_equals_tokenizers():
     assert [encoder.encode(t).tolist() for t in texts] == [other.encode(t, add_special_tokens=False).ids for t in texts]
 
 
+def test_very_long_white_space_is_encoded_as_the_split_pattern_cuts_it():
+    encoder = packing.VocabularyEncoder(_vocabulary("byte_bpe_50k.json"))
+    for text in ("a" + " " * 70_000 + "b", "a" + "\n" * 70_000 + "7" + " " * 70_001, "\t " * 40_000 + "\u3000.", " " * 70_000 + "'s"):
+        assert encoder.encode(text).tolist() == encoder._encoding.encode_ordinary(text)
+    assert len(encoder.encode("a" + " " * 2_000_000 + "b")) == 2_000_001
+
+
+@pytest.mark.parametrize("lengths, sequences", [([1000, 500, 500], 1), ([2000, 48, 1024, 1024], 2), ([1, 2047, 1500], 2)])
+def test_few_pieces_fill_the_fewest_sequences(lengths, sequences):
+    runs = packing.plan_runs(np.bincount(lengths, minlength=2048), 2048)
+    assert sum(run.count for run in runs) == sequences
+
+
 def test_packing_plan_holds_every_piece_and_wastes_little():
     lengths = np.random.default_rng(1).exponential(500, 30_000).astype(int) + 1  # many short documents, as in a corpus
     histogram = np.bincount(lengths[lengths < 2048], minlength=2048)
@@ -136,8 +149,9 @@ def test_unigram_scores_are_exact_with_a_small_word_table(spark, monkeypatch):
         assert r.base_score == pytest.approx(want, abs=1e-9) and r.score < 0
 
 
+@pytest.mark.parametrize("known", [False, True])
 @pytest.mark.parametrize("bits_per_entry", [10, 1 << 14])
-def test_pair_scores_do_not_depend_on_the_room_in_the_filter(spark, monkeypatch, bits_per_entry):
+def test_pair_scores_do_not_depend_on_the_room_in_the_filter(spark, monkeypatch, bits_per_entry, known):
     monkeypatch.setattr(scoring, "FREQUENT_WORDS", 6)
     monkeypatch.setattr(scoring, "MOST_BITS", 1 << 16)
     monkeypatch.setattr(scoring, "BITS_PER_ENTRY", bits_per_entry)
@@ -147,14 +161,18 @@ def test_pair_scores_do_not_depend_on_the_room_in_the_filter(spark, monkeypatch,
     words = Counter(w for n, t in enumerate(tokens) if n % 2 for w in t[1:])
     pairs = Counter(p for n, t in enumerate(tokens) if n % 2 for p in zip(t, t[1:]))
     space = sum(words.values()) + 0.5 * (len(words) + 1)
+
+    def chance(before, word):
+        n, alone = pairs[before, word], (words[word] + 0.5) / space
+        return 0.3 * (n and 2 ** (n.bit_length() - 1)) / words[before] + 0.7 * alone if words[before] else alone
+
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    for r in scoring.score_documents(docs, docs.where("doc_id % 2 = 1")).collect():
-        want = 0.0
-        for before, word in zip(tokens[r.doc_id], tokens[r.doc_id][1:]):
-            n, alone = pairs[before, word], (words[word] + 0.5) / space
-            middle = min(1.5 * 2 ** (n.bit_length() - 1) if n > 1 else n, words[before])
-            want += math.log10(0.3 * middle / words[before] + 0.7 * alone if words[before] else alone)
+    odd = F.col("doc_id") % 2 == 1
+    for r in scoring.score_documents(docs, docs.where(odd), trained=odd if known else None).collect():
+        want = sum(math.log10(chance(*p)) for p in zip(tokens[r.doc_id], tokens[r.doc_id][1:]))
         assert r.score == pytest.approx(want, abs=1e-9)
+    for before in words:  # no word is followed by anything with a chance above 1 in all; "new" stands for all unseen words
+        assert sum(chance(before, word) for word in [*words, "new"]) <= 1 + 1e-9
 
 
 def test_neighbours_are_found(spark):
@@ -198,5 +216,7 @@ def test_secrets_are_confirmed_by_structure():
     assert [s[0] for s in secrets.secrets_in(f"token\\n{header}.e30.abc")] == ["signed_token"]
     assert [s[0] for s in secrets.secrets_in(f"{header}.e30.abc")] == ["signed_token"]
     assert secrets.secrets_in(f"{other}.e30.abc") == []
+    nested = base64.urlsafe_b64encode(b'{"a":' + b"[" * 200_000).decode().rstrip("=")
+    assert secrets.secrets_in(f"{nested}.e30.abc") == []
     assert secrets.secrets_in("secret: token: abcdefgh12") == []
     assert secrets.secrets_in('API_KEY = "abcdefgh"') == [("assign", 0, 19)]
