@@ -1,10 +1,10 @@
 """Whitening of embeddings with distributed block matrices.
 
-Every distinct vector counts once.  The centred vectors are indexed into the blocks of a
-distributed matrix; its transpose times itself is the scatter matrix, which is as wide as
-the vectors are long and fits on the driver.  Its eigenvectors, divided by the standard
-deviations along them, form the whitening matrix, and one more block multiplication
-projects all rows.
+Every distinct vector counts once.  The tasks that hold the vectors centre them and gather
+them into blocks, which a distributed matrix indexes.  Its transpose times itself is the
+scatter matrix, which is as wide as the vectors are long and fits on the driver.  Its
+eigenvectors, divided by the standard deviations along them, form the whitening matrix, and
+one more block multiplication projects all rows.
 
 Vectors are first rounded down to a fixed number of steps per unit.  Their sums are then
 exact integers, and equal vectors are found whatever order they are read in.
@@ -12,26 +12,26 @@ exact integers, and equal vectors are found whatever order they are read in.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector, vector_to_array
+import pyarrow as pa
 from pyspark.mllib.common import callMLlibFunc
-from pyspark.mllib.linalg import DenseMatrix
-from pyspark.mllib.linalg.distributed import BlockMatrix, IndexedRowMatrix
-from pyspark.mllib.util import MLUtils
+from pyspark.mllib.linalg import DenseMatrix, MatrixUDT
+from pyspark.mllib.linalg.distributed import BlockMatrix
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from paystream.llm.common import read_table, staged
+from paystream.session import new_run_dir
 
 #: Steps per unit to which vectors are rounded down.
 STEPS = 256
 COMPONENTS = 4
-#: Columns of a block.
-BLOCK_COLUMNS = 1024
-#: Rows of a block: a thousandth of all, within these bounds.
-LEAST_ROWS, MOST_ROWS = 128, 8192
+#: Entries of a block at most (32 MB), and its rows at most.
+BLOCK_ENTRIES, BLOCK_ROWS = 1 << 22, 4096
 #: Blocks multiplied in one task.
 BLOCKS_TOGETHER = 8
 #: A direction with less than this share of the whole variance has none but rounding errors.
@@ -81,51 +81,78 @@ def _deviation(x: str, moments: Moments) -> Column:
     return squares.try_cast("long")
 
 
-def _indexed(points: DataFrame) -> DataFrame:
-    """The rows with ``place``, which counts them from 0 without gaps."""
-    part = F.shiftright("row", 33)  # the partition that monotonically_increasing_id numbered
-    rows = staged(points.withColumn("row", F.monotonically_increasing_id()), "whitening")
-    at, starts = 0, []
-    for r in rows.groupBy(part.alias("part")).count().orderBy("part").collect():
-        starts.append((r.part, at - (r.part << 33)))
-        at += r["count"]
-    starts = rows.sparkSession.createDataFrame(starts, "part long, start long")
-    return rows.join(F.broadcast(starts), part == F.col("part")).withColumn("place", F.col("row") + F.col("start")).drop("part", "start", "row")
+#: A row-major matrix as a table stores it.
+_MATRIX = pa.struct(
+    [("type", pa.int8()), ("numRows", pa.int32()), ("numCols", pa.int32()), ("colPtrs", pa.list_(pa.int32())),
+     ("rowIndices", pa.list_(pa.int32())), ("values", pa.list_(pa.float64())), ("isTransposed", pa.bool_())]
+)
 
 
-def _centred_blocks(rows: DataFrame, total: int, moments: Moments, block_rows: int) -> BlockMatrix:
-    """The centred vectors of indexed rows as a distributed matrix."""
-    centred = array_to_vector(F.zip_with("x", F.lit(moments.means), lambda c, mean: c.cast("double") - mean))
-    vectors = MLUtils.convertVectorColumnsFromML(rows.select(F.col("place").alias("index"), centred.alias("vector")), "vector")
-    java_matrix = callMLlibFunc("createIndexedRowMatrix", vectors, total, len(moments.sums))
-    return IndexedRowMatrix(java_matrix).toBlockMatrix(block_rows, BLOCK_COLUMNS)
+@dataclass
+class Blocks:
+    """Centred vectors as a distributed matrix, with the table that says whose rows a block holds."""
+
+    owners: DataFrame
+    matrix: BlockMatrix
+    count: int
+
+
+def _blocks_of(rows: DataFrame, moments: Moments) -> Blocks:
+    """Gather the vectors of each task into blocks and number the blocks from 0."""
+    spark, wide = rows.sparkSession, len(moments.sums)
+    most = max(1, min(BLOCK_ROWS, BLOCK_ENTRIES // wide))
+    means = np.array(moments.means)
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, most):
+                part = batch.slice(at, most)
+                centred = part.column("x").flatten().to_numpy().reshape(-1, wide) - means
+                matrix = {"type": 1, "numRows": len(centred), "numCols": wide, "values": centred.ravel(), "isTransposed": True}
+                owners = [pa.ListArray.from_arrays(pa.array([0, part.num_rows], pa.int32()), part.column(c)) for c in ("key", "deviation")]
+                yield pa.RecordBatch.from_arrays([*owners, pa.array([matrix], _MATRIX)], names=["key", "deviation", "block"])
+
+    kind = rows.schema["key"].dataType.simpleString()
+    named = rows.select("key", _deviation("x", moments).alias("deviation"), "x")
+    gathered = named.mapInArrow(gather, f"key array<{kind}>, deviation array<long>, block {MatrixUDT.sqlType().simpleString()}")
+    path = new_run_dir(spark, "blocks")
+    gathered.withColumn("row", F.monotonically_increasing_id()).write.parquet(path)
+    owners = spark.read.schema(f"row long, key array<{kind}>, deviation array<long>").parquet(path)
+    # monotonically_increasing_id holds the partition above bit 33 and counts below it.
+    part, at, starts = F.shiftright("row", 33), 0, []
+    for r in owners.groupBy(part.alias("part")).count().orderBy("part").collect():
+        starts.append((r.part, at - (r.part << 33)))
+        at += r["count"]
+    starts = F.broadcast(spark.createDataFrame(starts, "part long, start long"))
+    place = (F.col("row") + F.col("start")).alias("place")
+    typed = spark.read.schema(StructType([StructField("row", LongType()), StructField("block", MatrixUDT())])).parquet(path)
+    typed = typed.join(starts, part == F.col("part")).select(F.struct(place, F.lit(0).cast("long").alias("column")), "block")
+    matrix = BlockMatrix(callMLlibFunc("createBlockMatrix", typed, most, wide, at * most, wide), most, wide)
+    return Blocks(owners.join(starts, part == F.col("part")).select(place, "key", "deviation"), matrix, at)
 
 
-def _square(blocks: BlockMatrix, rows: int, block_rows: int) -> np.ndarray:
+def _square(matrix: BlockMatrix, blocks: int) -> np.ndarray:
     """The transpose of a tall matrix times the matrix.
 
-    The product has few blocks, and Spark sends all factors of a block to one task unless the
+    The product is a single block, and Spark sends all factors of a block to one task unless the
     multiplication is split along the rows, which only the Java method takes as an argument.
     """
-    splits = rows // (block_rows * BLOCKS_TOGETHER) + 1
-    left = blocks.transpose()._java_matrix_wrapper
-    product = left.call("multiply", blocks._java_matrix_wrapper._java_model, splits)
-    return BlockMatrix(product, blocks.colsPerBlock, blocks.colsPerBlock).toLocalMatrix().toArray()
-
+    left = matrix.transpose()._java_matrix_wrapper
+    product = left.call("multiply", matrix._java_matrix_wrapper._java_model, blocks // BLOCKS_TOGETHER + 1)
+    return BlockMatrix(product, matrix.colsPerBlock, matrix.colsPerBlock).toLocalMatrix().toArray()
 
-def _local_blocks(spark: SparkSession, matrix: np.ndarray) -> BlockMatrix:
-    """A matrix of the driver in blocks that fit the columns of the data."""
-    parts = [
-        ((n, 0), DenseMatrix(len(part), part.shape[1], part.ravel(order="F")))
-        for n, part in enumerate(np.split(matrix, range(BLOCK_COLUMNS, len(matrix), BLOCK_COLUMNS)))
-    ]
-    return BlockMatrix(spark.sparkContext.parallelize(parts), BLOCK_COLUMNS, BLOCK_COLUMNS, *matrix.shape)
 
-
-def _rows_of(blocks: BlockMatrix) -> DataFrame:
-    """(place, ``values``) of a distributed matrix, as a DataFrame that stays in the JVM."""
-    rows = callMLlibFunc("getIndexedRows", blocks.toIndexedRowMatrix()._java_matrix_wrapper._java_model)
-    return rows.select(F.col("index").alias("place"), vector_to_array("vector").alias("values"))
+def _coordinates(blocks: Blocks, projected: BlockMatrix) -> DataFrame:
+    """(key, deviation, ``values``) of every vector, from the blocks of the projected matrix."""
+    spark = blocks.owners.sparkSession
+    path = new_run_dir(spark, "projected")
+    found = callMLlibFunc("getMatrixBlocks", projected._java_matrix_wrapper._java_model)
+    found.toDF("place", "block").select("place.*", "block").toDF("place", "column", "block").write.parquet(path)
+    plain = spark.read.schema(f"place long, block {MatrixUDT.sqlType().simpleString()}").parquet(path)
+    rows = blocks.owners.join(plain, "place").select("block", F.posexplode(F.arrays_zip("key", "deviation")).alias("at", "owner"))
+    size, width = F.col("block.numRows"), F.col("block.numCols")
+    entry = lambda column: F.get("block.values", F.when(F.col("block.isTransposed"), F.col("at") * width + column).otherwise(column * size + F.col("at")))
+    return rows.select("owner.*", F.transform(F.sequence(F.lit(0), width - 1), entry).alias("values"))
 
 
 def whiten_vectors(
@@ -158,42 +185,36 @@ def whiten_vectors(
     points, total = points.where(F.col("size") == sizes["size"]).drop("size"), sizes["count"]
 
     # The first row of equal vectors stands for them in the fit; the others are only projected.
-    first = _indexed(points.groupBy("x").agg(F.min(F.struct("id", "key")).alias("first")).select("x", "first.*"))
+    first = staged(points.groupBy("x").agg(F.min(F.struct("id", "key")).alias("first")).select("x", "first.*"), "whitening")
     moments = _moments(first)
-    block_rows = min(MOST_ROWS, max(LEAST_ROWS, total // 1000))
-    blocks = _centred_blocks(first, moments.n, moments, block_rows)
-    variances, directions = np.linalg.eigh(_square(blocks, moments.n, block_rows) / moments.n)
+    fit = _blocks_of(first, moments)
+    variances, directions = np.linalg.eigh(_square(fit.matrix, fit.count) / moments.n)
     whole = float(variances.clip(0).sum())
     order = np.argsort(-variances)[:components]
     variances, directions = variances[order].clip(0), directions[:, order]
     varied = variances > NO_VARIANCE * whole
-    whitening = _local_blocks(spark, np.where(varied, directions / np.sqrt(np.where(varied, variances, 1.0)), 0.0))
-    projected = blocks.multiply(whitening)
-    covariance = _square(projected, moments.n, block_rows) / moments.n
-    error = float(np.abs(covariance - np.diag(varied.astype(float))).max())
+    scaled = np.where(varied, directions / np.sqrt(np.where(varied, variances, 1.0)), 0.0)
+    local = spark.sparkContext.parallelize([((0, 0), DenseMatrix(*scaled.shape, scaled.ravel(order="F")))], 1)
+    whitening = BlockMatrix(local, *scaled.shape)
+    projected = fit.matrix.multiply(whitening)
+    error = float(np.abs(_square(projected, fit.count) / moments.n - np.diag(varied.astype(float))).max())
 
+    found = _coordinates(fit, projected)
+    if moments.n < total:
+        copies = _blocks_of(points.join(first.select("id"), "id", "left_anti"), moments)
+        found = found.unionByName(_coordinates(copies, copies.matrix.multiply(whitening)))
     shares = [float(v / whole) if whole else None for v in variances]
-    along = [F.struct(F.lit(n + 1).alias("component"), F.lit(share).cast("double").alias("explained"), F.lit(bool(v)).alias("varied"))
-             for n, (share, v) in enumerate(zip(shares, varied, strict=True))]
-
-    def answered(rows: DataFrame, coordinates: BlockMatrix) -> DataFrame:
-        named = rows.select("place", "key", _deviation("x", moments).alias("deviation"))
-        found = named.join(_rows_of(coordinates), "place").select("key", "deviation", "values", F.inline(F.array(*along)))
-        return found.select(
-            F.col("key").alias(key),
-            "component",
-            F.lit(moments.n).cast("long").alias("n"),
-            "deviation",
-            F.when(F.col("varied"), F.get("values", F.col("component") - 1)).alias("whitened"),
-            "explained",
-            F.lit(error).alias("identity_error"),
+    along = [
+        F.struct(
+            F.lit(n + 1).alias("component"),
+            F.lit(share).cast("double").alias("explained"),
+            (F.get("values", F.lit(n)) if v else F.lit(None).cast("double")).alias("whitened"),
         )
-
-    out = answered(first, projected)
-    if moments.n < total:
-        copies = _indexed(points.join(first.select("id"), "id", "left_anti"))
-        out = out.unionByName(answered(copies, _centred_blocks(copies, total - moments.n, moments, block_rows).multiply(whitening)))
-    return out
+        for n, (share, v) in enumerate(zip(shares, varied, strict=True))
+    ]
+    return found.select(F.col("key").alias(key), "deviation", F.inline(F.array(*along))).select(
+        key, "component", F.lit(moments.n).cast("long").alias("n"), "deviation", "whitened", "explained", F.lit(error).alias("identity_error")
+    )
 
 
 def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
