@@ -10,7 +10,8 @@ for.  A pair of words is scored by its count, rounded down to its level so that
 after a word add up to one at most, and smoothed with the count of the word.
 
 Counts of words are exact.  Those of the most frequent words are broadcast as a table of
-fixed size, and the rare words of each text are joined with the full list of counts.
+bounded size.  If that has room for all words seen twice, any other word of a training text was
+seen once; the remaining rare words are joined with the full list of counts.
 """
 
 from __future__ import annotations
@@ -24,18 +25,20 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paystream.llm.common import crc_split, power_of_two, read_table, slices, staged, text_bytes
+from paystream.llm.common import collect_bitmap, crc_split, in_bitmap, power_of_two, read_table, slices, staged, text_bytes
 from paystream.llm.wordhash import mix, word_hashes
 
 #: The hash that stands for the end of a text, which is also what comes before its first word.
 END = np.uint64(0x5851F42D4C957F2D)
-#: Words whose exact counts are broadcast (16 MB).
-FREQUENT_WORDS = 1 << 20
+#: Words whose exact counts are broadcast, at most (32 MB).
+FREQUENT_WORDS = 1 << 21
 #: Bits of the filter at most (32 MB), bits per entry, and probes per entry.
 MOST_BITS = 1 << 28
 BITS_PER_ENTRY = 10
 PROBES = 4
 SEGMENTS = 1024
+#: Places in the bitmap of pairs that are looked up in the full list (16 MB).
+ASKED_PLACES = 1 << 27
 #: Weight of the pair's own frequency against the word's.
 PAIR_WEIGHT = 0.3
 
@@ -94,19 +97,21 @@ class CountFilter:
 
 @dataclass
 class WordCounts:
-    """Exact counts of the most frequent words, sorted by hash, and the totals of all words."""
+    """Exact counts of all words seen at least ``least`` times, sorted by hash, and the totals of all words."""
 
     words: np.ndarray
     counts: np.ndarray
+    least: int
     tokens: int
     distinct: int
 
     def find(self, words: np.ndarray) -> np.ndarray:
-        """The count of each word, -1 if it is not among the frequent ones."""
+        """The count of each word, -1 if it is not known."""
+        missing = 0 if self.least == 1 else -1
         if not len(self.words):
-            return np.full(len(words), -1)
+            return np.full(len(words), missing)
         at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
-        return np.where(self.words[at] == words, self.counts[at], -1)
+        return np.where(self.words[at] == words, self.counts[at], missing)
 
 
 def _count_grams(docs: DataFrame, text: str) -> DataFrame:
@@ -163,20 +168,39 @@ def _count_filter(grams: DataFrame) -> CountFilter:
 
 
 def _word_counts(words: DataFrame) -> WordCounts:
-    totals = words.agg(F.sum("count").alias("tokens"), F.count(F.lit(1)).alias("distinct")).first()
-    top = words.orderBy(F.desc("count"), "gram").limit(FREQUENT_WORDS).select("gram", "count").toArrow()
+    """Take the words seen at least ``least`` times, the smallest power of two for which they fit."""
+    levels = words.groupBy(_level(1).alias("level")).agg(F.count(F.lit(1)).alias("words"), F.sum("count").alias("tokens")).collect()
+    least = 1
+    while sum(r.words for r in levels if 1 << (r.level - 1) >= least) > FREQUENT_WORDS:
+        least *= 2
+    top = words.where(F.col("count") >= least).select("gram", "count").toArrow()
     names = top.column("gram").to_numpy().view(np.uint64)
     order = np.argsort(names)
-    return WordCounts(names[order], top.column("count").to_numpy()[order], totals.tokens or 0, totals.distinct)
+    counts = top.column("count").to_numpy()[order]
+    return WordCounts(names[order], counts, least, sum(r.tokens for r in levels), sum(r.words for r in levels))
 
 
 def _lists(chosen: np.ndarray, sizes: np.ndarray, **columns: np.ndarray) -> pa.Array:
     """For each text, a list of structs with the columns' values at its chosen tokens."""
     ends = np.cumsum(np.add.reduceat(chosen, np.cumsum(sizes) - sizes, dtype=np.int64))
-    values = pa.StructArray.from_arrays([pa.array(c[chosen].view(np.int64)) for c in columns.values()], names=list(columns))
+    values = pa.StructArray.from_arrays(
+        [pa.array(c[chosen].view(np.int64) if c.dtype == np.uint64 else c[chosen]) for c in columns.values()], names=list(columns)
+    )
     return pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), values)
 
 
+def _only_asked(pairs: DataFrame, asked: DataFrame) -> DataFrame:
+    """The rows of the long list ``pairs`` that may be among those asked for, so that few of the others are shuffled."""
+    cells = asked.select(F.col("gram").bitwiseAND(F.lit(ASKED_PLACES - 1)).alias("cell"))
+    bits = pairs.sparkSession.sparkContext.broadcast(collect_bitmap(cells, "cell", ASKED_PLACES))
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(in_bitmap(bits.value, batch.column("gram").to_numpy().view(np.uint64))))
+
+    return pairs.mapInArrow(choose, pairs.schema)
+
+
 def _pair_gains(scored: DataFrame, grams: DataFrame, space: float) -> DataFrame:
     """(row, pair_gain): what the pairs that were left to the full list of counts add to each text's score."""
     loose = scored.select("row", F.inline("loose"))
@@ -184,11 +208,17 @@ def _pair_gains(scored: DataFrame, grams: DataFrame, space: float) -> DataFrame:
         named = grams.where("not is_pair").select(F.col("gram").alias(side), F.col("count").alias("found"))
         n = F.coalesce("found", f"n_{side}").alias(f"n_{side}")
         loose = loose.join(named, side, "left").select(*[c for c in loose.columns if c not in (side, f"n_{side}")], n)
-    asked = scored.select("row", F.inline("pairs")).unionByName(loose)
-    seen = asked.join(grams.where("is_pair").select("gram", _least().alias("least")), "gram")
-    share = F.least(F.col("least") / F.col("n_before"), F.lit(1.0))
-    gain = F.log10(1 + share * (PAIR_WEIGHT / (1 - PAIR_WEIGHT) * space) / (F.col("n_word") + 0.5))
-    return seen.groupBy("row").agg(F.sum(gain).alias("pair_gain"))
+    weight = gain_weight(F.greatest("n_before", F.lit(1)), F.greatest("n_word", F.lit(0)), space)
+    asked = scored.select("row", F.inline("pairs")).unionByName(loose.select("row", "gram", weight.alias("weight")))
+    pairs = grams.where("is_pair").select("gram", _least().alias("least"))
+    either = scored.select(F.explode(F.concat("pairs.gram", "loose.gram")).alias("gram"))
+    seen = asked.join(_only_asked(pairs, either), "gram")
+    return seen.groupBy("row").agg(F.sum(F.log10(1 + F.col("least") * F.col("weight"))).alias("pair_gain"))
+
+
+def gain_weight(before: np.ndarray | Column, word: np.ndarray | Column, space: float) -> np.ndarray | Column:
+    """What each occurrence of a pair adds to the chance of its word, relative to the word's chance alone."""
+    return PAIR_WEIGHT / (1 - PAIR_WEIGHT) * space / (before * (word + 0.5))
 
 
 def score_documents(
@@ -225,6 +255,9 @@ def score_documents(
             firsts = np.cumsum(sizes) - sizes
             distinct, at = np.unique(tokens, return_inverse=True)
             exact = frequent.find(distinct)[at]
+            in_training = np.repeat(batch.column("trained").to_numpy(zero_copy_only=False), sizes)
+            if frequent.least == 2:
+                exact[in_training & (exact < 0)] = 1
             rare = exact < 0
             base = np.add.reduceat(np.where(rare, 0.0, np.log10((np.maximum(exact, 0) + 0.5) / space)), firsts)
             previous = np.concatenate([np.array([END]), tokens[:-1]])
@@ -234,13 +267,14 @@ def score_documents(
             least = np.zeros(len(tokens))
             least[plain] = counted.counts(pairs[plain])
             if counted.base == 2:
-                in_training = np.repeat(batch.column("trained").to_numpy(zero_copy_only=False), sizes)
                 least[plain & in_training & (least == 0)] = 1.0
-            share = np.minimum(least / np.maximum(before, 1), 1.0)
-            gain = np.log10(1 + share * (PAIR_WEIGHT / (1 - PAIR_WEIGHT) * space) / (np.maximum(exact, 0) + 0.5))
+            # The filter may take a pair for a more frequent one, but no pair is more frequent than its first word.
+            weight = gain_weight(np.maximum(before, 1), np.maximum(exact, 0), space)
+            gain = np.log10(1 + np.minimum(least, np.maximum(before, 1)) * weight)
             # A word whose count is known needs no search: the pair's hash, which no word has, stands in for it.
             loose = {"before": np.where(before < 0, previous, pairs), "word": np.where(rare, tokens, pairs)}
             known = {"gram": pairs, "n_before": before, "n_word": exact}
+            asked = plain & (least == 0) & (before > 0)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("key"),
@@ -249,7 +283,7 @@ def score_documents(
                     pa.array(base),
                     pa.array(np.add.reduceat(gain, firsts)),
                     _lists(rare, sizes, gram=tokens),
-                    _lists(plain & (least == 0), sizes, **known),
+                    _lists(asked, sizes, gram=pairs, weight=weight),
                     _lists(~plain, sizes, **known, **loose),
                 ],
                 names=["key", "n_tokens", "n_known", "base_score", "gain", "rare", "pairs", "loose"],
@@ -258,9 +292,9 @@ def score_documents(
     among = F.lit(False) if trained is None else F.coalesce(trained, F.lit(False))
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), among.alias("trained"))
     kind = rows.schema["key"].dataType.simpleString()
-    known = "gram: long, n_before: long, n_word: long"
     schema = f"""key {kind}, n_tokens long, n_known long, base_score double, gain double, rare array<struct<gram: long>>,
-        pairs array<struct<{known}>>, loose array<struct<{known}, before: long, word: long>>"""
+        pairs array<struct<gram: long, weight: double>>,
+        loose array<struct<gram: long, n_before: long, n_word: long, before: long, word: long>>"""
     scored = staged(rows.mapInArrow(score, schema).withColumn("row", F.monotonically_increasing_id()), "scored")
     seen = scored.select("row", F.inline("rare")).groupBy("row", "gram").agg(F.count(F.lit(1)).alias("times"))
     looked_up = seen.join(words.select("gram", "count"), "gram", "left")
