@@ -21,12 +21,14 @@ from paystream.schemas import DIMENSIONS
 
 def count_per_second(keyed: DataFrame, *dims: str) -> DataFrame:
     """Distinct records per window end ts and dims, from (key, arrival_ts, dims) rows."""
-    return (
-        keyed.select(*MESSAGE_KEY, times.second_window_end(F.col("arrival_ts")).alias("ts"), *dims)
-        .distinct()
-        .groupBy("ts", *dims)
-        .agg(F.count(F.lit(1)).alias("tps"))
-    )
+    records = keyed.select(*MESSAGE_KEY, times.second_window_end(F.col("arrival_ts")).alias("ts"), *dims).distinct()
+    return records.groupBy("ts", *dims).agg(F.count(F.lit(1)).alias("tps"))
+
+
+def count_distinct_records(records: DataFrame) -> DataFrame:
+    """``tps_per_second`` of records that are distinct already and carry arrival_ts and their dimensions."""
+    ts = times.second_window_end(F.col("arrival_ts")).alias("ts")
+    return records.groupBy(ts, *DIMENSIONS).agg(F.count(F.lit(1)).alias("tps"))
 
 
 def tps_per_second(messages: DataFrame) -> DataFrame:
@@ -117,19 +119,30 @@ def segment_surges(metrics: DataFrame, factor: int | float | str = 5, min_messag
     )
 
 
-def with_new_ids(counts: DataFrame, above_id: int) -> DataFrame:
-    """Stamp counted rows with surrogate ids above ``above_id``, rising with ts.
+def in_id_order(counts: DataFrame) -> DataFrame:
+    """Counted rows sorted by (ts, dims), with their partition and place in it as one number ``row``."""
+    return counts.orderBy("ts", *DIMENSIONS).withColumn("row", F.monotonically_increasing_id())
 
-    The rows are range-partitioned and sorted by (ts, dims); the id is
-    ``above_id + 1 +`` Spark's monotonically increasing id, which grows with
-    the partition index and the position inside it, so ids follow the global
-    order without a single-partition window.  Ids are unique but not dense.
+
+def id_starts(ordered: DataFrame) -> tuple[list[tuple[int, int]], int]:
+    """What to add to ``row`` in each partition to number all rows from 0, and the number of rows.
+
+    One number per partition is gathered, so ids follow the global order without gaps and
+    without a window over all rows in one task.
     """
-    return (
-        counts.orderBy("ts", *DIMENSIONS)
-        .withColumn("id", F.lit(above_id + 1) + F.monotonically_increasing_id())
-        .select("id", "ts", *DIMENSIONS, F.col("tps").cast("int").alias("tps"))
-    )
+    part, total, starts = F.shiftright("row", 33), 0, []
+    for r in ordered.groupBy(part.alias("part")).agg(F.count(F.lit(1)).alias("n")).orderBy("part").collect():
+        starts.append((r.part, total - (r.part << 33)))
+        total += r.n
+    return starts, total
+
+
+def with_new_ids(ordered: DataFrame, starts: list[tuple[int, int]], first_id: int) -> DataFrame:
+    """Stamp the rows of ``in_id_order`` with surrogate ids from ``first_id``, rising with ts."""
+    offsets = F.broadcast(ordered.sparkSession.createDataFrame(starts, "part long, start long"))
+    numbered = ordered.join(offsets, F.shiftright("row", 33) == F.col("part"))
+    new_id = (F.col("row") + F.col("start") + F.lit(first_id)).alias("id")
+    return numbered.select(new_id, "ts", *DIMENSIONS, F.col("tps").cast("int").alias("tps"))
 
 
 def metric_log_lines(metrics: DataFrame) -> DataFrame:

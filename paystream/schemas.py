@@ -88,6 +88,18 @@ READ_RANGES = StructType(
     ]
 )
 
+# Records of one topic partition that a job has counted, first to last offset.
+OFFSET_RUNS = StructType(
+    [
+        StructField("partition_no", IntegerType(), True),
+        StructField("first_offset", LongType(), True),
+        StructField("last_offset", LongType(), True),
+    ]
+)
+
+# Surrogate ids set aside for one appended part.
+ID_RANGES = StructType([StructField("first_id", LongType(), True), StructField("last_id", LongType(), True)])
+
 # Dimension values the metrics job writes for unusable messages.
 PARSE_ERROR = "PARSE_ERROR"
 UNKNOWN = "UNKNOWN"

@@ -24,6 +24,7 @@ differ.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from dataclasses import dataclass
 
@@ -32,7 +33,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType, TimestampType
 
-from paystream.schemas import CONSUMER_OFFSETS, ENVELOPE, PAYMENTS, QUARANTINE, READ_RANGES, TPS_METRICS
+from paystream.schemas import CONSUMER_OFFSETS, ID_RANGES, OFFSET_RUNS, PAYMENTS, QUARANTINE, READ_RANGES, TPS_METRICS
 from paystream.session import new_run_dir
 from paystream.sources.tables import check_schema
 
@@ -102,6 +103,14 @@ class Table:
         commits = self._commits()
         return [] if commits is None else [r[TAG] for r in commits.select(TAG).distinct().collect()]
 
+    def tags_since(self, moment: dt.datetime, not_from: str) -> list[str]:
+        """Tags committed at ``moment`` or later, without those that begin with ``not_from``."""
+        commits = self._commits()
+        if commits is None:
+            return []
+        found = commits.where((F.col("committed_at") >= F.lit(moment)) & ~F.col(TAG).startswith(not_from))
+        return [r[TAG] for r in found.select(TAG).distinct().collect()]
+
     def _version(self) -> Row | None:
         """The latest version's log row, or None if the table was never replaced."""
         log = read_parquet_or_none(self.spark, f"{self.parts}/_versions", VERSIONS)
@@ -229,8 +238,12 @@ class Store:
         return Table(self.spark, READ_RANGES, self.path("read_ranges"), None, "read_ranges")
 
     def counted(self) -> Table:
-        """Keys of the records that the metrics stream has counted."""
-        return Table(self.spark, StructType(ENVELOPE.fields[:2]), self.path("counted_records"), None, "counted_records")
+        """Runs of offsets that the metrics stream has counted."""
+        return Table(self.spark, OFFSET_RUNS, self.path("counted_offsets"), None, "counted_offsets")
+
+    def metric_ids(self) -> Table:
+        """Ranges of ids set aside for appended metrics, under the tags of their parts."""
+        return Table(self.spark, ID_RANGES, self.path("metric_ids"), None, "metric_ids")
 
     def offsets(self) -> Table:
         return Table(self.spark, CONSUMER_OFFSETS, self.path("consumer_offsets"), self.offsets_base, "consumer_offsets")
