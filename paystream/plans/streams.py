@@ -9,25 +9,33 @@ with a processing-time trigger.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from paystream.operators.offsets import first_commit
 from paystream.plans.ledger import stored_tables
+from paystream.plans.topic import messages
 from paystream.schemas import METRICS_GROUP
 from paystream.session import configure_session
 from paystream.sources.store import Store
 from paystream.sources.topic import envelope_file_stream
 from paystream.streaming import jobs
+from paystream.streaming.supervisor import run_supervised
 
 DRAIN = {"availableNow": True}
+#: Message files that one micro-batch takes, so that neither its shuffles nor its state grow with the whole topic.
+BATCH_BYTES = 64 << 30
 
 
-def message_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The folder's ``payment_messages`` table as an envelope stream."""
+def message_stream(
+    spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None, max_bytes_per_trigger: int | None = BATCH_BYTES
+) -> DataFrame:
+    """The folder's ``payment_messages`` table as an envelope stream, in micro-batches of bounded size."""
     configure_session(spark)
-    return envelope_file_stream(spark, tables_dir, "payment_messages*.parquet", max_files_per_trigger)
+    return envelope_file_stream(spark, tables_dir, "payment_messages*.parquet", max_files_per_trigger, max_bytes_per_trigger)
 
 
 def _drain(*queries) -> None:
@@ -90,12 +98,30 @@ def tps_metrics_stream_watermark(spark: SparkSession, tables_dir: str, store: St
 def dual_stream_run(spark: SparkSession, tables_dir: str, store: Store | None = None) -> DataFrame:
     """Run the ledger writer and the metrics job side by side from the one topic.
 
-    Each query has its own checkpoint and restarts on its own.  The result
-    reports, per stream, the rows it appended and the micro-batches that
-    wrote them.
+    Each query has its own checkpoint, and one that fails is restarted while the
+    other runs on.  The result reports, per stream, the rows it appended and the
+    micro-batches that wrote them.
     """
     store = store or stored_tables(spark, tables_dir, "dual-run")
-    ledger = jobs.start_ledger_ingest(message_stream(spark, tables_dir), store, trigger=DRAIN)
-    metrics = jobs.start_tps_additive(message_stream(spark, tables_dir), store, trigger=DRAIN)
-    _drain(ledger, metrics)
+    run_supervised(_both_streams(spark, tables_dir, store))
     return jobs.stream_outputs(store)
+
+
+def _both_streams(spark: SparkSession, tables_dir: str, store: Store) -> dict[str, Callable[[], StreamingQuery]]:
+    return {
+        "ledger": lambda: jobs.start_ledger_ingest(message_stream(spark, tables_dir), store, trigger=DRAIN),
+        "metrics": lambda: jobs.start_tps_additive(message_stream(spark, tables_dir), store, trigger=DRAIN),
+    }
+
+
+def supervised_streams(spark: SparkSession, tables_dir: str, store: Store | None = None) -> DataFrame:
+    """Run both streams under supervision, then account for every message each of them read.
+
+    Per stream: ``messages`` (distinct records), ``added`` (payments appended, or messages
+    counted), ``refused`` (quarantined records) and ``repeated`` (accepted messages whose id was stored
+    already or came in another message).  The three add up to ``messages``, also after failures and
+    restarts, unless something was lost or written twice.
+    """
+    store = store or stored_tables(spark, tables_dir, "supervised")
+    run_supervised(_both_streams(spark, tables_dir, store))
+    return jobs.stream_account(store, messages(spark, tables_dir))

@@ -15,15 +15,22 @@ from paystream.schemas import ENVELOPE
 
 
 def envelope_file_stream(
-    spark: SparkSession, folder: str, glob: str = "*.parquet", max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    folder: str,
+    glob: str = "*.parquet",
+    max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
 ) -> DataFrame:
     """Envelope records of the Parquet tables in ``folder`` that match ``glob`` as a stream, oldest file first.
 
-    A table may be one file or a folder of part files.
+    A table may be one file or a folder of part files.  A micro-batch takes whole files up to
+    one of the two limits, and all that are there without a limit.
     """
     reader = spark.readStream.schema(ENVELOPE)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    elif max_bytes_per_trigger is not None:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     return reader.parquet(f"{folder.rstrip('/')}/{glob}").select(*[F.col(f.name) for f in ENVELOPE.fields])
 
 
