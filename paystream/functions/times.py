@@ -66,7 +66,8 @@ def minute_bucket(ts: Column) -> Column:
 
 def slot(ts: Column, seconds: int) -> Column:
     """Number of the ``seconds``-long interval since 1970 (UTC) that holds ts."""
-    return F.floor(F.unix_micros(ts) / F.lit(seconds * 1_000_000)).cast("bigint")
+    micros, size = F.unix_micros(ts), F.lit(seconds * 1_000_000)
+    return F.call_function("div", micros - F.pmod(micros, size), size)  # division of doubles would round far times up
 
 
 def slot_start(number: Column, seconds: int) -> Column:

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paystream.functions import times
+from paystream.schemas import DIMENSIONS
 
 INSPECTION_COLUMNS = ["transaction_id", "card_id", "amount", "country", "auth_method", "event_time"]
 # The watched segment of the per-minute report.
@@ -228,6 +229,52 @@ def hourly_payment_profile(payments: DataFrame, home: str = "DE", min_amount: st
     )
 
 
+def merchant_settlement(payments: DataFrame) -> DataFrame:
+    """Payments, refunds and the net amount due per merchant, UTC day of event_time and currency.
+
+    A negative amount is a refund; an amount of NULL counts as ``unpriced`` only.  NULL is a
+    group of its own in each of the three keys, so every payment is in exactly one row.  Amounts
+    are added up inside each task first, however many payments a merchant has.
+    """
+    amount = F.col("amount")
+    total = lambda amounts: F.coalesce(F.sum(amounts), F.lit(Decimal(0))).cast("decimal(28,6)")
+    day = F.date_from_unix_date(times.slot(F.col("event_time"), 86_400).cast("int")).alias("settlement_date")
+    return (
+        payments.groupBy("merchant_id", day, "currency")
+        .agg(
+            F.count_if(amount >= 0).alias("payments"),
+            F.count_if(amount < 0).alias("refunds"),
+            F.count_if(amount.isNull()).alias("unpriced"),
+            total(F.when(amount >= 0, amount)).alias("gross_amount"),
+            total(F.when(amount < 0, -amount)).alias("refunded_amount"),
+        )
+        .withColumn("net_amount", (F.col("gross_amount") - F.col("refunded_amount")).cast("decimal(28,6)"))
+    )
+
+
+def volume_vs_day_before(metrics: DataFrame, moments: DataFrame) -> DataFrame:
+    """Messages of each segment per UTC hour, beside those of the same hour 24 hours earlier.
+
+    ``moments`` holds the ``ts`` of all metrics; hours after the last one, and hours less than a
+    day after the first, are left out.  A segment has a row if it has messages in either hour.
+    Every hourly sum is counted once for its own hour and once for the same hour of the next
+    day, so no join is needed.
+    """
+    hour = times.slot(F.col("ts"), 3600)
+    per_hour = metrics.groupBy(hour.alias("slot"), *DIMENSIONS).agg(F.sum("tps").cast("bigint").alias("n"))
+    nothing = F.lit(0).cast("bigint")
+    both = F.array(
+        F.struct(F.col("slot"), F.col("n").alias("messages"), nothing.alias("messages_before")),
+        F.struct((F.col("slot") + 24).alias("slot"), nothing.alias("messages"), F.col("n").alias("messages_before")),
+    )
+    compared = per_hour.select(*DIMENSIONS, F.inline(both)).groupBy("slot", *DIMENSIONS)
+    compared = compared.agg(F.sum("messages").alias("messages"), F.sum("messages_before").alias("messages_before"))
+    span = moments.agg((F.min(hour) + 24).alias("first"), F.max(hour).alias("last"))
+    within = compared.join(F.broadcast(span), F.col("slot").between(F.col("first"), F.col("last")))  # span is one row
+    ratio = F.try_divide(F.col("messages").cast("double"), F.col("messages_before").cast("double"))
+    return within.select(times.slot_start(F.col("slot"), 3600).alias("hour"), *DIMENSIONS, "messages", "messages_before", ratio.alias("ratio"))
+
+
 def card_country_jumps(payments: DataFrame, max_gap: dt.timedelta = dt.timedelta(minutes=10)) -> DataFrame:
     """Payments in another country than the same card's previous one, at most ``max_gap`` later.
 

@@ -19,7 +19,7 @@ from paystream.operators import messages as msg_ops
 from paystream.operators import metrics as metric_ops
 from paystream.operators import offsets as offset_ops
 from paystream.operators import reports as report_ops
-from paystream.schemas import LEDGER_GROUP
+from paystream.schemas import DIMENSIONS, LEDGER_GROUP
 from paystream.session import configure_session
 from paystream.sources import tables
 
@@ -179,6 +179,22 @@ def hourly_payment_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report_ops.hourly_payment_profile(stored.unionByName(new))
 
 
+def merchant_settlement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each merchant is due per day and currency, over the ledger as a backfill from the topic would leave it."""
+    fields = ["transaction_id", "merchant_id", "currency", "amount", "event_time"]
+    stored = _payments(spark, tables_dir).select(*fields)
+    new = ledger_ops.new_payments(_rebuilt_ledger(spark, tables_dir, *fields), stored).select(*fields)
+    return report_ops.merchant_settlement(stored.unionByName(new))
+
+
+def volume_vs_day_before(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each segment's hourly volume beside that of the day before, over stored metrics and the topic's messages."""
+    stored = tables.scan_tps_metrics(spark, tables.table_path(tables_dir, "tps_metrics")).select("ts", *DIMENSIONS, "tps")
+    msgs = messages(spark, tables_dir)
+    sent = msgs.select(times.second_window_end(F.col("arrival_ts")).alias("ts"))
+    return report_ops.volume_vs_day_before(stored.unionByName(metric_ops.tps_per_second(msgs)), stored.select("ts").unionByName(sent))
+
+
 def messages_country_recent_total(spark: SparkSession, tables_dir: str, as_of: TimeArg = None, lookback: str = "10 minutes") -> DataFrame:
     """Recent volume per country computed from the raw topic, not from stored metrics.
 
