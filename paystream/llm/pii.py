@@ -57,14 +57,15 @@ def _luhn(digits: str) -> bool:
 def pattern_spans(text: str) -> list[Span]:
     """Spans that a pattern finds and its check confirms."""
     found: list[Span] = []
-    at, done = text.find("@"), 0
+    at, done = text.find("@"), 0  # a name begins after the address or at sign before it
     while at >= 0:
         domain = _DOMAIN.match(text, at)
         start = done + len(text[done:at].rstrip(_LOCAL)) if domain else at
+        done = at + 1
         if start < at:
             found.append(("email", start, domain.end()))
             done = domain.end()
-        at = text.find("@", max(at + 1, done))
+        at = text.find("@", done)
     for m in _IP.finditer(text):
         if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in m[0].split(".")):
             found.append(("ip", m.start(), m.end()))

@@ -6,6 +6,7 @@ import math
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -193,6 +194,13 @@ def test_personal_data_patterns_equal_plain_expressions():
         assert [s for s in pii.pattern_spans(text) if s[0] in ("email", "ip")] == found
 
 
+def test_time_for_addresses_without_a_name_grows_with_the_text():
+    text = " @ab.cd" * 700_000  # 5 MB; searching back to the start each time would take minutes
+    started = time.process_time()
+    assert [s for s in pii.pattern_spans(text + " x@ab.cd") if s[0] == "email"] == [("email", len(text) + 1, len(text) + 8)]
+    assert time.process_time() - started < 20
+
+
 def _der(tag, body):
     size = len(body)
     return bytes([tag]) + (bytes([size]) if size < 128 else b"\x82" + size.to_bytes(2, "big")) + body
