@@ -41,6 +41,16 @@ def crc_split(key: str, parts: int, held: int) -> Column:
     return F.coalesce(F.crc32(F.col(key).cast("string").cast("binary")) % parts == held, F.lit(False))
 
 
+def sampled(rows: DataFrame, key: str, content: str, share: Column) -> DataFrame:
+    """About ``share`` of the rows, always the same ones: chosen by a hash of the key, or of the content where the key is null.
+
+    Rows without content are left out.
+    """
+    unnamed = F.when(F.col(key).isNull(), F.col(content))  # a null adds nothing to the hash
+    chance = F.pmod(F.xxhash64(key, unnamed), F.lit(1_000_000)) / 1_000_000
+    return rows.where(F.col(content).isNotNull() & (chance < share))
+
+
 def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str, total: int) -> DataFrame:
     """Inner join of rows with one-row-per-key groups, where one key may hold a large share of the rows.
 

@@ -19,7 +19,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paystream.llm.common import crc_split, read_table, slices
+from paystream.llm.common import crc_split, read_table, sampled, slices
 
 UNKNOWN = "und"
 
@@ -99,14 +99,13 @@ def fit_language_model(
     """Learn n-gram probabilities from labelled rows.
 
     About ``docs_per_language`` rows of each language are read, chosen by a hash of
-    the key: the bound of the training sample.  Rows without a text or label teach
+    the key (of the text where the key is null): the bound of the training sample.  Rows without a text or label teach
     nothing.  Without any labelled row the model knows no language.
     """
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(language).alias("language"))
     rows = rows.where("language is not null")
     counts = rows.groupBy("language").count()
-    chance = F.pmod(F.xxhash64("key"), F.lit(1_000_000)) / 1_000_000
-    sample = rows.join(F.broadcast(counts), "language").where(chance * F.col("count") < docs_per_language)
+    sample = sampled(rows.join(F.broadcast(counts), "language"), "key", "text", docs_per_language / F.col("count"))
 
     def count_grams(group: pa.Table) -> pa.Table:
         total = np.zeros(1 << TABLE_BITS, dtype=np.int64)

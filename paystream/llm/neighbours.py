@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paystream.llm.common import read_table, staged
+from paystream.llm.common import read_table, sampled, staged
 
 #: Vectors that the codes are learned from, at most about so many.
 SAMPLE = 20_000
@@ -167,8 +167,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, key: str = "vec_i
     """
     spark = vectors.sparkSession
     rows = vectors.select(F.col(key).cast("long").alias("id"), F.col(vector).alias("vector"))
-    chance = F.pmod(F.xxhash64("id"), F.lit(1_000_000)) / 1_000_000
-    sample = rows.where(chance * rows.count() < SAMPLE).toArrow().combine_chunks()
+    sample = sampled(rows, "id", "vector", F.lit(SAMPLE / max(1, rows.count()))).toArrow().combine_chunks()
     found = [usable(b.column("id"), b.column("vector"))[1] for b in sample.to_batches()]
     asked = queries.select(F.col(key).cast("long").alias("id"), F.col(vector).alias("vector")).dropDuplicates(["id"])
     if not found or not len(found[0]):

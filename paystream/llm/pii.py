@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paystream.llm.common import read_table, slices
+from paystream.llm.common import read_table, sampled, slices
 from paystream.llm.spans import Finder, Span, count_kind, find_spans, in_order, joined
 from paystream.llm.tagger import CharacterTagger
 
@@ -125,24 +125,25 @@ def _labelled(texts: list[str], seed: int = 11) -> tuple[np.ndarray, np.ndarray]
     return np.array(windows).reshape(-1, WINDOW), np.array(tags).reshape(-1, WINDOW)
 
 
-def train_tagger(docs: DataFrame, key: str = "doc_id", text: str = "text") -> CharacterTagger:
-    """Train on windows of a bounded sample of documents, chosen by a hash of the key.
+def train_tagger(
+    docs: DataFrame, key: str = "doc_id", text: str = "text", sample_docs: int = SAMPLE, spans_per_text: int = 8
+) -> CharacterTagger:
+    """Train on windows of about ``sample_docs`` documents, chosen by a hash of the key (of the text where the key is null).
 
-    Of each sampled text only the surroundings of pattern spans reach the driver.
-    Without any span the tagger is left untrained and marks nothing.
+    Of each sampled text only the surroundings of its first ``spans_per_text`` pattern spans reach
+    the driver.  Without any span the tagger is left untrained and marks nothing.
     """
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    chance = F.pmod(F.xxhash64("key"), F.lit(1_000_000)) / 1_000_000
 
     def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             found = []
             for value in batch.column("text").to_pylist():
-                for _, start, end in pattern_spans(value or "")[:8]:
+                for _, start, end in pattern_spans(value or "")[:spans_per_text]:
                     found.append(value[max(0, start - WINDOW) : end + WINDOW])
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.string())], names=["text"])
 
-    sample = rows.where(chance * rows.count() < SAMPLE).select("text").mapInArrow(surroundings, "text string")
+    sample = sampled(rows, "key", "text", F.lit(sample_docs / max(1, rows.count()))).select("text").mapInArrow(surroundings, "text string")
     texts = sorted(r.text for r in sample.toLocalIterator())
     tagger = CharacterTagger(_OTHER + 1, 2 * len(PATTERN_KINDS) + 1)
     if texts:
