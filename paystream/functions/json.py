@@ -19,6 +19,8 @@ The functions expect plain column references as arguments (for example a
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,6 +34,12 @@ _BARE_LITERAL = (
     r"""(?=[^"]*+(?:"[^"\\]*+(?:\\.[^"\\]*+)*+"[^"]*+)*+\z)"""
 )
 
+_SPACE = r"[ \t\r\n]*"
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+# A string, a bracket, a comma, or anything between them.
+_TOKEN = _STRING + r'|[{}\[\],]|[^"{}\[\],]++'
+_MEMBER = rf"(?s)^{_SPACE}({_STRING}){_SPACE}:{_SPACE}(.*)$"
+
 
 def text_of(value: Column) -> Column:
     """The message bytes as a string, bytes unchanged (may hold invalid UTF-8)."""
@@ -90,7 +98,7 @@ def field(doc: Column, name: str) -> Column:
 
 
 def field_text(doc: Column, name: str) -> Column:
-    """A field as text: strings exactly, other values as their JSON text.
+    """A field as text: strings exactly, other values as JSON that the parser may have normalised.
 
     Absent keys and JSON null give NULL.
     """
@@ -98,10 +106,80 @@ def field_text(doc: Column, name: str) -> Column:
 
 
 def value_text(v: Column) -> Column:
-    """A variant value as text (strings exactly, others as JSON); NULL for null."""
+    """A variant value as text (strings exactly, others as normalised JSON); NULL for null."""
     return F.try_variant_get(v, "$", "string")
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, however often ``use`` mentions it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _boundaries(tokens: Column) -> Column:
+    """Places of the tokens around an object's members: its brackets and the commas directly inside it."""
+
+    def step(state: Column, token: Column) -> Column:
+        closes = token.isin("}", "]")
+        depth = state["depth"] - closes.cast("int")
+        bounds = token.isin("{", "}", "[", "]") & (depth == 0) | (token == ",") & (depth == 1)
+        return F.struct(
+            (depth + token.isin("{", "[").cast("int")).alias("depth"),
+            (state["at"] + 1).alias("at"),
+            F.when(bounds, F.array_append(state["found"], state["at"])).otherwise(state["found"]).alias("found"),
+        )
+
+    start = F.struct(F.lit(0).alias("depth"), F.lit(0).alias("at"), F.array().cast("array<int>").alias("found"))
+    return F.aggregate(tokens, start, step, lambda state: state["found"])
+
+
+def members(text: Column) -> Column:
+    """The members of the JSON object in ``text`` as (``name``, ``value``), values with their characters as sent.
+
+    A parser gives ``12.30`` back as ``12.3`` and drops the spaces in arrays, so the text itself
+    is cut at the commas between members.  It must hold one valid object.  Escapes in names are
+    resolved, and of a repeated name only the last member counts.
+    """
+
+    def named(member: Column) -> Column:
+        key = F.regexp_extract(member, _MEMBER, 1)
+        plain = F.substring(key, F.lit(2), F.length(key) - 2)
+        name = F.when(key.contains("\\"), string_value(key)).otherwise(plain)
+        return F.struct(name.alias("name"), F.rtrim(F.regexp_extract(member, _MEMBER, 2), F.lit(" \t\r\n")).alias("value"))
+
+    def cut(tokens: Column, bounds: Column) -> Column:
+        between = lambda end, n: F.array_join(F.slice(tokens, F.get(bounds, n) + 2, end - F.get(bounds, n) - 1), "")
+        parts = F.transform(F.slice(bounds, 2, F.size(bounds)), between)
+        return F.transform(F.filter(parts, lambda part: part.contains(":")), named)
+
+    def last_of_each(found: Column) -> Column:
+        names = F.transform(found, lambda m: m["name"])
+        later = lambda m, n: F.array_contains(F.slice(names, n + 2, F.size(found)), m["name"])
+        return F.when(F.size(F.array_distinct(names)) == F.size(found), found).otherwise(F.filter(found, lambda m, n: ~later(m, n)))
+
+    tokens = F.regexp_extract_all(text, F.lit(_TOKEN), F.lit(0))
+    return _let(_let(tokens, lambda t: _let(_boundaries(t), lambda b: cut(t, b))), last_of_each)
+
+
+def string_value(literal: Column) -> Column:
+    """The text that a JSON string literal stands for."""
+    return value_text(F.try_parse_json(literal))
+
+
+def members_unless_text(text: Column, names: list[str]) -> Column:
+    """``members`` if one of the named fields may hold something else than a string or null, else NULL.
+
+    One quick search tells, so the usual message is not cut up.  Names may also be written with escapes.
+    """
+    other = rf'"(?:{"|".join(names)})"{_SPACE}:{_SPACE}[^"n \t\r\n]|\\u00[4-7]'
+    return F.when(text.rlike(other), members(text))
+
+
+def exact_text(value: Column, sent: Column, name: str) -> Column:
+    """A field's text as sent if it is no string; ``value`` is its ``field_text``, ``sent`` comes from ``members_unless_text``."""
+    own = F.get(F.filter(sent, lambda m: (m["name"] == name) & ~m["value"].startswith('"')), F.lit(0))
+    return F.when(value.isNotNull() & sent.isNotNull(), F.coalesce(own["value"], value)).otherwise(value)
+
+
 def field_count(doc: Column) -> Column:
     """Number of distinct top-level keys of an object document."""
     return F.size(F.try_variant_get(doc, "$", "map<string,variant>")).cast("int")

@@ -175,7 +175,9 @@ def duplicate_transaction_ids(messages: DataFrame) -> DataFrame:
     keep = [*MESSAGE_KEY, "arrival_ts", "digest"]
     parsed = strict_documents(
         messages.select(*MESSAGE_KEY, "arrival_ts", "value", F.sha2("value", 256).alias("digest")), *keep
-    ).select(*keep, js.field_text(F.col("_doc"), "transaction_id").alias("transaction_id"))
+    )
+    sent_id = js.exact_text(js.field_text(F.col("_doc"), "transaction_id"), F.col("_sent"), "transaction_id")
+    parsed = parsed.select(*keep, sent_id.alias("transaction_id"))
     once = parsed.where(F.col("transaction_id").isNotNull()).distinct()
     per_content = once.groupBy("transaction_id", "digest").agg(
         F.count(F.lit(1)).alias("n"),

@@ -13,7 +13,7 @@ generated code of each stage stays small.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paystream.functions import amounts, times
@@ -28,6 +28,8 @@ from paystream.schemas import (
 
 MESSAGE_KEY = ["partition_no", "record_offset"]
 _DOC = "_doc"
+_SENT = "_sent"
+_TEXT_FIELDS = [c for c in PAYMENT_COLUMNS if c not in ("amount", "event_time")]
 
 
 def distinct_messages(messages: DataFrame) -> DataFrame:
@@ -63,12 +65,22 @@ def sealed(df: DataFrame, keep: list[str], columns: list) -> DataFrame:
 
 
 def strict_documents(messages: DataFrame, *keep: str) -> DataFrame:
-    """``keep`` columns plus ``_doc``, the strict JSON object or NULL."""
+    """``keep`` columns plus ``_doc``, the strict JSON object or NULL, and ``_sent``.
+
+    ``_sent`` has the members' exact characters where a text field may hold a number or
+    another value that is no string (see ``members_unless_text``).
+    """
     keep_ = _keep(keep)
     parts = messages.select(*keep_, js.strict_text(F.col("value")).alias("_text")).select(
-        *keep_, *js.object_parts(F.col("_text"))
+        *keep_, "_text", *js.object_parts(F.col("_text"))
     )
-    return sealed(parts, keep_, [js.object_doc(F.col("_listed"), F.col("_closed")).alias(_DOC)])
+    return sealed(parts, keep_, _document(js.object_doc(F.col("_listed"), F.col("_closed"))))
+
+
+def _document(doc: Column) -> list[Column]:
+    """``_doc`` and ``_sent`` of the object ``doc``, which was parsed from column ``_text``."""
+    sent = js.members_unless_text(F.col("_text"), _TEXT_FIELDS)
+    return [doc.alias(_DOC), F.when(doc.isNotNull(), sent).alias(_SENT)]
 
 
 # Fields every validation reads, whatever the caller keeps.
@@ -84,7 +96,7 @@ def validate(
     bad_event_time that applies, NULL for an accepted message; a rejected row
     has all ledger columns NULL.  Copies of a record are not removed here.
     Text fields keep their exact text, other JSON values become their JSON
-    text; the amount is rounded half up to six places; zoneless event times
+    text with its characters as sent (``12.30`` stays ``12.30``); the amount is rounded half up to six places; zoneless event times
     are UTC.  With ``raw_id`` a column ``raw_transaction_id`` keeps the id's
     text for rejected rows too.
 
@@ -98,7 +110,10 @@ def validate(
     wanted = list(PAYMENT_COLUMNS) if fields is None else [c for c in PAYMENT_COLUMNS if c in fields]
     read = [c for c in PAYMENT_COLUMNS if c in wanted or c in _CHECKED]
     doc = F.col(_DOC)
-    texts = [js.field_text(doc, name).alias(f"_t_{name}") for name in read]
+    texts = [
+        (js.exact_text(js.field_text(doc, name), F.col(_SENT), name) if name in _TEXT_FIELDS else js.field_text(doc, name)).alias(f"_t_{name}")
+        for name in read
+    ]
     parsed = strict_documents(messages, *keep_).select(
         *keep_,
         doc.isNull().alias("_bad_json"),
@@ -170,7 +185,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
 
 
 def lenient_documents(messages: DataFrame, *keep: str) -> DataFrame:
-    """``keep`` columns plus ``_doc`` under the metrics job's reading.
+    """``keep`` columns plus ``_doc`` and ``_sent`` under the metrics job's reading.
 
     Invalid bytes read as U+FFFD.  Bare NaN and Infinity literals are quoted
     and the text parsed again only when the first parse fails, so clean
@@ -185,21 +200,22 @@ def lenient_documents(messages: DataFrame, *keep: str) -> DataFrame:
         [js.object_doc(F.col("_listed"), F.col("_closed")).alias("_first")],
     )
     retry_text = F.when(F.col("_first").isNull() & F.col("_text").rlike("NaN|Infinity"), js.quote_bare_literals(F.col("_text")))
-    second = first.select(*keep_, "_first", *js.object_parts(retry_text))
+    second = first.select(*keep_, "_text", "_first", *js.object_parts(retry_text))
     doc = F.coalesce(F.col("_first"), js.object_doc(F.col("_listed"), F.col("_closed")))
-    return sealed(second, keep_, [doc.alias(_DOC)])
+    return sealed(second, keep_, _document(doc))
 
 
 def metric_amounts(messages: DataFrame, *keep: str) -> DataFrame:
-    """``keep`` columns plus ``_doc``, ``_amount`` (double or NULL) and ``_amount_absent``."""
+    """``keep`` columns plus ``_doc``, ``_sent``, ``_amount`` (double or NULL) and ``_amount_absent``."""
     keep_ = _keep(keep)
     doc = F.col(_DOC)
     v = F.col("_v_amount")
     staged = lenient_documents(messages, *keep_).select(
-        *keep_, _DOC, js.field(doc, "amount").alias("_v_amount")
+        *keep_, _DOC, _SENT, js.field(doc, "amount").alias("_v_amount")
     ).select(
         *keep_,
         _DOC,
+        _SENT,
         "_v_amount",
         F.schema_of_variant(v).alias("_kind"),
         amounts.trimmed(js.value_text(v)).alias("_trimmed"),
@@ -209,6 +225,7 @@ def metric_amounts(messages: DataFrame, *keep: str) -> DataFrame:
         keep_,
         [
             doc.alias(_DOC),
+            F.col(_SENT),
             (doc.isNotNull() & v.isNull()).alias("_amount_absent"),
             F.when(doc.isNotNull(), amounts.metric_amount(v, F.col("_kind"), F.col("_trimmed"))).alias("_amount"),
         ],
@@ -236,7 +253,7 @@ def with_dimensions(messages: DataFrame, *keep: str) -> DataFrame:
     Unparseable messages and null or non-numeric amounts get the sentinel
     (PARSE_ERROR, UNKNOWN, 0-50); an absent country or method is UNKNOWN, a
     JSON null stays NULL, other values are their exact text (JSON text for
-    non-strings); an absent amount counts as 0.
+    non-strings, as sent); an absent amount counts as 0.
     """
     keep_ = _keep(keep)
     doc = F.col(_DOC)
@@ -244,13 +261,14 @@ def with_dimensions(messages: DataFrame, *keep: str) -> DataFrame:
         *keep_,
         F.col("_amount").isNull().alias("_bad"),
         "_amount",
+        _SENT,
         js.field(doc, "country").alias("_v_country"),
         js.field(doc, "auth_method").alias("_v_auth_method"),
     )
 
     def dimension(name: str):
         v = F.col(f"_v_{name}")
-        return F.when(v.isNull(), F.lit(UNKNOWN)).otherwise(js.value_text(v))
+        return F.when(v.isNull(), F.lit(UNKNOWN)).otherwise(js.exact_text(js.value_text(v), F.col(_SENT), name))
 
     bad = F.col("_bad")
     return sealed(
@@ -269,6 +287,41 @@ def message_dimensions(messages: DataFrame) -> DataFrame:
     return distinct_messages(with_dimensions(messages, *MESSAGE_KEY, "arrival_ts"))
 
 
+_JSON_TYPES = {'"': "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean", "n": "null"}
+
+
+def message_field_profile(messages: DataFrame) -> DataFrame:
+    """Per top-level field name and JSON type of the distinct messages: how many hold it, how many values, since when.
+
+    Only valid UTF-8 holding exactly one JSON object counts.  Of a name repeated in a message the last
+    member counts.  Strings are compared as text, all other values by their characters as sent.
+
+    Copies of a record must count once as messages but do not change the set of values.  So
+    the first half shuffles only each record's names and types, and the second only distinct values.
+    """
+    text = F.col("_text")
+    parts = messages.select(*MESSAGE_KEY, "arrival_ts", js.strict_text(F.col("value")).alias("_text"))
+    parts = parts.select(*MESSAGE_KEY, "arrival_ts", "_text", *js.object_parts(text))
+    whole = js.object_doc(F.col("_listed"), F.col("_closed")).isNotNull()
+    found = sealed(parts, [*MESSAGE_KEY, "arrival_ts"], [F.when(whole, js.members(text)).alias("_members")])
+
+    first = lambda m: F.substring(m["value"], 1, 1)
+    known = F.create_map(*[F.lit(x) for pair in _JSON_TYPES.items() for x in pair])
+    kind = lambda m: F.coalesce(F.try_element_at(known, first(m)), F.lit("number"))
+    shapes = F.transform("_members", lambda m: F.struct(m["name"].alias("field"), kind(m).alias("json_type")))
+    records = found.where(F.col("_members").isNotNull()).select(*MESSAGE_KEY, "arrival_ts", shapes.alias("shapes")).distinct()
+    counts = records.select("arrival_ts", F.inline("shapes")).groupBy("field", "json_type").agg(
+        F.count(F.lit(1)).alias("messages"), F.min("arrival_ts").alias("first_arrival"), F.max("arrival_ts").alias("last_arrival")
+    )
+
+    value = lambda m: F.when(first(m) == '"', js.string_value(m["value"])).otherwise(m["value"])
+    values = F.transform("_members", lambda m: F.struct(m["name"].alias("field"), kind(m).alias("json_type"), value(m).alias("value")))
+    distinct = found.select(F.inline(values)).distinct().groupBy("field", "json_type").agg(F.count(F.lit(1)).alias("distinct_values"))
+    return counts.join(distinct, ["field", "json_type"]).select(
+        "field", "json_type", "messages", "distinct_values", "first_arrival", "last_arrival"
+    )
+
+
 def encode_payments(payments: DataFrame) -> DataFrame:
     """``transaction_id`` and ``value``: each ledger row as UTF-8 JSON bytes.
 

@@ -50,6 +50,11 @@ def decode_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return msg_ops.decode_messages(messages(spark, tables_dir))
 
 
+def message_field_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which fields producers send, with which JSON types, how often and since when: shows a changed message format."""
+    return msg_ops.message_field_profile(messages(spark, tables_dir))
+
+
 def amount_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each record's amount as the metrics job reads it."""
     return msg_ops.amount_values(messages(spark, tables_dir))

@@ -52,45 +52,39 @@ def strict_object(value: bytes | None):
         doc = json.loads(text, parse_constant=_reject_constant, parse_float=Decimal, parse_int=Decimal)
     except (UnicodeDecodeError, ValueError):
         return None
-    return doc if isinstance(doc, dict) else None
+    return _as_sent(doc, text)
+
+
+def members(text: str) -> dict[str, str]:
+    """The last value of each top-level field of an object, with its characters as sent."""
+    found, at = {}, text.index("{") + 1
+    reader = json.JSONDecoder()
+    while (start := re.compile(r"[\s,]*").match(text, at).end()) < len(text) and text[start] != "}":
+        name, at = reader.raw_decode(text, start)
+        start = re.compile(r"\s*:\s*").match(text, at).end()
+        _, at = reader.raw_decode(text, start)
+        found[name] = text[start:at]
+    return found
+
+
+def _as_sent(doc, text: str):
+    """The object with text for every field but amount and event_time: strings exactly, others as sent."""
+    if not isinstance(doc, dict):
+        return None
+    sent = members(text)
+    plain = lambda name, v: v is None or isinstance(v, str) or name in ("amount", "event_time")
+    return {name: v if plain(name, v) else sent[name] for name, v in doc.items()}
 
 
 def lenient_object(value: bytes | None):
     if value is None:
         return None
     try:
-        doc = json.loads(value.decode("utf-8", errors="replace"))
+        text = value.decode("utf-8", errors="replace")
+        doc = json.loads(text)
     except ValueError:
         return None
-    return doc if isinstance(doc, dict) else None
-
-
-def json_text(v):
-    """Text of a field: strings exactly, JSON null as None, others as compact JSON."""
-    if v is None:
-        return None
-    if isinstance(v, str):
-        return v
-    if isinstance(v, bool):
-        return "true" if v else "false"
-    if isinstance(v, Decimal):
-        return _number_text(v)
-    if isinstance(v, (int, float)):
-        return repr(v)
-    return json.dumps(v, separators=(",", ":"), ensure_ascii=False, default=_number_default)
-
-
-def _number_text(d: Decimal) -> str:
-    text = format(d, "f")
-    if "." in text:
-        text = text.rstrip("0").rstrip(".")
-    return text
-
-
-def _number_default(o):
-    if isinstance(o, Decimal):
-        return float(o)
-    raise TypeError(o)
+    return _as_sent(doc, text)
 
 
 def ledger_amount(v):
@@ -154,7 +148,7 @@ def validate(row: dict) -> tuple[dict | None, str | None, str | None]:
     doc = strict_object(row["value"])
     if doc is None:
         return None, "bad_json", None
-    tid = json_text(doc.get("transaction_id"))
+    tid = doc.get("transaction_id")
     if tid is None:
         return None, "missing_id", None
     ok, amount = ledger_amount(doc.get("amount", _ABSENT))
@@ -163,7 +157,7 @@ def validate(row: dict) -> tuple[dict | None, str | None, str | None]:
     ok, when = event_time(doc.get("event_time", _ABSENT))
     if not ok:
         return None, "bad_event_time", tid
-    out = {name: json_text(doc.get(name)) for name in FIELDS}
+    out = {name: doc.get(name) for name in FIELDS}
     out["amount"] = amount
     out["event_time"] = when
     return out, None, tid
@@ -217,12 +211,7 @@ def dimensions(row: dict) -> tuple:
     if status == "invalid":
         return ("PARSE_ERROR", "UNKNOWN", "0-50")
 
-    def dim(name):
-        if name not in doc:
-            return "UNKNOWN"
-        return json_text(doc[name])
-
-    return (dim("country"), dim("auth_method"), "100+" if math.isnan(amount) else bucket(amount))
+    return (doc.get("country", "UNKNOWN"), doc.get("auth_method", "UNKNOWN"), "100+" if math.isnan(amount) else bucket(amount))
 
 
 def window_end(ts: dt.datetime) -> dt.datetime:
@@ -235,3 +224,19 @@ def tps_per_second(rows: list[dict]) -> dict[tuple, int]:
         key = (window_end(row["arrival_ts"]), *dimensions(row))
         counts[key] = counts.get(key, 0) + 1
     return counts
+
+
+def field_profile(rows: list[dict]) -> dict[tuple, tuple]:
+    """(field, json type) -> messages, distinct values, first and last arrival."""
+    kinds = {'"': "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean", "n": "null"}
+    seen: dict[tuple, list] = {}
+    for row in rows:
+        if strict_object(row["value"]) is None:
+            continue
+        for name, value in members(row["value"].decode()).items():
+            kind = kinds.get(value[0], "number")
+            seen.setdefault((name, kind), []).append((json.loads(value) if kind == "string" else value, row["arrival_ts"]))
+    return {
+        key: (len(found), len({v for v, _ in found}), min(t for _, t in found), max(t for _, t in found))
+        for key, found in seen.items()
+    }

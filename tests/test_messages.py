@@ -162,7 +162,7 @@ def test_duplicate_transaction_ids(spark, tables):
         doc = brute.strict_object(row["value"])
         if doc is None or doc.get("transaction_id") is None:
             continue
-        seen.setdefault(brute.json_text(doc["transaction_id"]), []).append(row)
+        seen.setdefault(doc["transaction_id"], []).append(row)
     want = {
         tid: (len(rs), len({r["value"] for r in rs}), min(r["arrival_ts"] for r in rs), max(r["arrival_ts"] for r in rs))
         for tid, rs in seen.items()
@@ -216,6 +216,10 @@ EDGE_VALUES = [
     '{"transaction_id": "t24"},null',
     ' \t{"transaction_id": "t25"}\n ',
     '{"transaction_id": "t26"}]',
+    '{"transaction_id": 12.30, "country": 1.50, "auth_method": [1,  {"country": 2.0}, "a\\"]"], "card_id": -0.0}',
+    '{"transaction_id": 12.3, "c\\u006funtry": 7.0, "device_id": {"id": 1e2 }  , "currency": true}',
+    '{"transaction_id": "t27", "country": "DE", "country": 4.10}',
+    '{"transaction_id": "t28", "country": 4.10, "country": "\\u0044E", "merchant_id": null}',
 ]
 
 
@@ -232,12 +236,34 @@ def test_edge_messages_match_rules(spark):
         assert validated[key].reason == reason, row["value"]
         d = dims[key]
         assert (d.country, d.auth_method, d.amount_bucket) == brute.dimensions(row), row["value"]
+        for name in set(brute.FIELDS) - {"amount", "event_time"}:
+            assert validated[key][name] == (out[name] if out else None), (name, row["value"])
     by_id = {r.transaction_id: r for r in validated.values() if r.reason is None}
+    assert {"12.30", "12.3"} <= set(by_id)
     assert str(by_id["t2"].amount) == "199.995000"
     assert by_id["t2"].event_time == dt.datetime(2026, 11, 27, 7, 0, 0, 123456)
     assert validated[(0, 10)].amount is not None and float(validated[(0, 10)].amount) == 150.0
 
 
+def _profile(df):
+    return {(r.field, r.json_type): (r.messages, r.distinct_values, r.first_arrival, r.last_arrival) for r in df.collect()}
+
+
+def test_field_profile_matches_rules(spark, tables):
+    tables_dir, records = tables
+    assert _profile(topic.message_field_profile(spark, tables_dir)) == brute.field_profile(records)
+
+
+def test_field_profile_of_edge_messages(spark):
+    # Made-up messages: values that only their characters tell apart, and odd names.
+    values = ['{"n": 12.30}', '{"n": 12.3}', '{"n": 1.23e1}', '{"s": "a"}', '{"s": "\\u0061"}', '{"": 1, " a.b ": [1, 2]}', '{" a.b ": [1,2]}', "{}"]
+    df = _envelope(spark, EDGE_VALUES + values)
+    records = [{**r.asDict(), "value": None if r.value is None else bytes(r.value)} for r in df.collect()]
+    found = _profile(msg_ops.message_field_profile(df.unionByName(df)))
+    assert found == brute.field_profile(records)
+    assert found["n", "number"][:2] == (3, 3) and found["s", "string"][:2] == (2, 1)
+
+
 def test_window_end_is_next_second(spark):
     df = _envelope(spark, ['{"transaction_id": "a", "amount": 1}'])
     df = df.withColumn("arrival_ts", df.arrival_ts + F.expr("INTERVAL 59.5 SECONDS"))
