@@ -311,3 +311,34 @@ def card_country_jumps(payments: DataFrame, max_gap: dt.timedelta = dt.timedelta
             F.col("previous.country").alias("previous_country"),
         )
     )
+
+
+#: Parts into which every card's payments are dealt before they meet the card's alarm.
+CARD_PARTS = 16
+
+
+def common_purchase_points(payments: DataFrame, max_gap: dt.timedelta = dt.timedelta(minutes=10)) -> DataFrame:
+    """Merchants at which suspect cards had paid before their alarm, against all cards that paid there.
+
+    A card is suspect if ``card_country_jumps`` reports it, and its alarm is the first such payment.
+    Payments without a card, merchant or event time are passed over.  A card counts once per merchant.
+
+    One card can have a large share of all payments.  They are dealt over ``CARD_PARTS`` parts, each
+    with a copy of the alarms, which are few beside the payments; then each card's visits to a
+    merchant are reduced to one row inside the tasks, before they are shuffled.
+    """
+    alarms = card_country_jumps(payments, max_gap).groupBy("card_id").agg(F.min("event_time").alias("alarm"))
+    alarms = alarms.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(CARD_PARTS - 1))))
+    placed = payments.where(F.col("card_id").isNotNull() & F.col("merchant_id").isNotNull() & F.col("event_time").isNotNull())
+    part = F.pmod(F.hash("transaction_id"), F.lit(CARD_PARTS)).alias("part")
+    early = F.when(F.col("event_time") < F.col("alarm"), F.col("event_time"))
+    visits = placed.select("merchant_id", "card_id", "event_time", part).join(alarms, ["card_id", "part"], "left")
+    visits = visits.groupBy("merchant_id", "card_id").agg(F.min(early).alias("first"), F.max(early).alias("last"))
+    points = visits.groupBy("merchant_id").agg(
+        F.count("first").alias("suspect_cards"),
+        F.count(F.lit(1)).alias("cards"),
+        (F.count("first") / F.count(F.lit(1))).alias("share"),
+        F.min("first").alias("first_payment"),
+        F.max("last").alias("last_payment"),
+    )
+    return points.where(F.col("suspect_cards") > 0)

@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
+from paystream.functions.times import lookback_cutoff
 from paystream.operators import metrics as metric_ops
 from paystream.operators import reports as ops
 from paystream.sources import tables
@@ -23,7 +24,7 @@ def _payments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.scan_payments(spark, tables.table_path(tables_dir, "payments"))
 
 
-def _metrics(spark: SparkSession, tables_dir: str, from_ts: TimeArg = None, to_ts: TimeArg = None) -> DataFrame:
+def _metrics(spark: SparkSession, tables_dir: str, from_ts: TimeArg | Column = None, to_ts: TimeArg = None) -> DataFrame:
     return tables.scan_tps_metrics(spark, tables.table_path(tables_dir, "tps_metrics"), from_ts, to_ts)
 
 
@@ -104,7 +105,7 @@ ORDER BY amount DESC, transaction_id ASC LIMIT 100
 
 def recent_metrics(spark: SparkSession, tables_dir: str, as_of: TimeArg = None, lookback: str = "10 minutes") -> DataFrame:
     """Stored metric rows with ts >= as_of - lookback."""
-    return ops.recent_metrics(_metrics(spark, tables_dir), as_of, lookback)
+    return ops.recent_metrics(_metrics(spark, tables_dir, lookback_cutoff(as_of, lookback)), as_of, lookback)
 
 
 RECENT_METRICS_SQL = """
@@ -126,7 +127,7 @@ SELECT * FROM tps_metrics WHERE country = 'DE' AND auth_method = '3DS' AND amoun
 
 def country_recent_total(spark: SparkSession, tables_dir: str, as_of: TimeArg = None, lookback: str = "10 minutes") -> DataFrame:
     """Recent message volume per country from the stored metrics, largest first."""
-    return ops.country_recent_total(_metrics(spark, tables_dir), as_of, lookback)
+    return ops.country_recent_total(_metrics(spark, tables_dir, lookback_cutoff(as_of, lookback)), as_of, lookback)
 
 
 COUNTRY_RECENT_TOTAL_SQL = """
@@ -138,7 +139,7 @@ GROUP BY country ORDER BY total_tps_last_10_min DESC, country ASC NULLS LAST
 
 def auth_bucket_recent_total(spark: SparkSession, tables_dir: str, as_of: TimeArg = None, lookback: str = "10 minutes") -> DataFrame:
     """Recent volume per (auth_method, amount_bucket) from the stored metrics."""
-    return ops.auth_bucket_recent_total(_metrics(spark, tables_dir), as_of, lookback)
+    return ops.auth_bucket_recent_total(_metrics(spark, tables_dir, lookback_cutoff(as_of, lookback)), as_of, lookback)
 
 
 AUTH_BUCKET_RECENT_TOTAL_SQL = """
@@ -151,7 +152,7 @@ ORDER BY auth_method ASC NULLS LAST, amount_bucket ASC NULLS LAST
 
 def segment_per_minute(spark: SparkSession, tables_dir: str, as_of: TimeArg = None, lookback: str = "10 minutes") -> DataFrame:
     """Recent per-minute volume of the watched segment DE, 3DS, 100+."""
-    return ops.segment_per_minute(_metrics(spark, tables_dir), as_of, lookback)
+    return ops.segment_per_minute(_metrics(spark, tables_dir, lookback_cutoff(as_of, lookback)), as_of, lookback)
 
 
 SEGMENT_PER_MINUTE_SQL = """
@@ -261,6 +262,25 @@ WHERE upper(trim(country, ' ')) <> upper(trim(previous_country, ' '))
 """
 
 
+def common_purchase_points(spark: SparkSession, tables_dir: str, max_gap: dt.timedelta = dt.timedelta(minutes=10)) -> DataFrame:
+    """Merchants where cards that later jumped between countries had paid before: where they may have been copied."""
+    return ops.common_purchase_points(_payments(spark, tables_dir), max_gap)
+
+
+COMMON_PURCHASE_POINTS_SQL = f"""
+WITH alarms AS (SELECT card_id, min(event_time) AS alarm FROM ({CARD_COUNTRY_JUMPS_SQL}) GROUP BY card_id),
+visits AS (
+  SELECT merchant_id, card_id, event_time, coalesce(event_time < alarm, false) AS early
+  FROM payments LEFT JOIN alarms USING (card_id)
+  WHERE card_id IS NOT NULL AND merchant_id IS NOT NULL AND event_time IS NOT NULL
+)
+SELECT merchant_id, count(DISTINCT card_id) FILTER (early) AS suspect_cards, count(DISTINCT card_id) AS cards,
+       count(DISTINCT card_id) FILTER (early) / count(DISTINCT card_id) AS share,
+       min(event_time) FILTER (early) AS first_payment, max(event_time) FILTER (early) AS last_payment
+FROM visits GROUP BY merchant_id HAVING count(*) FILTER (early) > 0
+"""
+
+
 def segment_surges(spark: SparkSession, tables_dir: str, factor: int | float | str = 5, min_messages: int = 10) -> DataFrame:
     """Ten-minute windows in which a segment's stored volume leaps above its hour before."""
     return metric_ops.segment_surges(_metrics(spark, tables_dir), factor, min_messages)

@@ -9,13 +9,18 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from paystream.functions.times import slot
 from paystream.schemas import CONSUMER_OFFSETS, ENVELOPE, PAYMENTS, TPS_METRICS
 
 
+#: Folder column of a metrics table that is kept by day.
+DAY = "day"
+
+
 def table_path(tables_dir: str, name: str) -> str:
     """Location of a table kept as ``<name>.parquet`` in a folder of tables."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
@@ -57,22 +62,45 @@ def scan_payments(spark: SparkSession, path: str) -> DataFrame:
 def scan_tps_metrics(
     spark: SparkSession,
     path: str,
-    from_ts: dt.datetime | str | None = None,
-    to_ts: dt.datetime | str | None = None,
+    from_ts: dt.datetime | str | Column | None = None,
+    to_ts: dt.datetime | str | Column | None = None,
 ) -> DataFrame:
     """Stored metric rows with from_ts <= ts < to_ts; an absent bound does not restrict.
 
     The bounds are plain column predicates, so they reach the Parquet scan as
-    pushed filters and skip row groups outside the range.
+    pushed filters and skip row groups outside the range.  Of a table kept by
+    day (``write_metrics_by_day``), only the folders of the range's days are read.
     """
-    df = read_checked(spark, path, TPS_METRICS, "tps_metrics")
+    df = spark.read.parquet(path)
+    by_day = DAY in df.columns
     if from_ts is not None:
-        df = df.where(F.col("ts") >= F.lit(from_ts).cast("timestamp"))
+        start = F.lit(from_ts).cast("timestamp")
+        df = df.where(F.col("ts") >= start)
+        df = df.where(F.col(DAY) >= _day(start)) if by_day else df
     if to_ts is not None:
-        df = df.where(F.col("ts") < F.lit(to_ts).cast("timestamp"))
+        end = F.lit(to_ts).cast("timestamp")
+        df = df.where(F.col("ts") < end)
+        df = df.where(F.col(DAY) <= _day(end)) if by_day else df
+    df = df.drop(DAY)
+    check_schema(df.schema, TPS_METRICS, "tps_metrics")
     return df
 
 
+def _day(ts: Column) -> Column:
+    """The UTC date of ts, whatever the session time zone is."""
+    return F.date_from_unix_date(slot(ts, 86_400).cast("int"))
+
+
+def write_metrics_by_day(metrics: DataFrame, path: str) -> None:
+    """Write metric rows as a new table with one folder for each UTC day of ``ts``.
+
+    The rows are first spread by time, so that a day has few files and a busy day several tasks.
+    """
+    columns = [F.col(f.name).cast(f.dataType) for f in TPS_METRICS.fields]
+    placed = metrics.select(*columns, _day(F.col("ts")).alias(DAY))
+    placed.repartitionByRange("ts").write.mode("errorifexists").partitionBy(DAY).parquet(path)
+
+
 def read_offsets(spark: SparkSession, path: str) -> DataFrame:
     """The consumer groups' commit log."""
     return read_checked(spark, path, CONSUMER_OFFSETS, "consumer_offsets")
