@@ -342,3 +342,42 @@ def common_purchase_points(payments: DataFrame, max_gap: dt.timedelta = dt.timed
         F.max("last").alias("last_payment"),
     )
     return points.where(F.col("suspect_cards") > 0)
+
+
+def unusual_card_amounts(payments: DataFrame, factor: int | float = 5, min_history: int = 10) -> DataFrame:
+    """Payments of at least ``factor`` times the mean that the same card paid before.
+
+    A payment's history is every payment of its card with an earlier event_time; payments of the
+    same instant are not in each other's history.  Only histories of ``min_history`` payments or
+    more count.  Refunds, zero amounts and payments without a card, amount or event time are passed
+    over, also as history.  Means are compared as exact decimals, whatever the currency.
+
+    One card can have a large share of all payments, so no task sorts a card's whole history:
+    payments are sorted within each hour of a card, and only the totals of its hours are added up
+    in order.  Both steps read one shuffle by card and hour.  For that, the totals count the whole
+    payment; if they read its amount alone, Spark would shuffle (and parse) the payments twice.
+    """
+    hour = times.slot(F.col("event_time"), 3600)
+    usable = F.col("card_id").isNotNull() & hour.isNotNull() & (F.col("amount") > 0)
+    paid = F.when(F.col("amount") > 0, F.struct("transaction_id", "event_time", "amount")).alias("paid")
+    placed = payments.where(usable).select("card_id", hour.alias("hour"), paid).repartition("card_id", "hour")
+
+    hours = placed.groupBy("card_id", "hour").agg(F.count("paid").alias("n"), F.sum("paid.amount").alias("total"))
+    past_hours = Window.partitionBy("card_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = hours.select("card_id", "hour", F.sum("n").over(past_hours).alias("n_before"), F.sum("total").over(past_hours).alias("before"))
+
+    same_hour = Window.partitionBy("card_id", "hour").orderBy(F.unix_micros("paid.event_time")).rangeBetween(Window.unboundedPreceding, -1)
+    within = placed.select("*", F.count("paid").over(same_hour).alias("n_within"), F.sum("paid.amount").over(same_hour).alias("within"))
+
+    n = F.coalesce("n_before", F.lit(0)) + F.col("n_within")
+    total = (F.coalesce("before", F.lit(0)) + F.coalesce("within", F.lit(0))).cast("decimal(28,6)")
+    compared = within.join(hours, ["card_id", "hour"]).select("card_id", "paid.*", n.alias("n"), total.alias("total"))
+    far_above = F.col("amount") * F.col("n").cast("decimal(18,0)") >= F.col("total") * F.lit(Decimal(str(factor)))
+    return compared.where((F.col("n") >= F.lit(min_history)) & far_above).select(
+        "transaction_id",
+        "card_id",
+        "event_time",
+        "amount",
+        F.col("n").alias("earlier_payments"),
+        (F.col("total").cast("double") / F.col("n")).alias("usual_amount"),
+    )

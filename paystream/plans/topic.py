@@ -176,20 +176,29 @@ def ledger_content_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ledger_ops.ledger_content_audit(messages(spark, tables_dir), _payments(spark, tables_dir))
 
 
+def _backfilled_ledger(spark: SparkSession, tables_dir: str, *fields: str) -> DataFrame:
+    """Columns of the stored payments and of the topic's payments whose id is not stored."""
+    stored = _payments(spark, tables_dir).select(*fields)
+    new = ledger_ops.new_payments(_rebuilt_ledger(spark, tables_dir, *fields), stored).select(*fields)
+    return stored.unionByName(new)
+
+
 def hourly_payment_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per hour, the payment mix of the ledger as a backfill from the topic would leave it."""
     fields = ["transaction_id", "country", "auth_method", "amount", "event_time"]
-    stored = _payments(spark, tables_dir).select(*fields)
-    new = ledger_ops.new_payments(_rebuilt_ledger(spark, tables_dir, *fields), stored)
-    return report_ops.hourly_payment_profile(stored.unionByName(new))
+    return report_ops.hourly_payment_profile(_backfilled_ledger(spark, tables_dir, *fields))
 
 
 def merchant_settlement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What each merchant is due per day and currency, over the ledger as a backfill from the topic would leave it."""
     fields = ["transaction_id", "merchant_id", "currency", "amount", "event_time"]
-    stored = _payments(spark, tables_dir).select(*fields)
-    new = ledger_ops.new_payments(_rebuilt_ledger(spark, tables_dir, *fields), stored).select(*fields)
-    return report_ops.merchant_settlement(stored.unionByName(new))
+    return report_ops.merchant_settlement(_backfilled_ledger(spark, tables_dir, *fields))
+
+
+def unusual_card_amounts(spark: SparkSession, tables_dir: str, factor: int | float = 5, min_history: int = 10) -> DataFrame:
+    """Payments far above what their card paid before, over the ledger as a backfill from the topic would leave it."""
+    ledger = _backfilled_ledger(spark, tables_dir, "transaction_id", "card_id", "event_time", "amount")
+    return report_ops.unusual_card_amounts(ledger, factor, min_history)
 
 
 def volume_vs_day_before(spark: SparkSession, tables_dir: str) -> DataFrame:
