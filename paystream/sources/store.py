@@ -27,6 +27,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -35,7 +36,7 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType, Ti
 
 from paystream.schemas import CONSUMER_OFFSETS, ID_RANGES, OFFSET_RUNS, PAYMENTS, QUARANTINE, READ_RANGES, TPS_METRICS
 from paystream.session import new_run_dir
-from paystream.sources.tables import check_schema
+from paystream.sources.tables import read_checked
 
 TAG = "batch_tag"
 ATTEMPT = "attempt"
@@ -155,22 +156,16 @@ class Table:
             return None
         return parts.join(first, [TAG, ATTEMPT], "left_semi").drop(ATTEMPT)
 
-    def read(self, exclude_tag: str | None = None) -> DataFrame:
-        """All rows: the latest version, or else the base (schema-checked), and every part beside it."""
-        frames = []
-        if self.base is not None and self._version() is None:
-            base = self.spark.read.parquet(self.base)
-            check_schema(base.schema, self.schema, self.name)
-            frames.append(base)
+    def pieces(self, exclude_tag: str | None = None) -> list[DataFrame]:
+        """What the table consists of: its base (schema-checked) unless a version replaced it, then the parts."""
+        base = self.base is not None and self._version() is None
+        found = [read_checked(self.spark, self.base, self.schema, self.name)] if base else []
         parts = self.read_parts(exclude_tag)
-        if parts is not None:
-            frames.append(parts.drop(TAG))
-        if not frames:
-            return self.spark.createDataFrame([], self.schema)
-        out = frames[0]
-        for extra in frames[1:]:
-            out = out.unionByName(extra)
-        return out
+        return found if parts is None else [*found, parts.drop(TAG)]
+
+    def read(self, exclude_tag: str | None = None) -> DataFrame:
+        """All rows: the latest version, or else the base, and every part beside it."""
+        return reduce(DataFrame.unionByName, self.pieces(exclude_tag) or [self.spark.createDataFrame([], self.schema)])
 
     def append(self, rows: DataFrame, tag: str) -> None:
         """Write ``rows`` as the part named ``tag``, unless that tag is already committed.

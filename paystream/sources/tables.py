@@ -8,6 +8,8 @@ report never silently reads a table of another shape.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +21,8 @@ from paystream.schemas import CONSUMER_OFFSETS, ENVELOPE, PAYMENTS, TPS_METRICS
 
 #: Folder column of a metrics table that is kept by day.
 DAY = "day"
+#: How the folder of a ledger kept in buckets ends; the number must be known to read it.
+_BUCKETS = re.compile(r"-in-(\d+)-buckets/*$")
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -39,7 +43,7 @@ def check_schema(found: StructType, declared: StructType, what: str) -> None:
 
 def read_checked(spark: SparkSession, path: str, declared: StructType, what: str) -> DataFrame:
     """Read a Parquet table, failing when its schema is not the declared one."""
-    df = spark.read.parquet(path)
+    df = spark.table(_bucketed(spark, path)) if _BUCKETS.search(path) else spark.read.parquet(path)
     check_schema(df.schema, declared, what)
     return df
 
@@ -54,6 +58,35 @@ def read_messages(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*[F.col(f.name).cast(f.dataType) for f in ENVELOPE.fields])
 
 
+def _bucketed(spark: SparkSession, path: str) -> str:
+    """Name under which the session knows the ledger kept in buckets at ``path``.
+
+    Spark takes buckets from its catalog only, so each session declares the folder once.
+    """
+    name = f"ledger_{hashlib.sha256(path.encode()).hexdigest()[:24]}"
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in PAYMENTS.fields)
+    place = path.replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet CLUSTERED BY (transaction_id) "
+        f"SORTED BY (transaction_id) INTO {_BUCKETS.search(path)[1]} BUCKETS LOCATION '{place}'"
+    )
+    return name
+
+
+def write_ledger_buckets(payments: DataFrame, folder: str, buckets: int) -> str:
+    """Write payments below ``folder`` as a new ledger in buckets by transaction_id; return its path.
+
+    ``scan_payments`` and stores read the path like any other ledger.  A join on transaction_id
+    then takes the stored side as it lies, without a shuffle.
+    """
+    path = f"{folder.rstrip('/')}/payments-in-{buckets}-buckets"
+    rows = payments.select(*[F.col(f.name).cast(f.dataType) for f in PAYMENTS.fields])
+    if not rows.sparkSession.table(_bucketed(rows.sparkSession, path)).isEmpty():
+        raise ValueError(f"{path} already holds a ledger")
+    rows.repartition(buckets, "transaction_id").write.insertInto(_bucketed(rows.sparkSession, path))
+    return path
+
+
 def scan_payments(spark: SparkSession, path: str) -> DataFrame:
     """The stored ledger with its declared nine columns."""
     return read_checked(spark, path, PAYMENTS, "payments")
