@@ -264,6 +264,36 @@ def test_field_profile_of_edge_messages(spark):
     assert found["n", "number"][:2] == (3, 3) and found["s", "string"][:2] == (2, 1)
 
 
+def test_members_nested_to_any_depth_are_cut_as_sent(spark):
+    # Made-up messages: brackets inside strings, wide and deep values, names with escapes and repeated names.
+    deep = "[" * 12 + '"]{"' + "]" * 12
+    wide = "[" + ", ".join('{"a": [1,  {}]}' for _ in range(30)) + "]"
+    values = [
+        f'{{"a": 1.50 , "b": {deep}, "c": "x"}}',
+        f'{{"b": {wide}, "a" : {deep}, "b": {deep} }}',
+        f' {{ "w": {wide} , "\\u0061\\"": "}}\\"," , "a": [[[ 1 ]]], "a": {{"k": [{{}}]}} }} ',
+        '{"a": "{[,", "b": -1E+2,"c":null , "": {}}',
+    ]
+    df = _envelope(spark, values)
+    records = [{**r.asDict(), "value": bytes(r.value)} for r in df.collect()]
+    assert _profile(msg_ops.message_field_profile(df)) == brute.field_profile(records)
+
+
+def test_parsing_stays_in_generated_code(spark):
+    """A generator that is interpreted parses each message several times slower."""
+    df = _envelope(spark, ['{"transaction_id": "a"}'])
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        for job in (msg_ops.message_field_profile, msg_ops.validate_payments):
+            plan = job(df)._jdf.queryExecution().executedPlan().toString()
+            generators = [line for line in plan.splitlines() if "Generate inline(array(" in line]
+            assert generators and all("*(" in line for line in generators), job.__name__
+            filters = [line for line in plan.splitlines() if "Filter" in line]
+            assert not any("transform(" in line or "regexp_extract_all(" in line for line in filters), job.__name__
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+
+
 def test_window_end_is_next_second(spark):
     df = _envelope(spark, ['{"transaction_id": "a", "amount": 1}'])
     df = df.withColumn("arrival_ts", df.arrival_ts + F.expr("INTERVAL 59.5 SECONDS"))
