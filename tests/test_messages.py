@@ -284,7 +284,7 @@ def test_parsing_stays_in_generated_code(spark):
     df = _envelope(spark, ['{"transaction_id": "a"}'])
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
-        for job in (msg_ops.message_field_profile, msg_ops.validate_payments):
+        for job in (msg_ops.message_field_profile, msg_ops.validate_payments, msg_ops.message_dimensions):
             plan = job(df)._jdf.queryExecution().executedPlan().toString()
             generators = [line for line in plan.splitlines() if "Generate inline(array(" in line]
             assert generators and all("*(" in line for line in generators), job.__name__
